@@ -1,0 +1,53 @@
+"""Fetch per-series rows for many requests, when a few series are in most of them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crosscurrent.runtime import spread, task_count
+
+# Requests are cut into this many shares per task, so that hashing evens the tasks out.
+_SHARES_PER_TASK = 8
+_MAX_SHARES = 100_000
+
+
+class SeriesLookup:
+    """A salted join that copies each series in proportion to the demand for it.
+
+    A flagship index is asked for by half of all studies. The requests are narrow and the answer is
+    wide, so this skew lies in the join's output, where adaptive execution does not see it.
+    """
+
+    def __init__(self, demand: DataFrame, ticker_columns: Sequence[str] = ("ticker",)):
+        """``demand`` has a row for each expected request, naming series in ``ticker_columns``."""
+        shares = min(task_count(demand.sparkSession) * _SHARES_PER_TASK, _MAX_SHARES)
+        asked = demand.select(F.explode(F.array(*ticker_columns)).alias("_ticker"))
+        uses = asked.groupBy("_ticker").count()
+        copies = F.ceil(F.col("count") * shares / asked.agg(F.count("*")).scalar())
+        popular = uses.select("_ticker", copies.cast("int").alias("_copies")).where("_copies > 1")
+        # Fewer than `shares` series can each exceed one share, whatever the size of the data.
+        self._popular = F.broadcast(popular)
+
+    def join(
+        self,
+        requests: DataFrame,
+        series: DataFrame,
+        ticker: str,
+        request_key: Sequence[str],
+        how: str = "inner",
+    ) -> DataFrame:
+        """Join on ``ticker``, which is unique in ``series``; ``request_key`` picks the copy."""
+        pick = F.pmod(F.hash(*request_key), F.col("_copies"))
+        every = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+        left, right = (
+            spread(self._with_copies(side, ticker).withColumn("_copy", copy), ticker, "_copy")
+            for side, copy in ((requests, pick), (series, every))
+        )
+        return left.join(right.hint("merge"), [ticker, "_copy"], how).drop("_copy", "_copies")
+
+    def _with_copies(self, rows: DataFrame, ticker: str) -> DataFrame:
+        popular = self._popular.withColumnRenamed("_ticker", ticker)
+        return rows.join(popular, ticker, "left").fillna(1, ["_copies"])

@@ -1,0 +1,204 @@
+"""Search all series for those that move alike, beyond the pairs that studies name.
+
+Series are dealt into cells of bounded size. A task correlates its cell with a few matrix products
+and passes on only each series' best partners, so pairs never exist as rows.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crosscurrent.functions.arrays import row_values
+from crosscurrent.functions.statistics import varies
+from crosscurrent.operators.packing import pack
+from crosscurrent.operators.versions import top_per_key
+from crosscurrent.runtime import materialize, spread
+
+_DAYS_PER_SLAB = 256
+_MAX_DIRECTIONS = 64
+_HASH_SEED = 42
+
+
+def leading_drivers(
+    returns: DataFrame,
+    catalog: DataFrame,
+    count: int = 4,
+    min_pairs: int = 250,
+    block_size: int = 1024,
+) -> DataFrame:
+    """For each local series, the global ones whose return correlates best with its next day's.
+
+    The search is exact. Each side is hashed into blocks of about ``block_size`` series, and a cell
+    holds one block of either side.
+    """
+    is_target = F.col("market_group") == "local"
+    listed = catalog.where(F.col("market_group").isin("local", "global"))
+    sizes = listed.agg(F.count_if(is_target), F.count_if(~is_target)).first()
+    cells = pack(returns, ["daily_return"]).join(
+        listed.select("ticker", is_target.alias("is_target")), "ticker"
+    )
+    for name, own_side, size in zip(("target_block", "driver_block"), (True, False), sizes):
+        blocks = max(1, math.ceil(size / block_size))
+        own = F.array(F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
+        every = F.sequence(F.lit(0), F.lit(blocks - 1))
+        wanted = F.when(F.col("is_target") == own_side, own).otherwise(every)
+        cells = cells.withColumn(name, F.explode(wanted))
+    # Moving the drivers a day forward lines each return up with the target's that follows it.
+    start = F.unix_date("first_date") + F.when(F.col("is_target"), 0).otherwise(1)
+
+    def search(cell):
+        return _best_leaders(cell, count, min_pairs)
+
+    best = (
+        spread(cells.withColumn("start", start), "target_block", "driver_block")
+        .groupBy("target_block", "driver_block")
+        .applyInArrow(search, "target_ticker string, driver string, n_pairs bigint, correlation double")
+    )
+    ranked = top_per_key(best, ["target_ticker"], [F.desc("correlation"), "driver"], count)
+    return ranked.select("target_ticker", "position", "driver", "n_pairs", "correlation")
+
+
+def nearest_series(
+    returns: DataFrame, count: int = 5, cell_size: int = 2048, tables: int = 8
+) -> DataFrame:
+    """For each series and full year, the others whose returns correlate best with its own.
+
+    A year with at most ``cell_size`` series is searched exactly. A larger one is hashed ``tables``
+    times into buckets of similar direction (Andoni et al., 2015), so the work grows linearly and
+    peers may be missed. The correlations reported are always exact.
+    """
+    years = _full_years(returns)
+    crowds = years.groupBy("year").agg((F.count("*") / cell_size).alias("n_cells"))
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(vectors: pa.Array, n_cells: pa.Array) -> pa.Array:
+        return _direction_buckets(vectors, n_cells, tables)
+
+    # There is one crowd per calendar year.
+    hashed = years.join(F.broadcast(crowds), "year").select(
+        "year", "ticker", "daily_return", buckets("daily_return", "n_cells").alias("bucket")
+    )
+    entries = materialize(hashed).withColumn("bucket", F.explode("bucket"))
+    # Many series that all move alike overfill their bucket. Any share of them holds good peers.
+    shards = F.ceil(F.count("*") / cell_size).alias("shards")
+    overfull = entries.groupBy("year", "bucket").agg(shards).where("shards > 1")
+    shard = F.pmod(F.xxhash64("ticker", "bucket"), F.coalesce("shards", F.lit(1)))
+    cells = entries.join(overfull, ["year", "bucket"], "left").withColumn("shard", shard)
+
+    def search(cell):
+        return _best_peers(cell, count)
+
+    found = (
+        spread(cells, "year", "bucket", "shard")
+        .groupBy("year", "bucket", "shard")
+        .applyInArrow(search, "year int, ticker string, peer string, correlation double")
+        .groupBy("year", "ticker", "peer")
+        .agg(F.max("correlation").alias("correlation"))
+    )
+    ranked = top_per_key(found, ["year", "ticker"], [F.desc("correlation"), "peer"], count)
+    return ranked.select("year", "ticker", "position", "peer", "correlation")
+
+
+def _full_years(returns: DataFrame) -> DataFrame:
+    """A packed row per ticker and year in which every day has a return, and not all the same."""
+    known = returns.where(F.col("daily_return").isNotNull()).withColumn("year", F.year("trade_date"))
+    years = pack(known, ["daily_return"], ["ticker", "year"], moves=varies("daily_return"))
+    length = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
+    return years.where(F.col("moves") & (F.col("n_days") == length))
+
+
+def _best_leaders(cell: pa.Table, count: int, min_pairs: int) -> pa.Table:
+    cell = cell.sort_by("ticker")
+    targets, drivers = cell.filter(pc.field("is_target")), cell.filter(~pc.field("is_target"))
+    sums = np.zeros((6, len(targets), len(drivers)))
+    target_slabs, driver_slabs = _calendar_slabs(targets), _calendar_slabs(drivers)
+    for slab in sorted(target_slabs.keys() & driver_slabs.keys()):
+        (rows, y), (columns, x) = target_slabs[slab], driver_slabs[slab]
+        has_y, has_x = np.isfinite(y) * 1.0, np.isfinite(x).T * 1.0
+        y, x = np.where(has_y, y, 0), np.where(has_x, x.T, 0)
+        parts = [has_y @ has_x, has_y @ x, y @ has_x, has_y @ x**2, y**2 @ has_x, y @ x]
+        sums[:, rows[:, None], columns] += parts
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
+    with np.errstate(all="ignore"):
+        xx, yy = sum_xx - sum_x**2 / n, sum_yy - sum_y**2 / n
+        correlation = np.clip((sum_xy - sum_x * sum_y / n) / np.sqrt(xx * yy), -1, 1)
+    eligible = (n >= min_pairs) & (xx > 1e-12 * sum_xx) & (yy > 1e-12 * sum_yy)
+    target, driver = _best_per_row(np.where(eligible, correlation, np.nan), count)
+    return pa.table(
+        {
+            "target_ticker": targets["ticker"].take(target),
+            "driver": drivers["ticker"].take(driver),
+            "n_pairs": n[target, driver].astype(np.int64),
+            "correlation": correlation[target, driver],
+        }
+    )
+
+
+def _calendar_slabs(series: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per stretch of the calendar: the series alive in it, and their returns padded with NaN."""
+    pieces: dict[int, dict[int, np.ndarray]] = {}
+    starts, returns = series["start"].to_pylist(), row_values(series["daily_return"])
+    for index, (start, values) in enumerate(zip(starts, returns)):
+        first, offset = divmod(start, _DAYS_PER_SLAB)
+        padded = np.full((math.ceil((offset + len(values)) / _DAYS_PER_SLAB), _DAYS_PER_SLAB), np.nan)
+        padded.ravel()[offset : offset + len(values)] = values
+        for slab, piece in enumerate(padded, first):
+            pieces.setdefault(slab, {})[index] = piece
+    return {
+        slab: (np.array(list(alive)), np.array(list(alive.values()))) for slab, alive in pieces.items()
+    }
+
+
+def _direction_buckets(returns: pa.Array, n_cells: pa.Array, tables: int) -> pa.Array:
+    """Per table, the bucket named by the nearest direction in each of a few random sets."""
+    vectors, n_cells = _unit_vectors(returns), n_cells.to_numpy()
+    buckets = np.zeros((len(vectors), tables), np.int64)
+    for wanted in np.unique(n_cells[n_cells > 1]):
+        sets = math.ceil(math.log(wanted, _MAX_DIRECTIONS))
+        size = math.ceil(wanted ** (1 / sets))
+        directions = np.random.default_rng(_HASH_SEED).normal(size=(366, tables * sets * size))
+        closeness = (vectors[n_cells == wanted] @ directions).reshape(-1, tables, sets, size)
+        digits = closeness.argmax(axis=3) @ size ** np.arange(sets)
+        buckets[n_cells == wanted] = digits * tables + np.arange(tables)
+    return pa.array([np.unique(row) for row in buckets], pa.list_(pa.int64()))
+
+
+def _best_peers(cell: pa.Table, count: int) -> pa.Table:
+    cell = cell.sort_by("ticker")
+    vectors = _unit_vectors(cell["daily_return"])
+    correlation = np.clip(vectors @ vectors.T, -1, 1)
+    np.fill_diagonal(correlation, np.nan)
+    own, peer = _best_per_row(correlation, count)
+    return pa.table(
+        {
+            "year": cell["year"].take(own),
+            "ticker": cell["ticker"].take(own),
+            "peer": cell["ticker"].take(peer),
+            "correlation": correlation[own, peer],
+        }
+    )
+
+
+def _unit_vectors(years: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Each year of returns centred and of length 1, so that dot products are correlations."""
+    vectors = np.zeros((len(years), 366))
+    for vector, values in zip(vectors, row_values(years)):
+        vector[: len(values)] = values - values.mean()
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's greatest scores; ties go to the left and NaN never counts."""
+    remaining = np.nan_to_num(scores, nan=-np.inf)
+    chosen, rows = np.zeros(scores.shape, bool), np.arange(len(scores))
+    for _ in range(min(count, scores.shape[1])):
+        best = remaining.argmax(axis=1)
+        chosen[rows, best] |= np.isfinite(remaining[rows, best])
+        remaining[rows, best] = -np.inf
+    return np.nonzero(chosen)
