@@ -12,6 +12,8 @@ RATES = ("fx_open", "fx_high", "fx_low", "fx_close")
 BAR_KEY = ("ticker", "trade_date")
 BAR_VERSION = ("fetched_at", "quote_id")
 
+CSV_SUFFIX = ".csv"
+
 # The unified CSV header of each bar column.
 CSV_HEADERS = {
     "trade_date": "Date",

@@ -6,13 +6,14 @@ import math
 import sys
 from collections.abc import Iterable
 from functools import reduce
+from itertools import chain
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Suffixes with which vendors abbreviate large numbers.
-MULTIPLIERS = {"K": 1e3, "M": 1e6, "B": 1e9}
+MULTIPLIERS = {"K": 1e3, "k": 1e3, "M": 1e6, "m": 1e6, "B": 1e9, "b": 1e9}
 
 # The types that a text column can be read as, narrowest first.
 INFERRED_TYPES = ("integer", "double", "date", "timestamp")
@@ -44,10 +45,9 @@ def parse_date(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Read a finite decimal with thousands commas and an optional K, M or B in either case."""
     bare = F.replace(F.trim(text), F.lit(","))
-    digits = F.regexp_extract(bare, rf"(?i)^({_DECIMAL})[{''.join(MULTIPLIERS)}]?\z", 1)
-    last, multiplier = F.substring(F.rtrim(text, F.lit(" ,")), -1, 1), F.lit(1.0)
-    for suffix, factor in MULTIPLIERS.items():
-        multiplier = F.when(last.isin(suffix, suffix.lower()), factor).otherwise(multiplier)
+    digits = F.regexp_extract(bare, rf"^({_DECIMAL})[{''.join(MULTIPLIERS)}]?\z", 1)
+    factors = F.create_map(*map(F.lit, chain.from_iterable(MULTIPLIERS.items())))
+    multiplier = F.coalesce(F.try_element_at(factors, F.substring(bare, -1, 1)), F.lit(1.0))
     value = digits.try_cast("double") * multiplier
     return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 

@@ -53,7 +53,7 @@ def describe_studies(
     tables = {
         "egarch_fit": volatility.egarch_estimates(volatility.fit_egarch(returns)),
         "granger_tests": causality.two_way_tests(panels.driver_returns()),
-        "rolling_level_volatility": rolling.panel_level_volatility(panels),
+        "rolling_level_volatility": rolling.level_volatility(panels.levels()),
         "field_trends": trends(panels),
         "close_correlation_matrix": correlation.close_matrix(panels),
         "describe_series": summaries.describe_levels(fill_calendar(panels.bars)),

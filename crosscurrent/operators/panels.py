@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscurrent.columns import BAR_VERSION, CSV_HEADERS, FIELDS, MEASURES, SCALED
@@ -143,9 +143,8 @@ def align_on_shared_days(studies: DataFrame, series: DataFrame) -> DataFrame:
     """A row per study, member and day that all members have, for series with holes."""
     members = study_members(studies)
     rows = SeriesLookup(members).join(members, series, "ticker", ["study_id"])
-    present = rows.groupBy("study_id", "trade_date", "n_members").count()
-    shared = present.where(F.col("count") == F.col("n_members"))
-    return rows.join(shared, ["study_id", "trade_date"], "left_semi")
+    present = F.count("*").over(Window.partitionBy("study_id", "trade_date"))
+    return rows.withColumn("_present", present).where("_present = n_members").drop("_present")
 
 
 def trends(panels: StudyPanels) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Queries that test whether a driver's past helps to predict its target."""
+"""Queries that test whether a driver's past helps to predict its target, and by how much."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosscurrent.operators import causality
+from crosscurrent.operators import causality, effects
 from crosscurrent.plans.inputs import read_panels
 
 
@@ -31,3 +31,13 @@ def volatility_transmission(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_influence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the drivers by how many local markets they significantly lead by one day."""
     return causality.influence_ranking(read_panels(spark, data_dir).driver_returns())
+
+
+def driver_sensitivities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how much of each driver's move its target repeats the next day, up and down."""
+    return effects.sensitivities(read_panels(spark, data_dir).driver_returns())
+
+
+def forecast_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of each target's ten-day uncertainty that stems from each driver."""
+    return effects.variance_shares(read_panels(spark, data_dir).driver_returns())

@@ -1,6 +1,6 @@
-"""The result of the causality query that has a closed form, stated in DuckDB SQL."""
+"""The results of the causality queries that have a closed form, stated in DuckDB SQL."""
 
-from crosscurrent.plans.shared_sql import FIRST_LAG_TESTS, PANELS
+from crosscurrent.plans.shared_sql import FIRST_LAG_TESTS, PANELS, pearson
 
 # 3.8414... is the chi-square statistic with one degree of freedom whose p-value is 5%.
 DRIVER_INFLUENCE_RANKING = f"""WITH {PANELS}, {FIRST_LAG_TESTS}
@@ -8,3 +8,17 @@ SELECT driver, count(DISTINCT target_ticker) AS n_targets,
     count(DISTINCT target_ticker) FILTER (chi2 > 3.841458820694124) AS n_led,
     rank() OVER (ORDER BY n_led DESC) AS position
 FROM first_lag_tests GROUP BY driver"""
+
+DRIVER_SENSITIVITIES = f"""WITH {PANELS}, {FIRST_LAG_TESTS},
+cases AS (
+    SELECT study_id, driver, other AS x, y,
+        unnest(['any', CASE WHEN other < 0 THEN 'fell' WHEN other > 0 THEN 'rose' END])
+            AS driver_move
+    FROM lagged_pairs WHERE other + y IS NOT NULL),
+fits AS (
+    SELECT study_id, driver, driver_move, count(*) AS n_days, regr_slope(y, x) AS slope,
+        pow({pearson("x", "y")}, 2) AS r_squared, var_pop(y) / var_pop(x) AS ratio
+    FROM cases WHERE driver_move IS NOT NULL GROUP BY ALL)
+SELECT study_id, driver, driver_move, n_days, slope + 0 * r_squared AS slope,
+    sqrt(ratio * abs(1 - r_squared) / nullif(n_days - 2, 0)) AS std_error, r_squared
+FROM fits"""

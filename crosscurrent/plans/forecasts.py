@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosscurrent.columns import BAR_KEY
 from crosscurrent.jobs.studies import store_models
@@ -11,6 +14,8 @@ from crosscurrent.plans.inputs import read_bars, read_feed, read_panels
 from crosscurrent.runtime import scratch_folder
 from crosscurrent.sources.tables import read_table
 
+MODELS_FROZEN_ON = date(2023, 1, 1)
+
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training rows: scaled measures, their three lags, calendar fields and label."""
@@ -63,3 +68,10 @@ def gbt_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_driver_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each target's next return from the recent returns of its whole study."""
     return joint_models.target_forecasts(read_panels(spark, data_dir))
+
+
+def gbt_model_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store models of the days before 2023 and follow their error month by month after that."""
+    feed, path = read_feed(spark, data_dir), f"{scratch_folder(spark, 'training')}/models"
+    models = store_models(feed.where(F.to_date("quote_ts") < F.lit(MODELS_FROZEN_ON)), path)
+    return series_models.monthly_errors(read_bars(spark, data_dir), models, MODELS_FROZEN_ON)

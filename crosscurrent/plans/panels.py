@@ -71,4 +71,4 @@ def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_level_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 700-day rolling deviation of each study member's prices and volume."""
-    return rolling.panel_level_volatility(read_panels(spark, data_dir))
+    return rolling.level_volatility(read_panels(spark, data_dir).levels())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosscurrent.columns import BAR_KEY, BAR_VERSION, MEASURES, RATES, SCALED
 from crosscurrent.operators import calendars, currency, summaries
 from crosscurrent.operators.cleaning import dated_quotes
-from crosscurrent.operators.rolling import with_rolling_deviation
+from crosscurrent.operators.rolling import rolling_deviation
 from crosscurrent.operators.series import with_scaled
 from crosscurrent.plans.inputs import (
     read_bars,
@@ -86,8 +86,8 @@ def calendar_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 30-day rolling deviation of each series' daily returns."""
-    rolled = with_rolling_deviation(read_returns(spark, data_dir), {"volatility": "daily_return"})
-    return rolled.select(*BAR_KEY, "volatility")
+    volatility = rolling_deviation("daily_return").alias("volatility")
+    return read_returns(spark, data_dir).select(*BAR_KEY, volatility)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,24 +19,27 @@ from crosscurrent.streaming.arrivals import replay
 
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current bars as unfinished, final and restated quotes stream in."""
-    return _maintained(spark, data_dir, incremental.bar_table, live.maintain_bars)
+    return _maintained(spark, data_dir, incremental.bar_table, incremental.merge_bars)
 
 
 def stream_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every series' daily returns current, correcting them after late quotes."""
-    returns = _maintained(spark, data_dir, incremental.return_table, live.maintain_returns)
+    returns = _maintained(spark, data_dir, incremental.return_table, incremental.refresh_returns)
     return returns.drop(*BAR_VERSION)
 
 
 def stream_current_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each series' last close and 30-day volatility current."""
-    figures = _maintained(spark, data_dir, incremental.volatility_table, live.maintain_volatility)
-    return figures.drop("recent_bars")
+    return _maintained(
+        spark, data_dir, incremental.volatility_table, incremental.refresh_volatility
+    ).drop("recent_bars")
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's arriving quotes, and how many of them are incomplete or late."""
-    return _maintained(spark, data_dir, live.monitor_table, live.monitor_feed)
+    table = live.monitor_table(spark, scratch_folder(spark, "table"))
+    _run(spark, live.monitor_feed(table, _replayed_feed(spark, data_dir)))
+    return table.read()
 
 
 def stream_usd_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +64,18 @@ def _maintained(
     spark: SparkSession,
     data_dir: str,
     open_table: Callable[[SparkSession, str], UpsertTable],
-    job: Callable[[DataFrame, UpsertTable], DataStreamWriter],
+    update: Callable[[UpsertTable, DataFrame], None],
 ) -> DataFrame:
-    folder = scratch_folder(spark, "stream")
-    table = open_table(spark, f"{folder}/table")
-    live.run_to_end(spark, job(_replayed_feed(spark, data_dir), table), f"{folder}/checkpoint")
+    table = open_table(spark, scratch_folder(spark, "table"))
+    _run(spark, live.maintain(table, _replayed_feed(spark, data_dir), update))
     return table.read()
 
 
 def _appended(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    folder = scratch_folder(spark, "stream")
-    live.run_to_end(spark, live.append_to(rows, f"{folder}/table"), f"{folder}/checkpoint")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/table")
+    path = scratch_folder(spark, "table")
+    _run(spark, live.append_to(rows, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
+    live.run_to_end(spark, writer, scratch_folder(spark, "progress"))

@@ -1,0 +1,141 @@
+"""Trees of many small text files, listed, read and written by tasks.
+
+These trees hold a file per series or delivery, so their file count grows with the data. Spark's
+file sources list and commit every file in one process, choose the file names themselves, and pass
+over empty files and names that start with ``.`` or ``_``. Here Spark only routes the rows, and each
+task handles its own files through Arrow's file systems (local, HDFS, S3 and GCS).
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crosscurrent.runtime import spread
+from crosscurrent.sources.folders import Folder
+
+# What stands on disk for text that a name cannot hold. The last keeps "", "." and ".." usable.
+_ESCAPES = {"%25": "%", "%2F": "/", "%00": "\0", "%--": ""}
+
+_ENTRY = "names array<string>, path string, n_bytes bigint, landed_at timestamp_ntz"
+_READ_BATCH_BYTES = 32 * 2**20
+
+
+def read_files(spark: SparkSession, root: str, folders: Sequence[str], suffix: str) -> DataFrame:
+    """A row per file that ends with ``suffix`` and lies one level down for each of ``folders``.
+
+    The columns are the ``folders``, ``file_name``, ``n_bytes``, ``landed_at`` (the modification
+    time in UTC) and ``file_text``. A root that does not exist has no files.
+    """
+    uri = Folder(spark, root).uri
+    entries = spark.range(1, numPartitions=1).select(
+        F.array().cast("array<string>").alias("names"), F.lit("").alias("path")
+    )
+    for kind in [fs.FileType.Directory] * len(folders) + [fs.FileType.File]:
+        entries = spread(entries.mapInArrow(partial(_list, uri, kind), _ENTRY), "path")
+    wanted = entries.where(F.col("path").endswith(suffix))
+    files = wanted.mapInArrow(partial(_read, uri), f"{_ENTRY}, file_text string")
+    names = (F.col("names")[at].alias(name) for at, name in enumerate([*folders, "file_name"]))
+    return files.select(*names, "n_bytes", "landed_at", "file_text")
+
+
+def write_files(pieces: DataFrame, root: str) -> None:
+    """Write the last column's text to the file whose folders and name the other columns give.
+
+    A file's rows must follow each other within one partition. The file appears whole, by renaming,
+    in place of an earlier one, so a lost or repeated task does no harm. No other file is touched.
+    """
+    write = partial(_write, Folder(pieces.sparkSession, root).uri)
+    pieces.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
+
+
+def read_raw_tree(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """The tree ``<root>/<ticker>/<file>`` as a ``raw_files`` table, with hashes as file ids."""
+    if not Folder(spark, root).exists():
+        raise FileNotFoundError(root)
+    files = read_files(spark, root, ["ticker"], suffix)
+    return files.withColumn("file_id", F.xxhash64("ticker", "file_name"))
+
+
+def restore_raw_tree(files: DataFrame, root: str) -> None:
+    """Lay a ``raw_files`` table out as the tree that it archives."""
+    write_files(spread(files, "file_id").select("ticker", "file_name", "file_text"), root)
+
+
+def _list(uri: str, kind: fs.FileType, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    system, base = _open(uri)
+    for folder in (row for batch in batches for row in batch.to_pylist()):
+        inside = system.get_file_info(fs.FileSelector(base + folder["path"], allow_not_found=True))
+        if found := [entry for entry in inside if entry.type == kind]:
+            times = [(entry.mtime_ns or 0) // 1000 for entry in found]
+            yield pa.record_batch(
+                {
+                    "names": [[*folder["names"], _unescape(entry.base_name)] for entry in found],
+                    "path": [f"{folder['path']}/{entry.base_name}" for entry in found],
+                    "n_bytes": [entry.size or 0 for entry in found],
+                    "landed_at": pa.array(times, pa.timestamp("us")),
+                }
+            )
+
+
+def _read(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    system, base = _open(uri)
+
+    def text_of(path: str) -> str:
+        with system.open_input_stream(base + path, compression=None) as stream:
+            return stream.read().decode(errors="replace")
+
+    for batch in batches:
+        step = max(1, _READ_BATCH_BYTES // max(1, *batch["n_bytes"].to_pylist()))
+        for start in range(0, len(batch), step):
+            part = batch.slice(start, step)
+            yield part.append_column("file_text", pa.array(map(text_of, part["path"].to_pylist())))
+
+
+def _write(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    system, base = _open(uri)
+    n_files = 0
+    for names, runs in groupby(_runs(batches), key=lambda run: run[0]):
+        *folders, file_name = map(_escape, names)
+        folder = "/".join([base, *folders])
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+        system.create_dir(folder)
+        with system.open_output_stream(unfinished, compression=None) as stream:
+            stream.writelines(text.encode() for _, text in runs)
+        system.move(unfinished, f"{folder}/{file_name}")
+        n_files += 1
+    yield pa.record_batch({"n_files": [n_files]})
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], str]]:
+    """Each stretch of a batch that belongs to one file: the file's names and the joined text."""
+    for batch in filter(len, batches):
+        *names, text = batch.columns
+        changes = np.any([pc.not_equal(column[1:], column[:-1]) for column in names], axis=0)
+        text = text.to_numpy(zero_copy_only=False)
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            yield [column[start].as_py() for column in names], "".join(text[start:end])
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def _escape(name: str) -> str:
+    guarded = re.sub(f"(?={'|'.join(_ESCAPES)})%", "%25", name)
+    escaped = guarded.replace("/", "%2F").replace("\0", "%00")
+    return f"{name}%--" if name in ("", ".", "..") else escaped
+
+
+def _unescape(name: str) -> str:
+    return re.sub("|".join(_ESCAPES), lambda match: _ESCAPES[match[0]], name)

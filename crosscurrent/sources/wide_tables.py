@@ -1,4 +1,4 @@
-"""One wide CSV per study, ``study_id=<id>/``, with a row per day and columns per member.
+"""One wide CSV per study, ``study_id=<id>/panel.csv``, with a row per day and columns per member.
 
 Each study has its own columns, which one DataFrame schema cannot hold. The lines are therefore
 built as text, and all studies are still written and read by a single job.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions import csv_text
 from crosscurrent.runtime import spread
-from crosscurrent.sources.csv_trees import folder_writer
+from crosscurrent.sources.file_trees import write_files
 
 _DATE_HEADER = "Date"
 _LINE_END = "\r\n"
@@ -37,9 +37,11 @@ def write_wide_tables(members: DataFrame, root: str) -> None:
     day = F.date_add("first_date", F.col("line_no") - 1).cast("string")
     first_cell = F.when(F.col("line_no") == 0, _DATE_HEADER).otherwise(day)
     ordered = lines.sortWithinPartitions("study_id", "line_no").select(
-        "study_id", F.concat_ws(",", first_cell, "pieces.text")
+        F.format_string("study_id=%s", "study_id").alias("folder"),
+        F.lit("panel.csv").alias("name"),
+        F.concat(F.concat_ws(",", first_cell, "pieces.text"), F.lit(_LINE_END)).alias("text"),
     )
-    folder_writer(ordered, ["study_id"]).text(root, lineSep=_LINE_END)
+    write_files(ordered, root)
 
 
 def profile_wide_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -14,14 +14,12 @@ from crosscurrent.sources.tables import SCHEMAS
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the input ``table`` as their Parquet files land in ``folder``."""
-    return _reader(spark, SCHEMAS[table], files_per_batch).parquet(folder)
+def read_quotes(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``feed_quotes`` rows of the Parquet files that land in ``folder``."""
+    return _reader(spark, SCHEMAS["feed_quotes"], files_per_batch).parquet(folder)
 
 
-def read_tree_arrivals(
+def read_raw_files(
     spark: SparkSession, raw_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that appear in ``<raw_root>/<ticker>/``, in the columns of ``raw_files``.

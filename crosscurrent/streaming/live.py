@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crosscurrent.columns import BAR_KEY, MEASURES
-from crosscurrent.jobs import incremental
 from crosscurrent.operators import currency, quality, vendor_files
 from crosscurrent.operators.cleaning import complete_quotes
 from crosscurrent.runtime import materialize, task_count
@@ -25,24 +24,16 @@ _DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 _TICKER_SLICES = 64
 
 
-def maintain_bars(feed: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """Keep each series' current bar of every day."""
-    return _each_batch(feed, incremental.merge_bars, table)
-
-
-def maintain_returns(feed: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """Keep each series' gap-free closes and returns."""
-    return _each_batch(feed, incremental.refresh_returns, table)
-
-
-def maintain_volatility(feed: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """Publish each series' last close and 30-day volatility after every batch."""
-    return _each_batch(feed, incremental.refresh_volatility, table)
+def maintain(
+    table: UpsertTable, rows: DataFrame, update: Callable[[UpsertTable, DataFrame], None]
+) -> DataStreamWriter:
+    """Apply each batch to ``table`` with an update from ``crosscurrent.jobs.incremental``."""
+    return rows.writeStream.foreachBatch(lambda batch, _: update(table, batch))
 
 
-def monitor_feed(feed: DataFrame, table: UpsertTable) -> DataStreamWriter:
+def monitor_feed(table: UpsertTable, feed: DataFrame) -> DataStreamWriter:
     """Keep running totals per day of fetching; the state is one row per calendar day."""
-    return _each_batch(quality.daily_arrivals(feed), UpsertTable.upsert, table).outputMode("update")
+    return maintain(table, quality.daily_arrivals(feed), UpsertTable.upsert).outputMode("update")
 
 
 def monitor_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -95,12 +86,6 @@ def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -
     start(spark, writer, checkpoint).awaitTermination()
 
 
-def _each_batch(
-    rows: DataFrame, update: Callable[[UpsertTable, DataFrame], None], table: UpsertTable
-) -> DataStreamWriter:
-    return rows.writeStream.foreachBatch(lambda batch, _: update(table, batch))
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a stream copies them when it starts."""
