@@ -15,18 +15,19 @@ from crosscurrent.operators.panels import wide_cells
 from crosscurrent.plans.index import named_queries
 from crosscurrent.plans.inputs import read_bars, read_feed, read_panels
 from crosscurrent.runtime import create_session, local_settings
+from crosscurrent.sources import stores
 from crosscurrent.sources.csv_trees import write_series_files
 from crosscurrent.sources.file_trees import read_raw_tree
 from crosscurrent.sources.tables import SCHEMAS, read_table, read_tables
 from crosscurrent.sources.wide_tables import write_wide_tables
 from crosscurrent.streaming import arrivals, live
 
-# The stored tables that a batch of quotes can update: how each is opened and updated.
-_UPDATES = {
-    "bars": (incremental.bar_table, incremental.merge_bars),
-    "series": (incremental.bar_table, incremental.refresh_series),
-    "returns": (incremental.return_table, incremental.refresh_returns),
-    "volatility": (incremental.volatility_table, incremental.refresh_volatility),
+# The tables that are kept current: how each is opened, updated by a batch and fed by a stream.
+_STORES = {
+    "bars": (stores.bar_table, incremental.merge_bars, live.latest_bars),
+    "series": (stores.bar_table, incremental.refresh_series, live.filled_series),
+    "returns": (stores.return_table, incremental.refresh_returns, live.daily_returns),
+    "current": (stores.volatility_table, incremental.refresh_volatility, live.current_volatility),
 }
 
 # A command takes the options that its parameters name. Those without a default are required.
@@ -40,7 +41,7 @@ _OPTIONS = {
     "quotes": {"help": "Parquet files with the columns of feed_quotes"},
     "start": {"type": date.fromisoformat, "help": "first day of the period"},
     "end": {"type": date.fromisoformat, "help": "first day after the period"},
-    "table": {"choices": list(_UPDATES), "help": "what the stored table holds"},
+    "table": {"choices": list(_STORES), "help": "what the stored table holds"},
     "checkpoint": {"help": "the stream's progress; give the same folder to resume"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else stop when idle"},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see the list command"},
@@ -111,34 +112,34 @@ def influence(spark, data, out, raw=None, mode="errorifexists") -> None:
 
 def update(spark, table, quotes, out) -> None:
     """Apply a batch of quotes to a stored table, which is created if need be."""
-    open_table, apply = _UPDATES[table]
+    open_table, apply, _ = _STORES[table]
     apply(open_table(spark, out), spark.read.schema(SCHEMAS["feed_quotes"]).parquet(quotes))
 
 
 def stream(spark, table, quotes, out, checkpoint, every=None) -> None:
-    """Keep a stored table current from the quote files that land in a folder."""
-    open_table, apply = _UPDATES[table]
-    writer = live.maintain(open_table(spark, out), arrivals.read_quotes(spark, quotes), apply)
+    """Keep a table of its own current from the quote files that land in a folder."""
+    open_table, _, job = _STORES[table]
+    writer = job(open_table(spark, out), arrivals.read_quotes(spark, quotes))
     live.start(spark, writer, checkpoint, every).awaitTermination()
 
 
 def stream_monitor(spark, quotes, out, checkpoint, every=None) -> None:
     """Keep daily counts of arriving, incomplete and late quotes."""
-    writer = live.monitor_feed(live.monitor_table(spark, out), arrivals.read_quotes(spark, quotes))
-    live.start(spark, writer, checkpoint, every).awaitTermination()
+    table, feed = stores.monitor_table(spark, out), arrivals.read_quotes(spark, quotes)
+    live.start(spark, live.monitor_feed(table, feed), checkpoint, every).awaitTermination()
 
 
 def stream_usd(spark, data, quotes, out, checkpoint, every=None) -> None:
-    """Append the local series' arriving quotes, in USD, to a table."""
+    """Keep a table of the local series' arriving quotes in USD."""
+    table, feed = stores.usd_quote_table(spark, out), arrivals.read_quotes(spark, quotes)
     static = read_tables(spark, data, "series_catalog", "fx_quotes")
-    rows = live.usd_quotes(arrivals.read_quotes(spark, quotes), *static)
-    live.start(spark, live.append_to(rows, out), checkpoint, every).awaitTermination()
+    live.start(spark, live.usd_quotes(table, feed, *static), checkpoint, every).awaitTermination()
 
 
 def stream_files(spark, raw, out, checkpoint, every=None) -> None:
     """Append the valid lines of the files that arrive in a raw tree to a table."""
-    rows = live.clean_lines(arrivals.read_raw_files(spark, raw))
-    live.start(spark, live.append_to(rows, out), checkpoint, every).awaitTermination()
+    writer = live.clean_files(out, arrivals.read_raw_files(spark, raw))
+    live.start(spark, writer, checkpoint, every).awaitTermination()
 
 
 def query(spark, name, data, out=None, mode="errorifexists") -> None:

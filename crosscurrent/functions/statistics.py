@@ -19,7 +19,8 @@ def relative_change(earlier: Column, later: Column) -> Column:
 
 def min_max(value: Column, low: Column, high: Column) -> Column:
     """The value's place from 0 at ``low`` to 1 at ``high``; the middle if they are equal."""
-    return F.when(high != low, (value - low) / (high - low)).when(value.isNotNull(), SCALED_CONSTANT)
+    place = (value - low) / (high - low)
+    return F.when(high != low, place).when(value.isNotNull(), SCALED_CONSTANT)
 
 
 def varies(value: Column | str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.columns import BAR_KEY, BAR_VERSION, MEASURES
@@ -22,28 +22,6 @@ from crosscurrent.sources.upsert_table import UpsertTable
 
 VOLATILITY_DAYS = 30
 
-_KEY = "ticker string, trade_date date"
-_VERSION = "quote_id bigint, fetched_at timestamp_ntz"
-_MEASURES = ", ".join(f"{name} double" for name in MEASURES)
-
-
-def bar_table(spark: SparkSession, path: str) -> UpsertTable:
-    """A table for ``merge_bars`` or ``refresh_series``. Filled days have a null version."""
-    return UpsertTable(spark, path, f"{_KEY}, {_MEASURES}, {_VERSION}", BAR_KEY)
-
-
-def return_table(spark: SparkSession, path: str) -> UpsertTable:
-    """A table for ``refresh_returns``."""
-    schema = f"{_KEY}, close_px double, daily_return double, {_VERSION}"
-    return UpsertTable(spark, path, schema, BAR_KEY)
-
-
-def volatility_table(spark: SparkSession, path: str) -> UpsertTable:
-    """A table for ``refresh_volatility``: each ticker's figures and the bars they rest on."""
-    recent = f"recent_bars array<struct<trade_date date, close_px double, {_VERSION}>>"
-    schema = f"ticker string, last_date date, last_close double, volatility double, {recent}"
-    return UpsertTable(spark, path, schema, ["ticker"])
-
 
 def merge_bars(table: UpsertTable, feed: DataFrame) -> None:
     """Store each bar of ``feed`` that is new, or newer than the stored version."""
@@ -79,7 +57,8 @@ def refresh_volatility(table: UpsertTable, feed: DataFrame, days: int = VOLATILI
     versions = quotes.unionByName(stored.select("ticker", F.inline("recent_bars")))
     bars = latest_per_key(versions, BAR_KEY, BAR_VERSION)
     recent = top_per_key(bars, ["ticker"], [F.desc("trade_date")], days + 1)
-    series = filled_returns(recent.withColumn("last_date", F.max("trade_date").over(whole_series())))
+    last_date = F.max("trade_date").over(whole_series())
+    series = filled_returns(recent.withColumn("last_date", last_date))
     in_window = F.when(F.datediff("last_date", "trade_date") < days, F.col("daily_return"))
     is_bar = F.col("trade_date") == F.col("source_date")
     figures = series.groupBy("ticker", "last_date").agg(

@@ -60,8 +60,8 @@ def describe_studies(
         "daily_returns": member_days(returns, ["daily_return"]),
         "describe_returns": summaries.describe_panel_returns(returns),
     }
-    spark = feed.sparkSession
-    run_concurrently(spark, [write_garch_family, *(partial(write, *item) for item in tables.items())])
+    spark, writes = feed.sparkSession, [partial(write, *named) for named in tables.items()]
+    run_concurrently(spark, [write_garch_family, *writes])
     described, matrix = (
         spark.read.schema(tables[name].schema).parquet(f"{root}/{name}")
         for name in ("describe_returns", "close_correlation_matrix")
@@ -124,15 +124,20 @@ def measure_influence(
     )
     returns.write.parquet(f"{root}/aligned_returns", mode=mode)
     stored = files.sparkSession.read.schema(returns.schema).parquet(f"{root}/aligned_returns")
+    return _influence(stored)
 
-    def side(name: str, *keys) -> DataFrame:
-        rows = stored.where(F.col("is_target") == (name == "target"))
-        values = {"close_px": f"{name}_close", "daily_return": f"{name}_return"}
-        return rows.select("study_id", "trade_date", *keys, *values).withColumnsRenamed(values)
 
-    days = side("driver", F.col("ticker").alias("driver")).join(side("target"), ["study_id", "trade_date"])
+def _influence(aligned_returns: DataFrame) -> DataFrame:
+    """Per study and driver: the correlation of its closes with the target's, and the lag-1 test."""
+    day, is_target = ["study_id", "trade_date"], F.col("is_target")
+    drivers, targets = (
+        aligned_returns.where(on_side)
+        .select(*day, "ticker", "close_px", "daily_return")
+        .toDF(*day, side, f"{side}_close", f"{side}_return")
+        for side, on_side in (("driver", ~is_target), ("target", is_target))
+    )
     pairs = pack(
-        days,
+        drivers.join(targets, day),
         ["driver_return", "target_return"],
         ["study_id", "driver"],
         close_corr=pearson("driver_close", "target_close"),

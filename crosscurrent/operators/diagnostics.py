@@ -32,11 +32,12 @@ def price_anomalies(bars: DataFrame, spike_factor: float = 2.0) -> DataFrame:
     stands_out = (close > spike_factor * F.greatest(before, after)) | (
         close * spike_factor < F.least(before, after)
     )
+    in_range = close.between(F.least(low, high), F.greatest(low, high))
     anomalies = {
         "non_positive_close": close <= 0,
         "spike": stands_out & (close > 0) & (before > 0) & (after > 0),
         "inverted_range": high < low,
-        "close_outside_range": (close > 0) & ~close.between(F.least(low, high), F.greatest(low, high)),
+        "close_outside_range": (close > 0) & ~in_range,
     }
     found = F.array(*(F.when(condition, name) for name, condition in anomalies.items()))
     neighbours = {"previous_close": F.lag(close), "next_close": F.lead(close)}

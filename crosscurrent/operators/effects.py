@@ -18,7 +18,9 @@ def sensitivities(pairs: DataFrame) -> DataFrame:
     bad news often travels further than good.
     """
     overlap = F.col("n_days") - 1
-    shifted = F.arrays_zip(F.slice("driver_return", 1, overlap), F.slice("target_return", 2, overlap))
+    shifted = F.arrays_zip(
+        F.slice("driver_return", 1, overlap), F.slice("target_return", 2, overlap)
+    )
     days = pairs.select("study_id", "driver", F.inline(shifted).alias("x", "y")).dropna()
     move = F.when(F.col("x") < 0, "fell").when(F.col("x") > 0, "rose")
     cases = days.withColumn("driver_move", F.explode(F.array(F.lit("any"), move))).dropna()

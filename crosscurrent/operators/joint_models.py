@@ -20,6 +20,9 @@ from crosscurrent.operators.panels import StudyPanels, study_members
 from crosscurrent.operators.series_models import latest_share, score, train
 from crosscurrent.runtime import materialize, spread
 
+# Returns are mostly noise, which the usual steps would learn by heart.
+CAUTIOUS_BOOSTING = Boosting(step_size=0.015, first_weight=0.03)
+
 _FORECAST_COLUMNS = ["study_id", "trade_date", "is_test", "actual_return", "prediction"]
 
 
@@ -38,28 +41,26 @@ def fit_distributed(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
 def pooled_predictions(bars: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
     """Score all held-out days with one model of every series' lags and the calendar fields."""
     inputs = F.concat(*LAGS, F.array("year", "month", "day_of_week"))
-    rows = materialize(
-        split_examples(bars).select(*BAR_KEY, "label", "is_test", array_to_vector(inputs).alias("features"))
-    )
+    features = array_to_vector(inputs).alias("features")
+    rows = materialize(split_examples(bars).select(*BAR_KEY, "label", "is_test", features))
     prediction = F.when(F.col("is_test"), F.col("prediction")).alias("prediction")
     scored = fit_distributed(rows, boosting).transform(rows)
     return scored.select(*BAR_KEY, "label", "is_test", prediction)
 
 
 def target_forecasts(
-    panels: StudyPanels, boosting: Boosting = Boosting(), max_task_members: int = 1000
+    panels: StudyPanels, boosting: Boosting = CAUTIOUS_BOOSTING, max_task_members: int = 1000
 ) -> DataFrame:
     """Predict each target's return from its study's last three days, split by time.
 
     A study of up to ``max_task_members`` is modelled within a task, all of them in one job. A
     larger one is spread by day and modelled by the whole cluster.
     """
-    members = study_members(panels.studies).where(F.col("is_target"))
-    large = members.where(F.col("n_members") > max_task_members).select("study_id")
-    returns = panels.returns()
-    forecasts = [_forecast_in_tasks(returns.where(F.col("n_members") <= max_task_members), boosting)]
-    for study in large.toLocalIterator():
-        forecasts += _forecast_on_cluster(returns.where(F.col("study_id") == study.study_id), boosting)
+    returns, is_large = panels.returns(), F.col("n_members") > max_task_members
+    forecasts = [_forecast_in_tasks(returns.where(~is_large), boosting)]
+    large = study_members(panels.studies).where(is_large & F.col("is_target")).select("study_id")
+    for (study_id,) in large.toLocalIterator():
+        forecasts += _forecast_on_cluster(returns.where(F.col("study_id") == study_id), boosting)
     return reduce(DataFrame.unionByName, (rows.select(_FORECAST_COLUMNS) for rows in forecasts))
 
 

@@ -44,7 +44,8 @@ def skip_days(packed: DataFrame, values: Sequence[str], count: int) -> DataFrame
     """Drop the first ``count`` days of the arrays ``values`` and move the start accordingly."""
     n_days = F.greatest(F.col("n_days") - count, F.lit(0))
     later = {name: F.slice(name, count + 1, n_days) for name in values}
-    return packed.withColumns(later | {"first_date": F.date_add("first_date", count), "n_days": n_days})
+    span = {"first_date": F.date_add("first_date", count), "n_days": n_days}
+    return packed.withColumns(later | span)
 
 
 def with_steps(packed: DataFrame, horizon: int) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,18 +15,16 @@ from pyspark.sql import functions as F
 from crosscurrent.columns import BAR_VERSION, CSV_HEADERS, FIELDS, MEASURES, SCALED
 from crosscurrent.operators.calendars import date_bounds, fill_calendar
 from crosscurrent.operators.cleaning import complete_quotes, feed_bars
-from crosscurrent.operators.lookups import SeriesLookup
 from crosscurrent.operators.packing import cut, pack, unpack
 from crosscurrent.operators.series import filled_returns, with_scaled
+from crosscurrent.operators.skew import SeriesLookup
 from crosscurrent.runtime import materialize
 
 
 def study_members(studies: DataFrame) -> DataFrame:
     """A row per study and member: ``ticker``, ``is_target`` and ``n_members``."""
-    listed = F.array_prepend(F.coalesce("driver_tickers", F.array()), F.col("target_ticker"))
-    distinct = studies.withColumn("_members", F.array_distinct(F.array_compact(listed)))
-    counted = distinct.withColumn("n_members", F.size("_members"))
-    members = counted.withColumn("ticker", F.explode("_members")).drop("_members", "driver_tickers")
+    counted = _with_member_list(studies).withColumn("n_members", F.size("_members"))
+    members = counted.withColumn("ticker", F.explode("_members")).drop("_members")
     return members.withColumn("is_target", F.col("ticker") == F.col("target_ticker"))
 
 
@@ -37,11 +36,10 @@ def study_drivers(studies: DataFrame) -> DataFrame:
 
 def member_pairs(studies: DataFrame) -> DataFrame:
     """A row per entry of each study's matrix with ``ticker_a`` before ``ticker_b``."""
-    listed = F.array_prepend(F.coalesce("driver_tickers", F.array()), F.col("target_ticker"))
-    ordered = studies.withColumn("_members", F.sort_array(F.array_distinct(F.array_compact(listed))))
-    rows = ordered.select("*", F.posexplode("_members").alias("_place", "ticker_a"))
-    later = F.slice("_members", F.col("_place") + 2, F.size("_members"))
-    return rows.withColumn("ticker_b", F.explode(later)).drop("_members", "_place", "driver_tickers")
+    first = F.posexplode("_members").alias("_place", "ticker_a")
+    second = F.explode(F.slice("_members", F.col("_place") + 2, F.size("_members")))
+    rows = _with_member_list(studies).select("*", first).withColumn("ticker_b", second)
+    return rows.drop("_members", "_place")
 
 
 def panel_coverage(studies: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -151,11 +149,9 @@ def trends(panels: StudyPanels) -> DataFrame:
     """A row per study, member, day and ``field``, raw and scaled over the whole series."""
     values = [*MEASURES, *SCALED]
     days = unpack(panels.align(fill_calendar(with_scaled(panels.bars)), values), values)
-    fields = (
-        F.struct(F.lit(field).alias("field"), F.col(raw).alias("raw_value"), F.col(scaled).alias("scaled_value"))
-        for field, raw, scaled in zip(FIELDS, MEASURES, SCALED)
-    )
-    long = days.select("study_id", "ticker", "trade_date", F.inline(F.array(*fields)))
+    cells = chain.from_iterable(zip(map(F.lit, FIELDS), MEASURES, SCALED))
+    fields = F.stack(F.lit(len(FIELDS)), *cells).alias("field", "raw_value", "scaled_value")
+    long = days.select("study_id", "ticker", "trade_date", fields)
     return long.select("study_id", "field", "ticker", "trade_date", "raw_value", "scaled_value")
 
 
@@ -167,7 +163,8 @@ def member_days(packed: DataFrame, values: Sequence[str]) -> DataFrame:
 def preview(panels: StudyPanels, days: int = 5) -> DataFrame:
     """Each member's close and return on the panel's first ``days``, numbered in ``position``."""
     values = ["close_px", "daily_return"]
-    heads = panels.returns("close_px").withColumns({name: F.slice(name, 1, days) for name in values})
+    members = panels.returns("close_px")
+    heads = members.withColumns({name: F.slice(name, 1, days) for name in values})
     position = (F.datediff("trade_date", "first_date") + 1).alias("position")
     return unpack(heads, values).select("study_id", "ticker", position, "trade_date", *values)
 
@@ -181,7 +178,14 @@ def wide_cells(panels: StudyPanels) -> DataFrame:
         for prefix in ("", "scaled_")
         for name in MEASURES
     )
-    return panels.align(fill_calendar(formatted), ["cells"]).withColumn("headers", F.array(*headers))
+    members = panels.align(fill_calendar(formatted), ["cells"])
+    return members.withColumn("headers", F.array(*headers))
+
+
+def _with_member_list(studies: DataFrame) -> DataFrame:
+    listed = F.array_union(F.coalesce("driver_tickers", F.array()), F.array("target_ticker"))
+    members = F.sort_array(F.array_compact(listed))
+    return studies.withColumn("_members", members).drop("driver_tickers")
 
 
 def _from_zero(returns: str) -> Column:

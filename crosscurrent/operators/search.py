@@ -20,7 +20,10 @@ from crosscurrent.operators.packing import pack
 from crosscurrent.operators.versions import top_per_key
 from crosscurrent.runtime import materialize, spread
 
-_DAYS_PER_SLAB = 256
+_LEADERS = "target_ticker string, driver string, n_pairs bigint, correlation double"
+_PEERS = "year int, ticker string, peer string, correlation double"
+
+_SLAB_DAYS = 256
 _MAX_DIRECTIONS = 64
 _HASH_SEED = 42
 
@@ -58,7 +61,7 @@ def leading_drivers(
     best = (
         spread(cells.withColumn("start", start), "target_block", "driver_block")
         .groupBy("target_block", "driver_block")
-        .applyInArrow(search, "target_ticker string, driver string, n_pairs bigint, correlation double")
+        .applyInArrow(search, _LEADERS)
     )
     ranked = top_per_key(best, ["target_ticker"], [F.desc("correlation"), "driver"], count)
     return ranked.select("target_ticker", "position", "driver", "n_pairs", "correlation")
@@ -97,7 +100,7 @@ def nearest_series(
     found = (
         spread(cells, "year", "bucket", "shard")
         .groupBy("year", "bucket", "shard")
-        .applyInArrow(search, "year int, ticker string, peer string, correlation double")
+        .applyInArrow(search, _PEERS)
         .groupBy("year", "ticker", "peer")
         .agg(F.max("correlation").alias("correlation"))
     )
@@ -107,7 +110,7 @@ def nearest_series(
 
 def _full_years(returns: DataFrame) -> DataFrame:
     """A packed row per ticker and year in which every day has a return, and not all the same."""
-    known = returns.where(F.col("daily_return").isNotNull()).withColumn("year", F.year("trade_date"))
+    known = returns.where("daily_return IS NOT NULL").withColumn("year", F.year("trade_date"))
     years = pack(known, ["daily_return"], ["ticker", "year"], moves=varies("daily_return"))
     length = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
     return years.where(F.col("moves") & (F.col("n_days") == length))
@@ -145,14 +148,12 @@ def _calendar_slabs(series: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]
     pieces: dict[int, dict[int, np.ndarray]] = {}
     starts, returns = series["start"].to_pylist(), row_values(series["daily_return"])
     for index, (start, values) in enumerate(zip(starts, returns)):
-        first, offset = divmod(start, _DAYS_PER_SLAB)
-        padded = np.full((math.ceil((offset + len(values)) / _DAYS_PER_SLAB), _DAYS_PER_SLAB), np.nan)
+        first, offset = divmod(start, _SLAB_DAYS)
+        padded = np.full((math.ceil((offset + len(values)) / _SLAB_DAYS), _SLAB_DAYS), np.nan)
         padded.ravel()[offset : offset + len(values)] = values
         for slab, piece in enumerate(padded, first):
             pieces.setdefault(slab, {})[index] = piece
-    return {
-        slab: (np.array(list(alive)), np.array(list(alive.values()))) for slab, alive in pieces.items()
-    }
+    return {slab: (np.array([*rows]), np.array([*rows.values()])) for slab, rows in pieces.items()}
 
 
 def _direction_buckets(returns: pa.Array, n_cells: pa.Array, tables: int) -> pa.Array:

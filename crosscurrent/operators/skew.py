@@ -1,4 +1,4 @@
-"""Fetch per-series rows for many requests, when a few series are in most of them."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -51,3 +51,15 @@ class SeriesLookup:
     def _with_copies(self, rows: DataFrame, ticker: str) -> DataFrame:
         popular = self._popular.withColumnRenamed("_ticker", ticker)
         return rows.join(popular, ticker, "left").fillna(1, ["_copies"])
+
+
+def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows that share each row's ``keys``; nulls count as equal.
+
+    A window would bring a hot group into one task, so the counts are pre-aggregated and joined
+    back. Joining on a struct gives them a shuffle of their own, without which adaptive execution
+    could not split the hot partition.
+    """
+    group = F.struct(*keys).alias("_group")
+    sizes = rows.groupBy(*keys).count().select(group, F.col("count").alias(name))
+    return rows.select("*", group).join(sizes, "_group").drop("_group")

@@ -1,6 +1,14 @@
 """The results of the file queries, stated in DuckDB SQL."""
 
-from crosscurrent.plans.shared_sql import BARS, MEASURES, PANELS, PROCESSED, RAW_LINES, VALID, filled
+from crosscurrent.plans.shared_sql import (
+    BARS,
+    MEASURES,
+    PANELS,
+    PROCESSED,
+    RAW_LINES,
+    VALID,
+    filled,
+)
 
 LAND_CATALOG_QUOTES = """
 SELECT lower(replace(display_name, ' ', '_')) AS folder, market_group, feed_quotes.*

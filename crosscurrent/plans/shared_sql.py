@@ -122,7 +122,8 @@ series_fields AS (
 
 # Follows any definition of `series`.
 ALIGNMENT = f"""members AS (
-    SELECT *, ticker = target_ticker AS is_target, count(*) OVER (PARTITION BY study_id) AS n_members
+    SELECT *, ticker = target_ticker AS is_target,
+        count(*) OVER (PARTITION BY study_id) AS n_members
     FROM (SELECT DISTINCT study_id, target_ticker,
             unnest(list_append(coalesce(driver_tickers, []), target_ticker)) AS ticker FROM studies)
     WHERE ticker IS NOT NULL),

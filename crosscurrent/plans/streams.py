@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from crosscurrent.columns import BAR_VERSION
-from crosscurrent.jobs import incremental
 from crosscurrent.plans.inputs import read_feed
 from crosscurrent.runtime import scratch_folder
+from crosscurrent.sources import stores
 from crosscurrent.sources.tables import read_table, read_tables
 from crosscurrent.sources.upsert_table import UpsertTable
 from crosscurrent.streaming import live
@@ -19,63 +19,48 @@ from crosscurrent.streaming.arrivals import replay
 
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current bars as unfinished, final and restated quotes stream in."""
-    return _maintained(spark, data_dir, incremental.bar_table, incremental.merge_bars)
+    return _replay_feed(spark, data_dir, stores.bar_table, live.latest_bars)
 
 
 def stream_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every series' daily returns current, correcting them after late quotes."""
-    returns = _maintained(spark, data_dir, incremental.return_table, incremental.refresh_returns)
-    return returns.drop(*BAR_VERSION)
+    return _replay_feed(spark, data_dir, stores.return_table, live.daily_returns).drop(*BAR_VERSION)
 
 
 def stream_current_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each series' last close and 30-day volatility current."""
-    return _maintained(
-        spark, data_dir, incremental.volatility_table, incremental.refresh_volatility
-    ).drop("recent_bars")
+    figures = _replay_feed(spark, data_dir, stores.volatility_table, live.current_volatility)
+    return figures.drop("recent_bars")
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's arriving quotes, and how many of them are incomplete or late."""
-    table = live.monitor_table(spark, scratch_folder(spark, "table"))
-    _run(spark, live.monitor_feed(table, _replayed_feed(spark, data_dir)))
-    return table.read()
+    return _replay_feed(spark, data_dir, stores.monitor_table, live.monitor_feed)
 
 
 def stream_usd_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the local series' quotes to USD as they stream in, dropping redelivered rows."""
-    catalog, fx_quotes = read_tables(spark, data_dir, "series_catalog", "fx_quotes")
-    return _appended(spark, live.usd_quotes(_replayed_feed(spark, data_dir), catalog, fx_quotes))
+    static = read_tables(spark, data_dir, "series_catalog", "fx_quotes")
+    return _replay_feed(spark, data_dir, stores.usd_quote_table, live.usd_quotes, *static)
 
 
 def stream_raw_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean vendor files as they arrive, taking each exactly once."""
-    files = read_table(spark, data_dir, "raw_files")
-    arriving = replay(files, f"{scratch_folder(spark, 'replay')}/files", ["landed_at", "file_id"])
-    return _appended(spark, live.clean_lines(arriving))
-
+    folder, files = scratch_folder(spark, "stream"), read_table(spark, data_dir, "raw_files")
+    arriving = replay(files, f"{folder}/arrivals", ["landed_at", "file_id"])
+    live.run_to_end(spark, live.clean_files(f"{folder}/table", arriving), f"{folder}/progress")
+    return spark.read.schema(stores.CLEAN_LINES).parquet(f"{folder}/table")
 
-def _replayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = f"{scratch_folder(spark, 'replay')}/feed"
-    return replay(read_feed(spark, data_dir), folder, list(BAR_VERSION))
 
-
-def _maintained(
+def _replay_feed(
     spark: SparkSession,
     data_dir: str,
     open_table: Callable[[SparkSession, str], UpsertTable],
-    update: Callable[[UpsertTable, DataFrame], None],
+    job: Callable[..., DataStreamWriter],
+    *static: DataFrame,
 ) -> DataFrame:
-    table = open_table(spark, scratch_folder(spark, "table"))
-    _run(spark, live.maintain(table, _replayed_feed(spark, data_dir), update))
+    folder = scratch_folder(spark, "stream")
+    table = open_table(spark, f"{folder}/table")
+    arriving = replay(read_feed(spark, data_dir), f"{folder}/arrivals", list(BAR_VERSION))
+    live.run_to_end(spark, job(table, arriving, *static), f"{folder}/progress")
     return table.read()
-
-
-def _appended(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    path = scratch_folder(spark, "table")
-    _run(spark, live.append_to(rows, path))
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
-    live.run_to_end(spark, writer, scratch_folder(spark, "progress"))

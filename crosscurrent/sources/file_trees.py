@@ -38,9 +38,8 @@ def read_files(spark: SparkSession, root: str, folders: Sequence[str], suffix: s
     time in UTC) and ``file_text``. A root that does not exist has no files.
     """
     uri = Folder(spark, root).uri
-    entries = spark.range(1, numPartitions=1).select(
-        F.array().cast("array<string>").alias("names"), F.lit("").alias("path")
-    )
+    # Spark has no size estimate for this row, so it never takes the tree for a table to broadcast.
+    entries = spark.createDataFrame([([], "")], "names array<string>, path string")
     for kind in [fs.FileType.Directory] * len(folders) + [fs.FileType.File]:
         entries = spread(entries.mapInArrow(partial(_list, uri, kind), _ENTRY), "path")
     wanted = entries.where(F.col("path").endswith(suffix))

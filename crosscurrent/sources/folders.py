@@ -25,6 +25,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files below."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The names directly inside; meant for folders with few entries."""
         entries = self._system.listStatus(self._location) if self.exists() else []

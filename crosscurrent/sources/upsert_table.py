@@ -14,7 +14,7 @@ from crosscurrent.operators.versions import latest_per_key
 from crosscurrent.sources.folders import Folder
 
 _COMMITTED = "_COMMITTED"
-_STEP_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
+_STEP_NAME = re.compile(r"(\d{10})-(snapshot|folded|changes)")
 
 
 class UpsertTable:
@@ -22,8 +22,8 @@ class UpsertTable:
 
     A folder counts only once its marker exists and is never touched again. A writer that stops
     midway therefore leaves the table as it was, and a DataFrame from ``read`` keeps its rows
-    through later upserts. There must be one writer at a time. Folders before the latest snapshot
-    are no longer read and are left to the storage's retention rules.
+    through later upserts. There must be one writer at a time. Folders that compaction has
+    replaced are no longer read and are left to the storage's retention rules.
     """
 
     def __init__(
@@ -49,35 +49,48 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        reader = self._spark.read.schema(self._schema)
-        steps = [reader.parquet(path) for path in self._current_steps()]
+        steps = self._current_steps()
         if not steps:
             return self._spark.createDataFrame([], self._schema).where(F.lit(False))
         snapshot, *changes = steps
         if not changes:
-            return snapshot
-        numbered = (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, numbered)
-        untouched = snapshot.join(changed, self._keys, "left_anti")
-        latest = latest_per_key(changed, self._keys, ["_step"]) if len(changes) > 1 else changed
-        return latest.drop("_step").unionByName(untouched)
+            return self._scan(snapshot)
+        untouched = self._scan(snapshot).join(self._scan(*changes), self._keys, "left_anti")
+        return self._latest(changes).unionByName(untouched)
 
     def read_keys(self) -> DataFrame:
         """Every stored key at least once, by a plain scan. The table must exist."""
-        stored = self._spark.read.schema(self._schema).parquet(*self._current_steps())
-        return stored.select(self._keys)
+        return self._scan(*self._current_steps()).select(self._keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, whose keys must be unique, all at once or not at all."""
         n_steps = len(self._current_steps())
         self._commit(rows, "changes" if n_steps else "snapshot")
         if n_steps >= self._compact_after:
-            self.compact()
+            self._fold_changes()
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot, so that reading is a plain scan again."""
+        """Write the current rows as a new snapshot, so that reading is a plain scan again."""
         self._commit(self.read(), "snapshot")
 
+    def _fold_changes(self) -> None:
+        """Unite the folders of changes; the snapshot is rewritten only once they rival its size."""
+        snapshot, *changes = self._current_steps()
+        if sum(step.size() for step in changes) > _MAX_CHANGED_SHARE * snapshot.size():
+            self.compact()
+        else:
+            self._commit(self._latest(changes), "folded")
+
+    def _scan(self, *steps: Folder) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(step.path for step in steps))
+
+    def _latest(self, steps: Sequence[Folder]) -> DataFrame:
+        if len(steps) == 1:
+            return self._scan(*steps)
+        numbered = (self._scan(step).withColumn("_step", F.lit(n)) for n, step in enumerate(steps))
+        versions = reduce(DataFrame.unionByName, numbered)
+        return latest_per_key(versions, self._keys, ["_step"]).drop("_step")
+
     def _commit(self, rows: DataFrame, kind: str) -> None:
         number = max((int(step[1]) for step in self._all_steps()), default=0) + 1
         folder = self._root / f"{number:010d}-{kind}"
@@ -87,13 +100,14 @@ class UpsertTable:
     def _all_steps(self) -> list[re.Match]:
         return [step for name in self._root.names() if (step := _STEP_NAME.fullmatch(name))]
 
-    def _current_steps(self) -> list[str]:
+    def _current_steps(self) -> list[Folder]:
         """The latest committed snapshot and the committed changes after it, oldest first."""
-        paths = []
+        current, folded = [], False
         for step in reversed(self._all_steps()):
-            folder = self._root / step[0]
-            if (folder / _COMMITTED).exists():
-                paths.append(folder.path)
-                if step[2] == "snapshot":
+            name, kind = step[0], step[2]
+            if (kind == "snapshot" or not folded) and (self._root / name / _COMMITTED).exists():
+                current.append(self._root / name)
+                folded = kind == "folded"
+                if kind == "snapshot":
                     break
-        return paths[::-1]
+        return current[::-1]

@@ -1,8 +1,8 @@
 """The streaming jobs. Each function gives a writer, which ``start`` or ``run_to_end`` runs.
 
-Bars, returns and volatility keep their state in their own tables and share the idempotent updates
-of the batch jobs. Unlike a stateful function keyed by ticker, those reduce a dominant ticker's
-quotes before shuffling them. A batch that is replayed after a stop changes nothing.
+State is kept by streaming aggregations or in the output table itself. Unlike a stateful function
+keyed by ticker, both reduce a dominant ticker's quotes before shuffling them. All writes are
+idempotent, so a batch that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -13,58 +13,75 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from crosscurrent.columns import BAR_KEY, MEASURES
+from crosscurrent.columns import BAR_KEY, BAR_VERSION, MEASURES
+from crosscurrent.jobs import incremental
 from crosscurrent.operators import currency, quality, vendor_files
 from crosscurrent.operators.cleaning import complete_quotes
 from crosscurrent.runtime import materialize, task_count
+from crosscurrent.sources.stores import CLEAN_LINES
 from crosscurrent.sources.upsert_table import UpsertTable
 
 _DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_TICKER_SLICES = 64
 
 
 def maintain(
     table: UpsertTable, rows: DataFrame, update: Callable[[UpsertTable, DataFrame], None]
 ) -> DataStreamWriter:
-    """Apply each batch to ``table`` with an update from ``crosscurrent.jobs.incremental``."""
+    """Apply each batch of ``rows`` to ``table`` with an idempotent ``update``."""
     return rows.writeStream.foreachBatch(lambda batch, _: update(table, batch))
 
 
+def latest_bars(table: UpsertTable, feed: DataFrame) -> DataStreamWriter:
+    """Keep each day's current bar. The winners are state, so no batch has to read the table."""
+    winner = F.max(F.struct(*BAR_VERSION, *MEASURES)).alias("bar")
+    bars = complete_quotes(feed).groupBy(*BAR_KEY).agg(winner).select(*BAR_KEY, "bar.*")
+    return maintain(table, bars, UpsertTable.upsert).outputMode("update")
+
+
+def daily_returns(table: UpsertTable, feed: DataFrame) -> DataStreamWriter:
+    """Keep each series' gap-free closes and returns."""
+    return maintain(table, feed, incremental.refresh_returns)
+
+
+def filled_series(table: UpsertTable, feed: DataFrame) -> DataStreamWriter:
+    """Keep each series' gap-free measures."""
+    return maintain(table, feed, incremental.refresh_series)
+
+
+def current_volatility(table: UpsertTable, feed: DataFrame) -> DataStreamWriter:
+    """Publish each series' last close and 30-day volatility after every batch."""
+    return maintain(table, feed, incremental.refresh_volatility)
+
+
 def monitor_feed(table: UpsertTable, feed: DataFrame) -> DataStreamWriter:
     """Keep running totals per day of fetching; the state is one row per calendar day."""
     return maintain(table, quality.daily_arrivals(feed), UpsertTable.upsert).outputMode("update")
 
 
-def monitor_table(spark: SparkSession, path: str) -> UpsertTable:
-    """A table for ``monitor_feed``."""
-    schema = "fetch_date date, n_rows bigint, n_incomplete bigint, n_late bigint, max_delay_days int"
-    return UpsertTable(spark, path, schema, ["fetch_date"])
+def usd_quotes(
+    table: UpsertTable, feed: DataFrame, catalog: DataFrame, fx_quotes: DataFrame
+) -> DataStreamWriter:
+    """Keep the local series' quotes in dollars, at the rates known when the stream starts.
 
+    The table is keyed by ``quote_id``, so a quote that is redelivered, however late, only replaces
+    itself, and the stream needs no state.
+    """
+    local = catalog.where(currency.needs_conversion()).select("ticker", "currency")
+    rates = materialize(currency.daily_rates(fx_quotes))
 
-def clean_lines(files: DataFrame) -> DataFrame:
-    """The valid lines of arriving vendor files, to ``append_to`` a table."""
-    lines = vendor_files.valid_lines(files)
-    return lines.select("file_id", "ticker", "line_no", "trade_date", *MEASURES)
+    def convert(table: UpsertTable, batch: DataFrame) -> None:
+        quotes = complete_quotes(batch).distinct().join(local, "ticker")
+        table.upsert(currency.with_rates(quotes, rates).withColumns(currency.usd_prices()))
 
+    return maintain(table, feed, convert)
 
-def usd_quotes(feed: DataFrame, catalog: DataFrame, fx_quotes: DataFrame) -> DataFrame:
-    """The local series' quotes in dollars, each ``quote_id`` once, to ``append_to`` a table.
 
-    The rates are those known when the stream starts.
-    """
-    # Streams have no adaptive skew handling, so each ticker's quotes are joined in slices.
-    slices = F.explode(F.sequence(F.lit(0), F.lit(_TICKER_SLICES - 1))).alias("slice")
-    local = catalog.where(currency.needs_conversion()).select("ticker", "currency", slices)
-    sliced = complete_quotes(feed).withColumn("slice", F.pmod(F.hash("quote_id"), _TICKER_SLICES))
-    first_seen = sliced.join(local, ["ticker", "slice"]).dropDuplicates(["quote_id"])
-    rated = currency.with_rates(first_seen, materialize(currency.daily_rates(fx_quotes)))
-    return rated.withColumns(currency.usd_prices()).select("quote_id", *BAR_KEY, *MEASURES)
-
-
-def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a Parquet table, whose own log makes each batch count exactly once."""
-    return rows.writeStream.format("parquet").option("path", path)
+def clean_files(path: str, files: DataFrame) -> DataStreamWriter:
+    """Append the valid lines of vendor files to a Parquet table, whose log counts a batch once."""
+    lines = vendor_files.valid_lines(files).select(StructType.fromDDL(CLEAN_LINES).names)
+    return lines.writeStream.format("parquet").option("path", path)
 
 
 def start(

@@ -108,7 +108,8 @@ _FILES = [
     raw_file(
         AWKWARD,
         "100% [a]:b%25.csv",
-        '\N{BYTE ORDER MARK}\r\n\n"Date","Price","Open","High","Low","Vol.","Change %","a ""b"", c"\r\n'
+        '\N{BYTE ORDER MARK}\r\n\n'
+        '"Date","Price","Open","High","Low","Vol.","Change %","a ""b"", c"\r\n'
         '"01/08/2023","1,100.00","1,005.00","1,120.00","1,000.00","950K","10%",x,surplus\r\n\r\n'
         '"01/05/2023"," 1,000 ",990,"1,010.00","980.00","31.88M"\r\n'
         '"01/05/2023","999","990","1,010.00","980.00","1m"\r\n'
@@ -116,7 +117,11 @@ _FILES = [
         ' \r\n,,,\r\n"01/03/2023","990.00"',
     ),
     raw_file("", ".csv", f"{_HEADER}\n2023-01-01,1,2,3,4,5\n"),
-    raw_file("..", "types.csv", "a,b,c,d,e,\n+1,1,2023-01-01,2023-01-01,2023-02-30\n2,NaN,,2023-01-01T01:02:03Z"),
+    raw_file(
+        "..",
+        "types.csv",
+        "a,b,c,d,e,\n+1,1,2023-01-01,2023-01-01,2023-02-30\n2,NaN,,2023-01-01T01:02:03Z",
+    ),
     raw_file("ONE", "empty.csv", ""),
     raw_file("ONE", "mark.csv", "\N{BYTE ORDER MARK}\r\n"),
     raw_file("ONE", "header.csv", _HEADER),

@@ -79,8 +79,8 @@ TABLES = {
 
 
 def _closes() -> dict[str, pd.Series]:
-    quotes = pd.DataFrame(_FEED).drop_duplicates().set_index("quote_ts")
-    filled = {ticker: rows.close_px.asfreq("D").ffill() for ticker, rows in quotes.groupby("ticker")}
+    quotes = pd.DataFrame(_FEED).drop_duplicates().set_index("quote_ts").groupby("ticker")
+    filled = {ticker: bars.asfreq("D").ffill() for ticker, bars in quotes.close_px}
     return {ticker: closes.set_axis(closes.index.date) for ticker, closes in filled.items()}
 
 
@@ -94,7 +94,7 @@ def returns_of(closes: pd.Series | pd.DataFrame) -> pd.Series | pd.DataFrame:
 def _panel_returns() -> dict[int, pd.DataFrame]:
     panels = {}
     for row in _STUDIES:
-        members = dict.fromkeys(filter(None, [row["target_ticker"], *(row["driver_tickers"] or [])]))
+        members = dict.fromkeys([row["target_ticker"], *filter(None, row["driver_tickers"] or [])])
         if members.keys() <= CLOSES.keys():
             closes = pd.DataFrame({ticker: CLOSES[ticker] for ticker in members}).dropna()
             panels[row["study_id"]] = returns_of(closes)
