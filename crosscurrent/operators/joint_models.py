@@ -43,6 +43,8 @@ def pooled_predictions(bars: DataFrame, boosting: Boosting = Boosting()) -> Data
     inputs = F.concat(*LAGS, F.array("year", "month", "day_of_week"))
     features = array_to_vector(inputs).alias("features")
     rows = materialize(split_examples(bars).select(*BAR_KEY, "label", "is_test", features))
+    if rows.where(~F.col("is_test")).isEmpty():
+        return rows.drop("features").withColumn("prediction", F.lit(None).cast("double"))
     prediction = F.when(F.col("is_test"), F.col("prediction")).alias("prediction")
     scored = fit_distributed(rows, boosting).transform(rows)
     return scored.select(*BAR_KEY, "label", "is_test", prediction)

@@ -67,22 +67,16 @@ def leading_drivers(
     return ranked.select("target_ticker", "position", "driver", "n_pairs", "correlation")
 
 
-def nearest_series(
-    returns: DataFrame, count: int = 5, cell_size: int = 2048, tables: int = 8
-) -> DataFrame:
+def nearest_series(returns: DataFrame, count: int = 5, cell_size: int = 2048) -> DataFrame:
     """For each series and full year, the others whose returns correlate best with its own.
 
-    A year with at most ``cell_size`` series is searched exactly. A larger one is hashed ``tables``
-    times into buckets of similar direction (Andoni et al., 2015), so the work grows linearly and
+    A year with at most ``cell_size`` series is searched exactly. A larger one is hashed several
+    times into buckets of similar direction (Andoni et al., 2015), so the work grows as n log n and
     peers may be missed. The correlations reported are always exact.
     """
     years = _full_years(returns)
     crowds = years.groupBy("year").agg((F.count("*") / cell_size).alias("n_cells"))
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array, n_cells: pa.Array) -> pa.Array:
-        return _direction_buckets(vectors, n_cells, tables)
-
+    buckets = F.arrow_udf(_direction_buckets, "array<bigint>")
     # There is one crowd per calendar year.
     hashed = years.join(F.broadcast(crowds), "year").select(
         "year", "ticker", "daily_return", buckets("daily_return", "n_cells").alias("bucket")
@@ -156,18 +150,25 @@ def _calendar_slabs(series: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]
     return {slab: (np.array([*rows]), np.array([*rows.values()])) for slab, rows in pieces.items()}
 
 
-def _direction_buckets(returns: pa.Array, n_cells: pa.Array, tables: int) -> pa.Array:
-    """Per table, the bucket named by the nearest direction in each of a few random sets."""
+def _direction_buckets(returns: pa.Array, n_cells: pa.Array) -> pa.Array:
+    """Per hash table, the bucket named by the nearest direction in each of a few random sets.
+
+    The more cells a year needs, the likelier a table is to part two peers, so the more tables.
+    """
     vectors, n_cells = _unit_vectors(returns), n_cells.to_numpy()
-    buckets = np.zeros((len(vectors), tables), np.int64)
+    buckets = [[0]] * len(vectors)
     for wanted in np.unique(n_cells[n_cells > 1]):
+        tables = 4 + 2 * math.ceil(math.log2(wanted))
         sets = math.ceil(math.log(wanted, _MAX_DIRECTIONS))
         size = math.ceil(wanted ** (1 / sets))
-        directions = np.random.default_rng(_HASH_SEED).normal(size=(366, tables * sets * size))
-        closeness = (vectors[n_cells == wanted] @ directions).reshape(-1, tables, sets, size)
-        digits = closeness.argmax(axis=3) @ size ** np.arange(sets)
-        buckets[n_cells == wanted] = digits * tables + np.arange(tables)
-    return pa.array([np.unique(row) for row in buckets], pa.list_(pa.int64()))
+        random, rows = np.random.default_rng(_HASH_SEED), np.flatnonzero(n_cells == wanted)
+        found = np.empty((len(rows), tables), np.int64)
+        for table in range(tables):
+            closeness = vectors[rows] @ random.normal(size=(sets, 366, size))
+            found[:, table] = size ** np.arange(sets) @ closeness.argmax(axis=2) * tables + table
+        for row, own in zip(rows, found.tolist()):
+            buckets[row] = own
+    return pa.array(buckets, pa.list_(pa.int64()))
 
 
 def _best_peers(cell: pa.Table, count: int) -> pa.Table:

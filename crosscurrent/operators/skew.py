@@ -40,18 +40,15 @@ class SeriesLookup:
         how: str = "inner",
     ) -> DataFrame:
         """Join on ``ticker``, which is unique in ``series``; ``request_key`` picks the copy."""
-        pick = F.pmod(F.hash(*request_key), F.col("_copies"))
-        every = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+        popular, copies = self._popular.toDF(ticker, "_copies"), F.coalesce("_copies", F.lit(1))
+        one = F.pmod(F.hash(*request_key), copies)
+        every = F.explode(F.sequence(F.lit(0), copies - 1))
         left, right = (
-            spread(self._with_copies(side, ticker).withColumn("_copy", copy), ticker, "_copy")
-            for side, copy in ((requests, pick), (series, every))
+            spread(side.join(popular, ticker, "left").withColumn("_copy", copy), ticker, "_copy")
+            for side, copy in ((requests, one), (series, every))
         )
         return left.join(right.hint("merge"), [ticker, "_copy"], how).drop("_copy", "_copies")
 
-    def _with_copies(self, rows: DataFrame, ticker: str) -> DataFrame:
-        popular = self._popular.withColumnRenamed("_ticker", ticker)
-        return rows.join(popular, ticker, "left").fillna(1, ["_copies"])
-
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's ``keys``; nulls count as equal.

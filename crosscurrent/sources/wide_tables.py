@@ -46,7 +46,9 @@ def write_wide_tables(members: DataFrame, root: str) -> None:
 
 def profile_wide_tables(spark: SparkSession, root: str) -> DataFrame:
     """Per study and stored column: its row count and its first, last and mean value."""
-    lines = spark.read.schema("value string, study_id bigint").text(root, lineSep=_LINE_END)
+    lines = spark.read.text(root, lineSep=_LINE_END)
+    study_id = F.col("study_id") if "study_id" in lines.columns else F.lit(None)
+    lines = lines.withColumn("study_id", study_id.cast("long"))
     is_header = F.col("value").startswith(_DATE_HEADER)
     names = (
         lines.where(is_header)
