@@ -55,7 +55,7 @@ def describe_studies(
         "granger_tests": causality.two_way_tests(panels.driver_returns()),
         "rolling_level_volatility": rolling.level_volatility(panels.levels()),
         "field_trends": trends(panels),
-        "close_correlation_matrix": correlation.close_matrix(panels),
+        "close_correlation_matrix": correlation.close_matrix(panels.levels(["close_px"])),
         "describe_series": summaries.describe_levels(fill_calendar(panels.bars)),
         "daily_returns": member_days(returns, ["daily_return"]),
         "describe_returns": summaries.describe_panel_returns(returns),

@@ -1,5 +1,6 @@
 """NumPy steps that run inside Spark tasks on one series, pair or study at a time.
 
-They cover only what Spark expressions cannot state: recursions in time and small dense solves.
-Choosing, aligning, partitioning and combining their inputs is done by ``crosscurrent.operators``.
+They cover what Spark expressions cannot state, or only by multiplying the rows: recursions in time,
+small dense solves and matrix products. Choosing, aligning, partitioning and combining their inputs
+is done by ``crosscurrent.operators``.
 """

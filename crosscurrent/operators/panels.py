@@ -42,10 +42,17 @@ def member_pairs(studies: DataFrame) -> DataFrame:
     return rows.drop("_members", "_place")
 
 
-def panel_coverage(studies: DataFrame, bounds: DataFrame) -> DataFrame:
+def member_lookup(studies: DataFrame) -> SeriesLookup:
+    """The join for fetching each member's series, and its target's series beside it."""
+    return SeriesLookup(study_members(studies), ["ticker", "target_ticker"])
+
+
+def panel_coverage(
+    studies: DataFrame, bounds: DataFrame, lookup: SeriesLookup | None = None
+) -> DataFrame:
     """Each study's shared date range, given the ``date_bounds`` of gap-free series."""
-    members = study_members(studies).select("study_id", "ticker", "is_target")
-    found = SeriesLookup(members).join(members, bounds, "ticker", ["study_id"], "left")
+    lookup = lookup or member_lookup(studies)
+    found = lookup.join(study_members(studies), bounds, "ticker", ["study_id"], "left")
     length = F.datediff("last_date", "first_date").cast("long") + 1
     overlaps = found.groupBy("study_id").agg(
         F.count("*").cast("int").alias("n_members"),
@@ -80,14 +87,17 @@ class StudyPanels:
     bars: DataFrame
     # The studies that have panel days, with their ``first_date`` and ``n_days``.
     spans: DataFrame
+    lookup: SeriesLookup
 
     @classmethod
     def from_bars(
         cls, studies: DataFrame, bars: DataFrame, bounds: DataFrame | None = None
     ) -> StudyPanels:
-        coverage = panel_coverage(studies, date_bounds(bars) if bounds is None else bounds)
+        """Panels of any table with one row per ticker and day, such as a stored one."""
+        lookup = member_lookup(studies)
+        coverage = panel_coverage(studies, date_bounds(bars) if bounds is None else bounds, lookup)
         ranges = coverage.select("study_id", "first_date", F.col("n_days").cast("int"))
-        return cls(studies, bars, studies.join(ranges.where("n_days > 0"), "study_id"))
+        return cls(studies, bars, studies.join(ranges.where("n_days > 0"), "study_id"), lookup)
 
     @classmethod
     def from_feed(cls, feed: DataFrame, studies: DataFrame) -> StudyPanels:
@@ -102,14 +112,11 @@ class StudyPanels:
 
     def align(self, series: DataFrame, values: Sequence[str]) -> DataFrame:
         """A packed row per study and member, with the gap-free ``series`` cut to the panel."""
-        packed = pack(series, values).select("ticker", F.col("first_date").alias("_since"), *values)
-        lookup = SeriesLookup(study_members(self.studies))
-        members = lookup.join(study_members(self.spans), packed, "ticker", ["study_id"])
-        return members.withColumns({name: cut(name, "_since") for name in values}).drop("_since")
+        return self._fetch(study_members(self.spans), pack(series, values), "ticker", values)
 
-    def levels(self) -> DataFrame:
-        """Each member's five measures."""
-        return self.align(fill_calendar(self.bars), MEASURES)
+    def levels(self, measures: Sequence[str] = MEASURES) -> DataFrame:
+        """Each member's ``measures``."""
+        return self.align(fill_calendar(self.bars), measures)
 
     def returns(self, *also: str) -> DataFrame:
         """Each member's ``daily_return``, 0 on the panel's first day, and the measures ``also``."""
@@ -118,24 +125,21 @@ class StudyPanels:
 
     def driver_returns(self) -> DataFrame:
         """A packed row per study and ``driver``, with ``driver_return`` and ``target_return``."""
-        sides = {"driver": "driver_return", "target_ticker": "target_return"}
-        pairs = self._align_pairs(study_drivers, filled_returns(self.bars), "daily_return", sides)
-        return pairs.withColumns({name: _from_zero(name) for name in sides.values()})
-
-    def close_pairs(self) -> DataFrame:
-        """A packed row per study and ``member_pairs`` entry, with ``close_a`` and ``close_b``."""
-        sides = {"ticker_a": "close_a", "ticker_b": "close_b"}
-        return self._align_pairs(member_pairs, fill_calendar(self.bars), "close_px", sides)
-
-    def _align_pairs(self, pair_up, series: DataFrame, value: str, sides: dict[str, str]):
-        packed = pack(series, [value]).select("ticker", "first_date", value)
-        lookup, pairs = SeriesLookup(pair_up(self.studies), list(sides)), pair_up(self.spans)
-        for ticker, name in sides.items():
-            side = packed.toDF(ticker, "_since", name)
-            pairs = lookup.join(pairs, side, ticker, ["study_id", *sides])
-            pairs = pairs.withColumn(name, cut(name, "_since")).drop("_since")
+        pairs, packed = study_drivers(self.spans), pack(filled_returns(self.bars), ["daily_return"])
+        for ticker, name in (("driver", "driver_return"), ("target_ticker", "target_return")):
+            pairs = self._fetch(pairs, packed, ticker, ["daily_return"])
+            pairs = pairs.withColumn(name, _from_zero("daily_return")).drop("daily_return")
         return pairs
 
+    def _fetch(
+        self, requests: DataFrame, packed: DataFrame, ticker: str, values: Sequence[str]
+    ) -> DataFrame:
+        """Add to each request the ``values`` of the series in its ``ticker`` column."""
+        series = packed.select("ticker", "first_date", *values).toDF(ticker, "_since", *values)
+        request_key = [name for name in ("study_id", "driver") if name in requests.columns]
+        found = self.lookup.join(requests, series, ticker, request_key)
+        return found.withColumns({name: cut(name, "_since") for name in values}).drop("_since")
+
 
 def align_on_shared_days(studies: DataFrame, series: DataFrame) -> DataFrame:
     """A row per study, member and day that all members have, for series with holes."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.arrays import row_values
 from crosscurrent.functions.statistics import varies
+from crosscurrent.models import moments
 from crosscurrent.operators.packing import pack
 from crosscurrent.operators.versions import top_per_key
 from crosscurrent.runtime import materialize, spread
@@ -25,6 +26,7 @@ _PEERS = "year int, ticker string, peer string, correlation double"
 
 _SLAB_DAYS = 256
 _MAX_DIRECTIONS = 64
+_HASHED_DAYS = 365
 _HASH_SEED = 42
 
 
@@ -155,16 +157,17 @@ def _direction_buckets(returns: pa.Array, n_cells: pa.Array) -> pa.Array:
 
     The more cells a year needs, the likelier a table is to part two peers, so the more tables.
     """
-    vectors, n_cells = _unit_vectors(returns), n_cells.to_numpy()
-    buckets = [[0]] * len(vectors)
+    years, n_cells = row_values(returns), n_cells.to_numpy()
+    buckets = [[0]] * len(years)
     for wanted in np.unique(n_cells[n_cells > 1]):
         tables = 4 + 2 * math.ceil(math.log2(wanted))
         sets = math.ceil(math.log(wanted, _MAX_DIRECTIONS))
         size = math.ceil(wanted ** (1 / sets))
         random, rows = np.random.default_rng(_HASH_SEED), np.flatnonzero(n_cells == wanted)
+        vectors = moments.unit_vectors(np.array([years[row][:_HASHED_DAYS] for row in rows]))
         found = np.empty((len(rows), tables), np.int64)
         for table in range(tables):
-            closeness = vectors[rows] @ random.normal(size=(sets, 366, size))
+            closeness = vectors @ random.normal(size=(sets, _HASHED_DAYS, size))
             found[:, table] = size ** np.arange(sets) @ closeness.argmax(axis=2) * tables + table
         for row, own in zip(rows, found.tolist()):
             buckets[row] = own
@@ -173,8 +176,8 @@ def _direction_buckets(returns: pa.Array, n_cells: pa.Array) -> pa.Array:
 
 def _best_peers(cell: pa.Table, count: int) -> pa.Table:
     cell = cell.sort_by("ticker")
-    vectors = _unit_vectors(cell["daily_return"])
-    correlation = np.clip(vectors @ vectors.T, -1, 1)
+    returns = np.array(row_values(cell["daily_return"]))
+    correlation = moments.correlations(returns, returns)
     np.fill_diagonal(correlation, np.nan)
     own, peer = _best_per_row(correlation, count)
     return pa.table(
@@ -187,14 +190,6 @@ def _best_peers(cell: pa.Table, count: int) -> pa.Table:
     )
 
 
-def _unit_vectors(years: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Each year of returns centred and of length 1, so that dot products are correlations."""
-    vectors = np.zeros((len(years), 366))
-    for vector, values in zip(vectors, row_values(years)):
-        vector[: len(values)] = values - values.mean()
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
 def _best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's greatest scores; ties go to the left and NaN never counts."""
     remaining = np.nan_to_num(scores, nan=-np.inf)

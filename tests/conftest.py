@@ -15,7 +15,12 @@ from tests.tables import write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC, since no result may depend on the time zone."""
-    session = create_session(local_settings(3) | {"spark.sql.session.timeZone": "Pacific/Apia"})
+    settings = {
+        "spark.sql.session.timeZone": "Pacific/Apia",
+        # The optimizing compiler never pays off on inputs this small.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = create_session(local_settings(3) | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

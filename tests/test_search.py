@@ -9,9 +9,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from crosscurrent.operators import search
+from crosscurrent.operators import correlation, search
 from crosscurrent.plans import comovement, comovement_sql, quotes, series, shared_sql
-from crosscurrent.plans.inputs import read_catalog, read_returns
+from crosscurrent.plans.inputs import read_catalog, read_panels, read_returns
 from tests.comparing import assert_same_rows, run_sql
 from tests.simulation import CLOSES, returns_of
 
@@ -33,6 +33,12 @@ def test_the_driver_search_stays_exact_over_many_blocks(spark, samples):
     assert_same_rows(search.leading_drivers(returns, catalog, block_size=2), expected)
 
 
+def test_correlation_matrices_stay_exact_over_many_blocks(spark, odd_dir):
+    closes = read_panels(spark, odd_dir).levels(["close_px"])
+    expected = run_sql(comovement_sql.CLOSE_CORRELATION_MATRIX, odd_dir)
+    assert_same_rows(correlation.close_matrix(closes, block_size=1), expected)
+
+
 def test_small_years_are_searched_exactly(spark, simulated_dir):
     found = comovement.approx_nearest_series(spark, simulated_dir).toArrow().to_pandas()
     assert set(found.year) == {2020, 2021, 2022}
