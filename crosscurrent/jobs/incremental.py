@@ -6,19 +6,19 @@ any order, gives the same table, so a stopped job or stream can simply be run ag
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.columns import BAR_KEY, BAR_VERSION, MEASURES
 from crosscurrent.functions.statistics import sample_deviation
-from crosscurrent.operators.calendars import fill_calendar, whole_series
+from crosscurrent.operators.calendars import date_bounds, fill_calendar, whole_series
 from crosscurrent.operators.cleaning import complete_quotes, feed_bars
 from crosscurrent.operators.series import filled_returns
 from crosscurrent.operators.versions import latest_per_key, top_per_key
 from crosscurrent.runtime import materialize
-from crosscurrent.sources.upsert_table import UpsertTable
+from crosscurrent.sources.upsert_table import Narrowing, UpsertTable
 
 VOLATILITY_DAYS = 30
 
@@ -27,8 +27,7 @@ def merge_bars(table: UpsertTable, feed: DataFrame) -> None:
     """Store each bar of ``feed`` that is new, or newer than the stored version."""
     bars = feed_bars(feed)
     if table.exists():
-        # While the batch is small this filter is a broadcast, and the table is never shuffled.
-        quoted = table.read().join(complete_quotes(feed), list(BAR_KEY), "left_semi")
+        quoted = table.read(_matching(complete_quotes(feed), BAR_KEY))
         stored = quoted.select(*BAR_KEY, F.struct(*BAR_VERSION).alias("stored"))
         is_newer = F.col("stored").isNull() | (F.struct(*BAR_VERSION) > F.col("stored"))
         bars = bars.join(stored, list(BAR_KEY), "left").where(is_newer)
@@ -53,7 +52,7 @@ def refresh_volatility(table: UpsertTable, feed: DataFrame, days: int = VOLATILI
     """
     bar = ["trade_date", "close_px", "quote_id", "fetched_at"]
     quotes = complete_quotes(feed).select("ticker", *bar)
-    stored = table.read().join(quotes.select("ticker").distinct(), "ticker", "left_semi")
+    stored = table.read(_matching(quotes, ["ticker"]))
     versions = quotes.unionByName(stored.select("ticker", F.inline("recent_bars")))
     bars = latest_per_key(versions, BAR_KEY, BAR_VERSION)
     recent = top_per_key(bars, ["ticker"], [F.desc("trade_date")], days + 1)
@@ -91,14 +90,16 @@ def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _refresh(table: UpsertTable, feed: DataFrame, fill: Callable[[DataFrame], DataFrame]) -> None:
-    """Redo ``fill`` for the quoted tickers only, and only from their first quoted day on.
+def _matching(quotes: DataFrame, keys: Sequence[str]) -> Narrowing:
+    """Keep the stored rows that were quoted. Spark broadcasts the keys while they are few."""
+    return lambda stored: stored.join(quotes.select(*keys).distinct(), list(keys), "left_semi")
 
-    The last stored day before that, the anchor, holds all that the later days depend on.
-    """
+
+def _refresh(table: UpsertTable, feed: DataFrame, fill: Callable[[DataFrame], DataFrame]) -> None:
+    """Redo ``fill`` for the quoted tickers only, and only from their first quoted day on."""
     quotes = complete_quotes(feed)
     quotes = quotes.select(*(name for name in table.columns if name in quotes.columns))
-    is_bar = F.col("trade_date") == F.col("source_date")
+    is_bar, is_anchor = F.col("trade_date") == F.col("source_date"), F.col("is_anchor")
 
     def days_of(versions: DataFrame) -> DataFrame:
         days = fill(latest_per_key(versions, BAR_KEY, BAR_VERSION))
@@ -107,17 +108,30 @@ def _refresh(table: UpsertTable, feed: DataFrame, fill: Callable[[DataFrame], Da
     if not table.exists():
         table.upsert(days_of(quotes))
         return
-    stored = table.read()
-    eves = quotes.groupBy("ticker").agg(F.date_sub(F.min("trade_date"), 1).alias("eve"))
-    ends = table.read_keys().groupBy("ticker").agg(F.max("trade_date").alias("end"))
-    anchors = eves.join(ends, "ticker").select("ticker", F.least("eve", "end").alias("anchor"))
-    affected = stored.join(anchors, "ticker").where(F.col("trade_date") >= F.col("anchor"))
-    affected = materialize(affected.withColumn("is_anchor", F.col("trade_date") == F.col("anchor")))
-    kept_bars = affected.where(F.col("is_anchor") | F.col("quote_id").isNotNull())
-    versions = kept_bars.select(*quotes.columns, "is_anchor").unionByName(
-        quotes.withColumn("is_anchor", F.lit(False))
-    )
-    redone = days_of(versions).where(~(F.col("is_anchor") & is_bar))
+    affected = _affected_days(table, quotes)
+    stored_bars = affected.where(is_anchor | F.col("quote_id").isNotNull())
+    new_quotes = quotes.withColumn("is_anchor", F.lit(False))
+    redone = days_of(new_quotes.unionByName(stored_bars.select(new_quotes.columns)))
     row = F.struct(*table.columns)
     compared = redone.join(affected.select(*BAR_KEY, row.alias("old")), list(BAR_KEY), "left")
-    table.upsert(compared.where(~F.col("old").eqNullSafe(row)))
+    table.upsert(compared.where(~(is_anchor & is_bar) & ~F.col("old").eqNullSafe(row)))
+
+
+def _affected_days(table: UpsertTable, quotes: DataFrame) -> DataFrame:
+    """The quoted tickers' stored days from their anchor on, which is marked ``is_anchor``.
+
+    The anchor is the last stored day before a ticker's first quote. It cannot change, and it holds
+    all of the past on which the later days depend.
+    """
+    eves = quotes.groupBy("ticker").agg(F.date_sub(F.min("trade_date"), 1).alias("eve"))
+    bounds = date_bounds(table.read_keys()).join(eves, "ticker")
+    # Once cached, the anchors have a known size, by which Spark decides whether to broadcast them.
+    anchors = bounds.select("ticker", F.least("eve", "last_date").alias("anchor")).cache()
+    try:
+        (earliest,) = anchors.agg(F.min("anchor")).first()
+        day, anchor = F.col("trade_date"), F.col("anchor")
+        recent = (day >= F.lit(earliest)) & (day >= anchor)
+        days = table.read(lambda stored: stored.join(anchors, "ticker").where(recent))
+        return materialize(days.withColumn("is_anchor", day == anchor))
+    finally:
+        anchors.unpersist()

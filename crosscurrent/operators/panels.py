@@ -35,7 +35,7 @@ def study_drivers(studies: DataFrame) -> DataFrame:
 
 
 def member_pairs(studies: DataFrame) -> DataFrame:
-    """A row per entry of each study's matrix with ``ticker_a`` before ``ticker_b``."""
+    """A row per study and two of its members, with ``ticker_a`` before ``ticker_b``."""
     first = F.posexplode("_members").alias("_place", "ticker_a")
     second = F.explode(F.slice("_members", F.col("_place") + 2, F.size("_members")))
     rows = _with_member_list(studies).select("*", first).withColumn("ticker_b", second)

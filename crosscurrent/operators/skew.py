@@ -39,7 +39,7 @@ class SeriesLookup:
         request_key: Sequence[str],
         how: str = "inner",
     ) -> DataFrame:
-        """Join on ``ticker``, which is unique in ``series``; ``request_key`` picks the copy."""
+        """Join on the column ``ticker``; the hash of ``request_key`` picks a request's copy."""
         popular, copies = self._popular.toDF(ticker, "_copies"), F.coalesce("_copies", F.lit(1))
         one = F.pmod(F.hash(*request_key), copies)
         every = F.explode(F.sequence(F.lit(0), copies - 1))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 from crosscurrent.operators.versions import latest_per_key
 from crosscurrent.sources.folders import Folder
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _COMMITTED = "_COMMITTED"
+_MAX_CHANGED_SHARE = 0.25
 _STEP_NAME = re.compile(r"(\d{10})-(snapshot|folded|changes)")
 
 
@@ -47,15 +50,20 @@ class UpsertTable:
     def exists(self) -> bool:
         return bool(self._current_steps())
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The current row of every key, or of the keys that ``narrow`` keeps.
+
+        ``narrow`` is applied straight to the stored files, before anything is shuffled. It must
+        decide by the key columns alone.
+        """
         steps = self._current_steps()
         if not steps:
             return self._spark.createDataFrame([], self._schema).where(F.lit(False))
-        snapshot, *changes = steps
+        scans = [self._scan(step) for step in steps]
+        snapshot, *changes = map(narrow, scans) if narrow else scans
         if not changes:
-            return self._scan(snapshot)
-        untouched = self._scan(snapshot).join(self._scan(*changes), self._keys, "left_anti")
+            return snapshot
+        untouched = snapshot.join(reduce(DataFrame.unionByName, changes), self._keys, "left_anti")
         return self._latest(changes).unionByName(untouched)
 
     def read_keys(self) -> DataFrame:
@@ -79,15 +87,15 @@ class UpsertTable:
         if sum(step.size() for step in changes) > _MAX_CHANGED_SHARE * snapshot.size():
             self.compact()
         else:
-            self._commit(self._latest(changes), "folded")
+            self._commit(self._latest([self._scan(step) for step in changes]), "folded")
 
     def _scan(self, *steps: Folder) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(step.path for step in steps))
 
-    def _latest(self, steps: Sequence[Folder]) -> DataFrame:
-        if len(steps) == 1:
-            return self._scan(*steps)
-        numbered = (self._scan(step).withColumn("_step", F.lit(n)) for n, step in enumerate(steps))
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return changes[0]
+        numbered = (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(changes))
         versions = reduce(DataFrame.unionByName, numbered)
         return latest_per_key(versions, self._keys, ["_step"]).drop("_step")
 

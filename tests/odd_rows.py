@@ -56,6 +56,7 @@ _CATALOG = [
     listing(AWKWARD, "local", "NO RATES", "a=b:c*[d]"),
     listing("007", "local", "usd", "007"),
     listing("ONE", "local", "USD", ".."),
+    listing("", "", ""),
     listing("UNQUOTED", "local", "AAA"),
 ]
 

@@ -8,6 +8,7 @@ import pytest
 
 from crosscurrent.plans.index import named_queries
 from tests.comparing import assert_same_rows, run_sql
+from tests.tables import write_tables
 
 CASES = [
     pytest.param(query, sql, id=name)
@@ -21,3 +22,10 @@ def test_query_matches_its_sql(spark, odd_dir, query, sql):
     expected = run_sql(sql, odd_dir)
     assert expected.num_rows
     assert_same_rows(query(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["land_catalog_quotes", "export_wide_panel", "dcc_all_series", "gbt_pooled"]
+)
+def test_queries_that_write_or_iterate_accept_empty_tables(spark, tmp_path, name):
+    assert named_queries()[name](spark, write_tables(tmp_path, {})).collect() == []

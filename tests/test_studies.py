@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pandas as pd
 import pytest
 
 from crosscurrent import cli
 from crosscurrent.plans import panels_sql, quotes_sql
 from crosscurrent.plans.index import named_queries
+from crosscurrent.sources.stores import bar_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.simulation import CLOSES
 
@@ -65,3 +68,35 @@ def test_published_files_go_through_the_whole_workflow(spark, run, simulated_dir
     assert summary.loc[1, "LEAD"].p_value < 1e-10
     run("load", processed=out / "processed", out=tmp_path / "loaded")
     assert len(pd.read_parquet(tmp_path / "loaded")) == sum(map(len, CLOSES.values()))
+
+
+def test_the_file_commands_write_where_they_are_told(run, odd_dir, tmp_path):
+    raw = tmp_path / "raw" / "X"
+    raw.mkdir(parents=True)
+    (raw / "a.csv").write_text("Date,Open,High,Low,Close,Volume\n2024-01-05,1,2,3,4,5\n2024-01-08")
+    run("land", data=odd_dir, out=tmp_path / "landed", start="2021-01-01", end="2021-01-02")
+    run("audit", raw=raw.parent, out=tmp_path / "audit")
+    run("preprocess", data=odd_dir, raw=raw.parent, processed=tmp_path / "processed")
+    run("export", data=odd_dir, out=tmp_path / "wide")
+    landed = pd.concat(map(pd.read_csv, tmp_path.glob("landed/*/*.csv")))
+    assert set(landed.quote_ts.str[:10]) == {"2021-01-01"}
+    assert list(pd.read_parquet(tmp_path / "audit/quarantine").line) == ["2024-01-08"]
+    assert len(pd.read_csv(tmp_path / "processed/X/a.csv/bars.csv")) == 1
+    assert pd.read_csv(tmp_path / "wide/study_id=7/panel.csv").shape == (1, 31)
+
+
+def test_stored_models_score_every_day(run, simulated, simulated_dir, tmp_path):
+    run("train", data=simulated_dir, models=tmp_path / "models")
+    run("score", data=simulated_dir, models=tmp_path / "models", out=tmp_path / "scores")
+    scores, held_out = pd.read_parquet(tmp_path / "scores"), simulated("gbt_predict").dropna()
+    assert len(scores) == len(simulated("gbt_predict"))
+    assert len(scores.merge(held_out)) == len(held_out)
+
+
+def test_a_stream_and_a_batch_update_keep_the_same_table(spark, run, odd_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    shutil.copy(f"{odd_dir}/feed_quotes.parquet", landing)
+    run("update", table="series", quotes=landing, out=tmp_path / "batch")
+    run("stream", table="series", quotes=landing, out=tmp_path / "live", checkpoint=tmp_path / "at")
+    assert_same_rows(*(bar_table(spark, str(tmp_path / name)).read() for name in ("batch", "live")))
