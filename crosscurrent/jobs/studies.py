@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.columns import BAR_KEY, MEASURES
 from crosscurrent.functions.statistics import pearson
-from crosscurrent.jobs.intake import processed_rows
+from crosscurrent.jobs.intake import preprocess_files
 from crosscurrent.models.trees import Boosting
 from crosscurrent.operators import (
     causality,
@@ -27,7 +27,6 @@ from crosscurrent.operators.panels import StudyPanels, align_on_shared_days, mem
 from crosscurrent.operators.series import with_returns
 from crosscurrent.operators.versions import latest_per_key
 from crosscurrent.runtime import materialize, run_concurrently
-from crosscurrent.sources.csv_trees import write_processed_tree
 
 
 def describe_studies(
@@ -115,8 +114,7 @@ def measure_influence(
     Writes ``processed`` and ``aligned_returns`` under ``root``. Holes between files are not
     filled, so a panel's rows need not be consecutive days.
     """
-    processed = materialize(processed_rows(files, catalog, fx_quotes))
-    write_processed_tree(processed, f"{root}/processed")
+    processed = preprocess_files(files, catalog, fx_quotes, f"{root}/processed")
     series = latest_per_key(processed.dropna(subset=MEASURES), BAR_KEY, ["landed_at", "file_id"])
     aligned = align_on_shared_days(studies, series.select(*BAR_KEY, "close_px"))
     returns = with_returns(aligned, ["study_id", "ticker"]).select(

@@ -42,6 +42,18 @@ def member_pairs(studies: DataFrame) -> DataFrame:
     return rows.drop("_members", "_place")
 
 
+def members_only(feed: DataFrame, studies: DataFrame, max_broadcast: int = 500_000) -> DataFrame:
+    """Drop the quotes that no study needs as they are read, if the members are few enough.
+
+    Analysing a handful of studies then shuffles only their series. With more members than can be
+    broadcast the feed is left whole, and unused series fall away in the later join.
+    """
+    tickers = study_members(studies).select("ticker")
+    if tickers.count() > max_broadcast:
+        return feed
+    return feed.join(F.broadcast(tickers), "ticker", "left_semi")
+
+
 def member_lookup(studies: DataFrame) -> SeriesLookup:
     """The join for fetching each member's series, and its target's series beside it."""
     return SeriesLookup(study_members(studies), ["ticker", "target_ticker"])
@@ -102,6 +114,7 @@ class StudyPanels:
     @classmethod
     def from_feed(cls, feed: DataFrame, studies: DataFrame) -> StudyPanels:
         """Date bounds come straight from the quotes, which spares them the shuffle into bars."""
+        feed = members_only(feed, studies)
         return cls.from_bars(studies, feed_bars(feed), date_bounds(complete_quotes(feed)))
 
     @classmethod

@@ -45,9 +45,8 @@ def leading_drivers(
     is_target = F.col("market_group") == "local"
     listed = catalog.where(F.col("market_group").isin("local", "global"))
     sizes = listed.agg(F.count_if(is_target), F.count_if(~is_target)).first()
-    cells = pack(returns, ["daily_return"]).join(
-        listed.select("ticker", is_target.alias("is_target")), "ticker"
-    )
+    long_enough = pack(returns, ["daily_return"]).where(F.col("n_days") >= min_pairs)
+    cells = long_enough.join(listed.select("ticker", is_target.alias("is_target")), "ticker")
     for name, own_side, size in zip(("target_block", "driver_block"), (True, False), sizes):
         blocks = max(1, math.ceil(size / block_size))
         own = F.array(F.pmod(F.xxhash64("ticker"), F.lit(blocks)))

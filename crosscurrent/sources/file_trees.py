@@ -31,21 +31,27 @@ _ENTRY = "names array<string>, path string, n_bytes bigint, landed_at timestamp_
 _READ_BATCH_BYTES = 32 * 2**20
 
 
-def read_files(spark: SparkSession, root: str, folders: Sequence[str], suffix: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, folders: Sequence[str], suffix: str) -> DataFrame:
     """A row per file that ends with ``suffix`` and lies one level down for each of ``folders``.
 
     The columns are the ``folders``, ``file_name``, ``n_bytes``, ``landed_at`` (the modification
-    time in UTC) and ``file_text``. A root that does not exist has no files.
+    time in UTC) and the ``path`` below the root. A root that does not exist has no files.
     """
     uri = Folder(spark, root).uri
     # Spark has no size estimate for this row, so it never takes the tree for a table to broadcast.
     entries = spark.createDataFrame([([], "")], "names array<string>, path string")
     for kind in [fs.FileType.Directory] * len(folders) + [fs.FileType.File]:
         entries = spread(entries.mapInArrow(partial(_list, uri, kind), _ENTRY), "path")
-    wanted = entries.where(F.col("path").endswith(suffix))
-    files = wanted.mapInArrow(partial(_read, uri), f"{_ENTRY}, file_text string")
     names = (F.col("names")[at].alias(name) for at, name in enumerate([*folders, "file_name"]))
-    return files.select(*names, "n_bytes", "landed_at", "file_text")
+    files = entries.select(*names, "n_bytes", "landed_at", "path")
+    return files.where(F.col("file_name").endswith(suffix))
+
+
+def read_files(spark: SparkSession, root: str, folders: Sequence[str], suffix: str) -> DataFrame:
+    """``list_files`` with each file's ``file_text`` in place of its path."""
+    files = list_files(spark, root, folders, suffix)
+    schema = f"{files.schema.toDDL()}, file_text string"
+    return files.mapInArrow(partial(_read, Folder(spark, root).uri), schema).drop("path")
 
 
 def write_files(pieces: DataFrame, root: str) -> None:

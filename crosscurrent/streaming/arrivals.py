@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosscurrent.runtime import task_count
 from crosscurrent.sources.tables import SCHEMAS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -40,9 +39,11 @@ def read_raw_files(
 
 def replay(rows: DataFrame, folder: str, arrival_order: list[str], batches: int = 3) -> DataFrame:
     """Stored rows as a stream of about ``batches`` batches, to backfill a streaming job."""
-    files_per_batch = math.ceil(task_count(rows.sparkSession) / 2)
-    rows.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(folder)
-    return _reader(rows.sparkSession, rows.schema, files_per_batch).parquet(folder)
+    spark = rows.sparkSession
+    slices = batches * math.ceil(spark.sparkContext.defaultParallelism / 2)
+    rows.repartitionByRange(slices, *arrival_order).write.parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return _reader(spark, rows.schema, math.ceil(n_files / batches)).parquet(folder)
 
 
 def _reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None):

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from crosscurrent import runtime
 from crosscurrent.operators import vendor_files
+from crosscurrent.operators.panels import members_only
 from crosscurrent.operators.skew import SeriesLookup, with_group_size
 from crosscurrent.plans.index import named_queries
 from crosscurrent.sources.file_trees import read_raw_tree
-from tests.tables import frame, raw_file
+from tests.tables import frame, quote, raw_file, study
 
 
 def physical_plan(rows) -> str:
@@ -83,6 +84,13 @@ def test_one_huge_file_is_parsed_by_many_tasks(spark):
     assert largest_task_share(lines) < 0.25
 
 
+def test_members_are_broadcast_only_while_they_are_few(spark):
+    feed = frame(spark, "feed_quotes", [quote(ticker, "2024-01-05", 1) for ticker in "ABC"])
+    studies = frame(spark, "studies", [study(1, "A", ["B"])])
+    assert sorted(row.ticker for row in members_only(feed, studies).collect()) == ["A", "B"]
+    assert members_only(feed, studies, max_broadcast=1) is feed
+
+
 def test_a_hot_group_is_counted_without_meeting_in_one_task(spark):
     session = spark.newSession()
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
