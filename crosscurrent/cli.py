@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from crosscurrent.jobs import incremental, intake, studies
 from crosscurrent.operators import series_models
-from crosscurrent.operators.panels import wide_cells
+from crosscurrent.operators.panel_views import wide_cells
 from crosscurrent.plans.index import named_queries
 from crosscurrent.plans.inputs import read_bars, read_feed, read_panels
 from crosscurrent.runtime import create_session, local_settings

@@ -49,6 +49,7 @@ def parse_number(text: Column) -> Column:
     factors = F.create_map(*map(F.lit, chain.from_iterable(MULTIPLIERS.items())))
     multiplier = F.coalesce(F.try_element_at(factors, F.substring(bare, -1, 1)), F.lit(1.0))
     value = digits.try_cast("double") * multiplier
+    # Unlike a condition on the value, nullif evaluates it only once.
     return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 

@@ -23,7 +23,8 @@ from crosscurrent.operators import (
 from crosscurrent.operators.calendars import fill_calendar
 from crosscurrent.operators.cleaning import feed_bars
 from crosscurrent.operators.packing import pack
-from crosscurrent.operators.panels import StudyPanels, align_on_shared_days, member_days, trends
+from crosscurrent.operators.panel_views import member_days, trends
+from crosscurrent.operators.panels import StudyPanels, align_on_shared_days
 from crosscurrent.operators.series import with_returns
 from crosscurrent.operators.versions import latest_per_key
 from crosscurrent.runtime import materialize, run_concurrently
@@ -65,17 +66,7 @@ def describe_studies(
         spark.read.schema(tables[name].schema).parquet(f"{root}/{name}")
         for name in ("describe_returns", "close_correlation_matrix")
     )
-    with_target = matrix.toDF("study_id", "ticker", "target_ticker", "close_corr")
-    members = with_target.join(panels.spans, ["study_id", "target_ticker"])
-    return members.join(described, ["study_id", "ticker"]).select(
-        "study_id",
-        "ticker",
-        (F.col("ticker") == F.col("target_ticker")).alias("is_target"),
-        F.col("n_days").cast("long"),
-        F.col("mean_value").alias("mean_return"),
-        F.col("stddev_value").alias("stddev_return"),
-        "close_corr",
-    )
+    return _member_summary(panels.spans, described, matrix)
 
 
 def evaluate_forecasts(
@@ -116,7 +107,7 @@ def measure_influence(
     """
     processed = preprocess_files(files, catalog, fx_quotes, f"{root}/processed")
     series = latest_per_key(processed.dropna(subset=MEASURES), BAR_KEY, ["landed_at", "file_id"])
-    aligned = align_on_shared_days(studies, series.select(*BAR_KEY, "close_px"))
+    aligned = align_on_shared_days(studies, materialize(series.select(*BAR_KEY, "close_px")))
     returns = with_returns(aligned, ["study_id", "ticker"]).select(
         "study_id", *BAR_KEY, "is_target", "close_px", "daily_return"
     )
@@ -125,6 +116,21 @@ def measure_influence(
     return _influence(stored)
 
 
+def _member_summary(spans: DataFrame, described: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Per study and member: its return statistics and its close's correlation with the target."""
+    with_target = matrix.toDF("study_id", "ticker", "target_ticker", "close_corr")
+    members = with_target.join(spans, ["study_id", "target_ticker"])
+    return members.join(described, ["study_id", "ticker"]).select(
+        "study_id",
+        "ticker",
+        (F.col("ticker") == F.col("target_ticker")).alias("is_target"),
+        F.col("n_days").cast("long"),
+        F.col("mean_value").alias("mean_return"),
+        F.col("stddev_value").alias("stddev_return"),
+        "close_corr",
+    )
+
+
 def _influence(aligned_returns: DataFrame) -> DataFrame:
     """Per study and driver: the correlation of its closes with the target's, and the lag-1 test."""
     day, is_target = ["study_id", "trade_date"], F.col("is_target")

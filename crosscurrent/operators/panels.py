@@ -7,16 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosscurrent.columns import BAR_VERSION, CSV_HEADERS, FIELDS, MEASURES, SCALED
+from crosscurrent.columns import BAR_VERSION, MEASURES
 from crosscurrent.operators.calendars import date_bounds, fill_calendar
 from crosscurrent.operators.cleaning import complete_quotes, feed_bars
-from crosscurrent.operators.packing import cut, pack, unpack
-from crosscurrent.operators.series import filled_returns, with_scaled
+from crosscurrent.operators.packing import cut, pack
+from crosscurrent.operators.series import filled_returns
 from crosscurrent.operators.skew import SeriesLookup
 from crosscurrent.runtime import materialize
 
@@ -107,9 +106,8 @@ class StudyPanels:
     ) -> StudyPanels:
         """Panels of any table with one row per ticker and day, such as a stored one."""
         lookup = member_lookup(studies)
-        coverage = panel_coverage(studies, date_bounds(bars) if bounds is None else bounds, lookup)
-        ranges = coverage.select("study_id", "first_date", F.col("n_days").cast("int"))
-        return cls(studies, bars, studies.join(ranges.where("n_days > 0"), "study_id"), lookup)
+        spans = _spans(studies, date_bounds(bars) if bounds is None else bounds, lookup)
+        return cls(studies, bars, spans, lookup)
 
     @classmethod
     def from_feed(cls, feed: DataFrame, studies: DataFrame) -> StudyPanels:
@@ -155,48 +153,23 @@ class StudyPanels:
 
 
 def align_on_shared_days(studies: DataFrame, series: DataFrame) -> DataFrame:
-    """A row per study, member and day that all members have, for series with holes."""
-    members = study_members(studies)
-    rows = SeriesLookup(members).join(members, series, "ticker", ["study_id"])
-    present = F.count("*").over(Window.partitionBy("study_id", "trade_date"))
-    return rows.withColumn("_present", present).where("_present = n_members").drop("_present")
-
-
-def trends(panels: StudyPanels) -> DataFrame:
-    """A row per study, member, day and ``field``, raw and scaled over the whole series."""
-    values = [*MEASURES, *SCALED]
-    days = unpack(panels.align(fill_calendar(with_scaled(panels.bars)), values), values)
-    cells = chain.from_iterable(zip(map(F.lit, FIELDS), MEASURES, SCALED))
-    fields = F.stack(F.lit(len(FIELDS)), *cells).alias("field", "raw_value", "scaled_value")
-    long = days.select("study_id", "ticker", "trade_date", fields)
-    return long.select("study_id", "field", "ticker", "trade_date", "raw_value", "scaled_value")
-
-
-def member_days(packed: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Packed members as a plain table with a row per study, ticker and day."""
-    return unpack(packed, values).select("study_id", "ticker", "trade_date", *values)
+    """A row per study, member and day that all members have, for series with holes.
 
-
-def preview(panels: StudyPanels, days: int = 5) -> DataFrame:
-    """Each member's close and return on the panel's first ``days``, numbered in ``position``."""
-    values = ["close_px", "daily_return"]
-    members = panels.returns("close_px")
-    heads = members.withColumns({name: F.slice(name, 1, days) for name in values})
-    position = (F.datediff("trade_date", "first_date") + 1).alias("position")
-    return unpack(heads, values).select("study_id", "ticker", position, "trade_date", *values)
+    Only days within the members' shared date range are shuffled to be counted.
+    """
+    lookup = member_lookup(studies)
+    members = study_members(_spans(studies, date_bounds(series), lookup))
+    in_range = F.datediff("trade_date", "first_date").between(0, F.col("n_days") - 1)
+    rows = lookup.join(members, series, "ticker", ["study_id"]).where(in_range)
+    present = F.count("*").over(Window.partitionBy("study_id", "trade_date"))
+    shared = rows.withColumn("n_present", present).where("n_present = n_members")
+    return shared.select("study_id", "is_target", *series.columns)
 
 
-def wide_cells(panels: StudyPanels) -> DataFrame:
-    """Each member's part of its study's wide table: prefixed ``headers`` and daily ``cells``."""
-    cells = F.concat_ws(",", *(F.col(name).cast("string") for name in (*MEASURES, *SCALED)))
-    formatted = with_scaled(panels.bars).select("ticker", "trade_date", cells.alias("cells"))
-    headers = (
-        F.concat(F.lit(prefix), "ticker", F.lit(f"_{CSV_HEADERS[name]}"))
-        for prefix in ("", "scaled_")
-        for name in MEASURES
-    )
-    members = panels.align(fill_calendar(formatted), ["cells"])
-    return members.withColumn("headers", F.array(*headers))
+def _spans(studies: DataFrame, bounds: DataFrame, lookup: SeriesLookup) -> DataFrame:
+    coverage = panel_coverage(studies, bounds, lookup).where(F.col("n_days") > 0)
+    ranges = coverage.select("study_id", "first_date", F.col("n_days").cast("int"))
+    return studies.join(ranges, "study_id")
 
 
 def _with_member_list(studies: DataFrame) -> DataFrame:

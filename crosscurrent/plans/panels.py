@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.columns import BAR_KEY, MEASURES
-from crosscurrent.operators import panels, rolling, summaries
+from crosscurrent.operators import panel_views, panels, rolling, summaries
 from crosscurrent.operators.calendars import date_bounds
 from crosscurrent.operators.cleaning import complete_quotes
 from crosscurrent.operators.packing import unpack
@@ -28,23 +28,23 @@ def align_study_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the data for trend charts: each field of each member by day, raw and scaled."""
-    return panels.trends(read_panels(spark, data_dir))
+    return panel_views.trends(read_panels(spark, data_dir))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the simple daily returns of each study's aligned series."""
-    return panels.member_days(read_panels(spark, data_dir).returns(), ["daily_return"])
+    return panel_views.member_days(read_panels(spark, data_dir).returns(), ["daily_return"])
 
 
 def preview_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the closes and returns of each study's first five days."""
-    return panels.preview(read_panels(spark, data_dir))
+    return panel_views.preview(read_panels(spark, data_dir))
 
 
 def model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the returns as the GARCH models take them: from the second day on, times 300."""
     scaled = scale_for_models(read_panels(spark, data_dir).returns())
-    return panels.member_days(scaled, ["scaled_return"])
+    return panel_views.member_days(scaled, ["scaled_return"])
 
 
 def target_driver_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

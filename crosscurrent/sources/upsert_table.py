@@ -25,8 +25,8 @@ class UpsertTable:
 
     A folder counts only once its marker exists and is never touched again. A writer that stops
     midway therefore leaves the table as it was, and a DataFrame from ``read`` keeps its rows
-    through later upserts. There must be one writer at a time. Folders that compaction has
-    replaced are no longer read and are left to the storage's retention rules.
+    through later upserts. There must be one writer at a time. Nothing is ever deleted here;
+    ``superseded`` names the folders that may be.
     """
 
     def __init__(
@@ -81,6 +81,12 @@ class UpsertTable:
         """Write the current rows as a new snapshot, so that reading is a plain scan again."""
         self._commit(self.read(), "snapshot")
 
+    def superseded(self) -> list[str]:
+        """The folders that new reads no longer need: compacted ones and those of failed writes."""
+        current = [step.path for step in self._current_steps()]
+        paths = ((self._root / step[0]).path for step in self._all_steps())
+        return [path for path in paths if path not in current and path < max(current, default="")]
+
     def _fold_changes(self) -> None:
         """Unite the folders of changes; the snapshot is rewritten only once they rival its size."""
         snapshot, *changes = self._current_steps()

@@ -9,7 +9,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from crosscurrent.operators import correlation, search
+from crosscurrent.operators import correlation
+from crosscurrent.operators.leader_search import leading_drivers
+from crosscurrent.operators.peer_search import nearest_series
 from crosscurrent.plans import comovement, comovement_sql, quotes, series, shared_sql
 from crosscurrent.plans.inputs import read_catalog, read_panels, read_returns
 from tests.comparing import assert_same_rows, run_sql
@@ -30,7 +32,7 @@ def test_the_driver_search_stays_exact_over_many_blocks(spark, samples):
     data_dir = str(samples / "sf0.01")
     returns, catalog = read_returns(spark, data_dir), read_catalog(spark, data_dir)
     expected = run_sql(comovement_sql.TOP_LEADING_DRIVERS, data_dir)
-    assert_same_rows(search.leading_drivers(returns, catalog, block_size=2), expected)
+    assert_same_rows(leading_drivers(returns, catalog, block_size=2), expected)
 
 
 def test_correlation_matrices_stay_exact_over_many_blocks(spark, odd_dir):
@@ -57,7 +59,7 @@ def test_crowded_years_are_searched_well_even_if_a_third_are_copies(spark):
     gappy = returns.S0.mask(np.arange(365) == 9)
     rows = returns.assign(FLAT=0.0, GAPPY=gappy).reset_index(names="trade_date")
     long = pa.table(rows.melt("trade_date", var_name="ticker", value_name="daily_return"))
-    found = search.nearest_series(spark.createDataFrame(long), cell_size=40).toArrow().to_pandas()
+    found = nearest_series(spark.createDataFrame(long), cell_size=40).toArrow().to_pandas()
     assert np.mean(shortfalls(found, returns) <= 0.05) >= 0.9
 
 
