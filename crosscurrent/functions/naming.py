@@ -42,7 +42,12 @@ def folder_name(display_name: Column) -> Column:
 
 
 def fit_for_disk(name: Column) -> Column:
-    """The name itself, or its start and a digest if it is too long for a folder once escaped."""
-    escaped = F.regexp_replace(name, r"[\p{Punct}\p{Cntrl}&&[^_]]", "%XX")
-    shortened = F.concat(F.substring(name, 1, 40), F.lit("~"), F.sha1(name))
-    return F.when(F.octet_length(escaped) > _MAX_NAME_BYTES, shortened).otherwise(name)
+    """A folder name that any file system and locale accept, once Spark has escaped its punctuation.
+
+    That is the name itself if it is short, printable ASCII, and otherwise its start and a digest.
+    """
+    printable = F.regexp_replace(name, r"\P{Print}", "-")
+    escaped_length = F.length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{Punct}&&[^_]]"))
+    stand_in = F.concat(F.substring(printable, 1, 40), F.lit("~"), F.sha1(name))
+    fits = (printable == name) & (escaped_length <= _MAX_NAME_BYTES)
+    return F.when(fits, name).otherwise(stand_in)

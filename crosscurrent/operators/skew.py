@@ -1,10 +1,10 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins, counts and ranks that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscurrent.runtime import spread, task_count
@@ -60,3 +60,19 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     group = F.struct(*keys).alias("_group")
     sizes = rows.groupBy(*keys).count().select(group, F.col("count").alias(name))
     return rows.select("*", group).join(sizes, "_group").drop("_group")
+
+
+def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater ``score``, which must be a count.
+
+    Only the distinct scores are sorted, each within its band of equal binary length. All higher
+    bands enter a band as one row with a null score, so no task has to order everything.
+    """
+    own_band = F.length(F.bin(score))
+    scores = rows.groupBy(score).count()
+    seen_from = scores.withColumn("band", F.explode(F.sequence(F.lit(1), own_band)))
+    in_band = F.when(F.col("band") == own_band, F.col(score)).alias(score)
+    bands = seen_from.groupBy("band", in_band).agg(F.sum("count").alias("count"))
+    so_far = F.sum("count").over(Window.partitionBy("band").orderBy(F.desc_nulls_first(score)))
+    ranks = bands.select(score, (so_far - F.col("count") + 1).alias(name))
+    return rows.join(ranks, score).select(*rows.columns, name)

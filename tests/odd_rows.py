@@ -53,7 +53,7 @@ _CATALOG = [
     listing("local", "local", None, "BANKS_& TRUSTS/10%"),
     listing("FLAT", "global", "USD", ' "Flat",  Net '),
     listing("NEGATIVE", "local", "ENDED", "_hidden"),
-    listing(AWKWARD, "local", "NO RATES", "a=b:c*[d]"),
+    listing(AWKWARD, "local", "NO RATES", "a=b:c*[d]\0\n"),
     listing("007", "local", "usd", "007"),
     listing("ONE", "local", "USD", ".."),
     listing("", "", ""),

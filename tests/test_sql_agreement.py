@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -10,18 +11,34 @@ from crosscurrent.plans.index import named_queries
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import write_tables
 
-CASES = [
-    pytest.param(query, sql, id=name)
+STATEMENTS = {
+    name: sql
     for name, query in named_queries().items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
-
-
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_sql(spark, odd_dir, query, sql):
-    expected = run_sql(sql, odd_dir)
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The selected queries, started side by side, since on small tables they mostly wait."""
+    selected = (
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    )
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, odd_dir).toArrow(), named_queries()[name])
+            for name in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(results, odd_dir, name):
+    expected = run_sql(STATEMENTS[name], odd_dir)
     assert expected.num_rows
-    assert_same_rows(query(spark, odd_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
