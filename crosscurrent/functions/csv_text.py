@@ -31,6 +31,7 @@ def cells(line: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
+    """A cell's text: without its enclosing quotes, and with doubled quotes made single."""
     is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
     inner = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

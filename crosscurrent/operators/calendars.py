@@ -16,6 +16,7 @@ from crosscurrent.functions.parsing import is_finite
 
 
 def by_date(keys: Sequence[str] = ("ticker",)) -> WindowSpec:
+    """Each series' rows, oldest first."""
     return Window.partitionBy(*keys).orderBy("trade_date")
 
 

@@ -39,6 +39,7 @@ def dated_quotes(feed: DataFrame) -> DataFrame:
 
 
 def complete_quotes(feed: DataFrame) -> DataFrame:
+    """The ``dated_quotes`` that have all five measures."""
     return dated_quotes(feed.where(is_complete()))
 
 

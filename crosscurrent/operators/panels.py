@@ -22,8 +22,13 @@ from crosscurrent.runtime import materialize
 
 def study_members(studies: DataFrame) -> DataFrame:
     """A row per study and member: ``ticker``, ``is_target`` and ``n_members``."""
-    counted = _with_member_list(studies).withColumn("n_members", F.size("_members"))
-    members = counted.withColumn("ticker", F.explode("_members")).drop("_members")
+    listed = F.array_union(F.array("target_ticker"), F.coalesce("driver_tickers", F.array()))
+    members = (
+        studies.withColumn("_members", F.array_compact(listed))
+        .withColumn("n_members", F.size("_members"))
+        .withColumn("ticker", F.explode("_members"))
+        .drop("_members", "driver_tickers")
+    )
     return members.withColumn("is_target", F.col("ticker") == F.col("target_ticker"))
 
 
@@ -33,14 +38,6 @@ def study_drivers(studies: DataFrame) -> DataFrame:
     return others.withColumnRenamed("ticker", "driver").drop("is_target", "n_members")
 
 
-def member_pairs(studies: DataFrame) -> DataFrame:
-    """A row per study and two of its members, with ``ticker_a`` before ``ticker_b``."""
-    first = F.posexplode("_members").alias("_place", "ticker_a")
-    second = F.explode(F.slice("_members", F.col("_place") + 2, F.size("_members")))
-    rows = _with_member_list(studies).select("*", first).withColumn("ticker_b", second)
-    return rows.drop("_members", "_place")
-
-
 def members_only(feed: DataFrame, studies: DataFrame, max_broadcast: int = 500_000) -> DataFrame:
     """Drop the quotes that no study needs as they are read, if the members are few enough.
 
@@ -172,11 +169,5 @@ def _spans(studies: DataFrame, bounds: DataFrame, lookup: SeriesLookup) -> DataF
     return studies.join(ranges, "study_id")
 
 
-def _with_member_list(studies: DataFrame) -> DataFrame:
-    listed = F.array_union(F.coalesce("driver_tickers", F.array()), F.array("target_ticker"))
-    members = F.sort_array(F.array_compact(listed))
-    return studies.withColumn("_members", members).drop("driver_tickers")
-
-
 def _from_zero(returns: str) -> Column:
     return F.concat(F.array(F.lit(0.0)), F.slice(returns, 2, F.col("n_days")))

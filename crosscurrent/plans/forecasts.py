@@ -1,4 +1,4 @@
-"""Queries that build training rows and train, apply and judge boosted trees."""
+"""Queries that build training rows and train, apply and score boosted trees."""
 
 from __future__ import annotations
 

@@ -52,7 +52,8 @@ def test_series_work_shuffles_twice_and_thins_versions_first(spark, odd_dir, nam
     [
         ("consolidate_series_files", 0),
         ("convert_local_to_usd", 0),
-        ("pair_return_correlations", 0),
+        ("return_histogram", 0),
+        ("pair_return_correlations", 1),
         ("close_correlation_matrix", 1),
         ("granger_significance", 1),
         ("garch_forecast", 1),

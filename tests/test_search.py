@@ -14,6 +14,7 @@ from crosscurrent.operators.leader_search import leading_drivers
 from crosscurrent.operators.peer_search import nearest_series
 from crosscurrent.plans import comovement, comovement_sql, quotes, series, shared_sql
 from crosscurrent.plans.inputs import read_catalog, read_panels, read_returns
+from crosscurrent.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.simulation import CLOSES, returns_of
 
@@ -41,6 +42,12 @@ def test_correlation_matrices_stay_exact_over_many_blocks(spark, odd_dir):
     assert_same_rows(correlation.close_matrix(closes, block_size=1), expected)
 
 
+def test_pair_correlations_stay_exact_over_many_blocks(spark, odd_dir):
+    studies, returns = read_table(spark, odd_dir, "studies"), read_returns(spark, odd_dir)
+    expected = run_sql(comovement_sql.PAIR_RETURN_CORRELATIONS, odd_dir)
+    assert_same_rows(correlation.study_pair_correlations(studies, returns, block_size=1), expected)
+
+
 def test_small_years_are_searched_exactly(spark, simulated_dir):
     found = comovement.approx_nearest_series(spark, simulated_dir).toArrow().to_pandas()
     assert set(found.year) == {2020, 2021, 2022}
