@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosscurrent.operators import dynamic_correlation, volatility
+from crosscurrent.operators import dynamic_correlation, market_correlation, volatility
 from crosscurrent.operators.packing import pack
 from crosscurrent.operators.series import filled_returns
 from crosscurrent.plans.inputs import read_bars, read_catalog, read_panels
@@ -60,7 +60,7 @@ def dcc_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def dcc_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one dynamic conditional correlation model across all catalogued series."""
     bars = read_bars(spark, data_dir).join(read_catalog(spark, data_dir), "ticker", "left_semi")
-    return dynamic_correlation.fit_all_series(volatility.fit_garch(_packed_returns(bars)))
+    return market_correlation.fit_all_series(volatility.fit_garch(_packed_returns(bars)))
 
 
 def _packed_returns(bars: DataFrame) -> DataFrame:

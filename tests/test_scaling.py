@@ -58,7 +58,7 @@ def test_series_work_shuffles_twice_and_thins_versions_first(spark, odd_dir, nam
         ("granger_significance", 1),
         ("garch_forecast", 1),
         ("egarch_volatility_path", 1),
-        ("dcc_forecast", 3),
+        ("dcc_forecast", 2),
         ("gbt_chronological", 2),
     ],
 )
