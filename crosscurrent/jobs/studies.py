@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.columns import BAR_KEY, MEASURES
-from crosscurrent.functions.statistics import pearson
 from crosscurrent.jobs.intake import preprocess_files
 from crosscurrent.models.trees import Boosting
 from crosscurrent.operators import (
@@ -22,10 +21,8 @@ from crosscurrent.operators import (
 )
 from crosscurrent.operators.calendars import fill_calendar
 from crosscurrent.operators.cleaning import feed_bars
-from crosscurrent.operators.packing import pack
 from crosscurrent.operators.panel_views import member_days, trends
-from crosscurrent.operators.panels import StudyPanels, align_on_shared_days
-from crosscurrent.operators.series import with_returns
+from crosscurrent.operators.panels import StudyPanels, shared_day_returns
 from crosscurrent.operators.versions import latest_per_key
 from crosscurrent.runtime import materialize, run_concurrently
 
@@ -107,13 +104,10 @@ def measure_influence(
     """
     processed = preprocess_files(files, catalog, fx_quotes, f"{root}/processed")
     series = latest_per_key(processed.dropna(subset=MEASURES), BAR_KEY, ["landed_at", "file_id"])
-    aligned = align_on_shared_days(studies, materialize(series.select(*BAR_KEY, "close_px")))
-    returns = with_returns(aligned, ["study_id", "ticker"]).select(
-        "study_id", *BAR_KEY, "is_target", "close_px", "daily_return"
-    )
+    returns = shared_day_returns(studies, series)
     returns.write.parquet(f"{root}/aligned_returns", mode=mode)
     stored = files.sparkSession.read.schema(returns.schema).parquet(f"{root}/aligned_returns")
-    return _influence(stored)
+    return causality.influence(stored)
 
 
 def _member_summary(spans: DataFrame, described: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -129,23 +123,3 @@ def _member_summary(spans: DataFrame, described: DataFrame, matrix: DataFrame) -
         F.col("stddev_value").alias("stddev_return"),
         "close_corr",
     )
-
-
-def _influence(aligned_returns: DataFrame) -> DataFrame:
-    """Per study and driver: the correlation of its closes with the target's, and the lag-1 test."""
-    day, is_target = ["study_id", "trade_date"], F.col("is_target")
-    drivers, targets = (
-        aligned_returns.where(on_side)
-        .select(*day, "ticker", "close_px", "daily_return")
-        .toDF(*day, side, f"{side}_close", f"{side}_return")
-        for side, on_side in (("driver", ~is_target), ("target", is_target))
-    )
-    pairs = pack(
-        drivers.join(targets, day),
-        ["driver_return", "target_return"],
-        ["study_id", "driver"],
-        close_corr=pearson("driver_close", "target_close"),
-    )
-    return causality.run_tests(pairs, [1]).select(
-        "study_id", "driver", F.col("n_days").cast("long"), "close_corr", "chi2", "p_value"
-    )

@@ -11,11 +11,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosscurrent.columns import BAR_VERSION, MEASURES
+from crosscurrent.columns import BAR_KEY, BAR_VERSION, MEASURES
 from crosscurrent.operators.calendars import date_bounds, fill_calendar
 from crosscurrent.operators.cleaning import complete_quotes, feed_bars
 from crosscurrent.operators.packing import cut, pack
-from crosscurrent.operators.series import filled_returns
+from crosscurrent.operators.series import filled_returns, with_returns
 from crosscurrent.operators.skew import SeriesLookup
 from crosscurrent.runtime import materialize
 
@@ -163,6 +163,13 @@ def align_on_shared_days(studies: DataFrame, series: DataFrame) -> DataFrame:
     return shared.select("study_id", "is_target", *series.columns)
 
 
+def shared_day_returns(studies: DataFrame, series: DataFrame) -> DataFrame:
+    """Each member's close on its study's shared days, and its return from one to the next."""
+    closes = materialize(series.select(*BAR_KEY, "close_px"))
+    returns = with_returns(align_on_shared_days(studies, closes), ["study_id", "ticker"])
+    return returns.select("study_id", *BAR_KEY, "is_target", "close_px", "daily_return")
+
+
 def _spans(studies: DataFrame, bounds: DataFrame, lookup: SeriesLookup) -> DataFrame:
     coverage = panel_coverage(studies, bounds, lookup).where(F.col("n_days") > 0)
     ranges = coverage.select("study_id", "first_date", F.col("n_days").cast("int"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.operators import causality, effects
+from crosscurrent.operators.cleaning import feed_bars
+from crosscurrent.operators.panels import members_only, shared_day_returns
 from crosscurrent.plans.inputs import read_panels
+from crosscurrent.sources.tables import read_tables
 
 
 def granger_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,12 @@ def driver_influence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return causality.influence_ranking(read_panels(spark, data_dir).driver_returns())
 
 
+def trading_day_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each driver's one-day lead on the days that all members traded, so across weekends."""
+    feed, studies = read_tables(spark, data_dir, "feed_quotes", "studies")
+    return causality.influence(shared_day_returns(studies, feed_bars(members_only(feed, studies))))
+
+
 def driver_sensitivities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much of each driver's move its target repeats the next day, up and down."""
     return effects.sensitivities(read_panels(spark, data_dir).driver_returns())

@@ -1,6 +1,6 @@
 """The results of the causality queries that have a closed form, stated in DuckDB SQL."""
 
-from crosscurrent.plans.shared_sql import FIRST_LAG_TESTS, PANELS, pearson
+from crosscurrent.plans.shared_sql import BARS, FIRST_LAG_TESTS, INFLUENCE, PANELS, pearson
 
 # 3.8414... is the chi-square statistic with one degree of freedom whose p-value is 5%.
 DRIVER_INFLUENCE_RANKING = f"""WITH {PANELS}, {FIRST_LAG_TESTS}
@@ -9,6 +9,8 @@ SELECT driver, count(DISTINCT target_ticker) AS n_targets,
     rank() OVER (ORDER BY n_led DESC) AS position
 FROM first_lag_tests GROUP BY driver"""
 
+TRADING_DAY_INFLUENCE = f"WITH {BARS}, series AS (SELECT * FROM bars), {INFLUENCE}"
+
 DRIVER_SENSITIVITIES = f"""WITH {PANELS}, {FIRST_LAG_TESTS},
 cases AS (
     SELECT study_id, driver, other AS x, y,

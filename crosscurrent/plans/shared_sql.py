@@ -204,3 +204,14 @@ first_lag_tests AS (
             / (1 - own_other * own_other) AS r2, n * r2 / (1 - r2) AS chi2
     FROM lag_moments
     WHERE n > 3 AND greatest(abs(y_own), abs(own_other), r2) < 1 - 1e-12 AND r2 IS NOT NULL)"""
+
+# Follows any definition of `series`, and ends the statement. The p-value is one minus the power
+# series of the lower incomplete gamma function.
+INFLUENCE = f"""{ALIGNMENT}, {FIRST_LAG_TESTS},
+tracked AS (
+    SELECT study_id, driver, count(*) AS n_days,
+        {pearson("driver_close", "target_close")} AS close_corr
+    FROM pairs GROUP BY ALL)
+SELECT tracked.*, chi2, if(chi2 > 100, 0, 1 - list_sum(list_transform(range(200),
+    lambda k: exp((k + 0.5) * ln(chi2 / 2 + 1e-300) - chi2 / 2 - lgamma(k + 1.5))))) AS p_value
+FROM tracked LEFT JOIN first_lag_tests USING (study_id, driver)"""

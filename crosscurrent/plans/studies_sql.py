@@ -1,14 +1,6 @@
 """The summaries that the end-to-end queries return, stated in DuckDB SQL."""
 
-from crosscurrent.plans.shared_sql import (
-    ALIGNMENT,
-    FIRST_LAG_TESTS,
-    PANELS,
-    PROCESSED,
-    VALID,
-    deviation,
-    pearson,
-)
+from crosscurrent.plans.shared_sql import INFLUENCE, PANELS, PROCESSED, VALID, deviation, pearson
 
 DESCRIPTIVE_STUDY = f"""WITH {PANELS}
 SELECT study_id, m.ticker, m.is_target, count(*) AS n_days, avg(m.daily_return) AS mean_return,
@@ -17,16 +9,8 @@ SELECT study_id, m.ticker, m.is_target, count(*) AS n_days, avg(m.daily_return)
 FROM panel_returns m JOIN panel t USING (study_id, trade_date)
 WHERE t.is_target GROUP BY study_id, m.ticker, m.is_target"""
 
-# The p-value is one minus the power series of the lower incomplete gamma function.
 RAW_FILES_TO_INFLUENCE = f"""WITH {PROCESSED},
 series AS (
     SELECT ticker, trade_date, close_px FROM processed WHERE {VALID} QUALIFY row_number() OVER (
         PARTITION BY ticker, trade_date ORDER BY landed_at DESC, file_id DESC) = 1),
-{ALIGNMENT}, {FIRST_LAG_TESTS},
-tracked AS (
-    SELECT study_id, driver, count(*) AS n_days,
-        {pearson("driver_close", "target_close")} AS close_corr
-    FROM pairs GROUP BY ALL)
-SELECT tracked.*, chi2, if(chi2 > 100, 0, 1 - list_sum(list_transform(range(200),
-    lambda k: exp((k + 0.5) * ln(chi2 / 2 + 1e-300) - chi2 / 2 - lgamma(k + 1.5))))) AS p_value
-FROM tracked LEFT JOIN first_lag_tests USING (study_id, driver)"""
+{INFLUENCE}"""
