@@ -26,7 +26,7 @@ class SeriesLookup:
         shares = min(task_count(demand.sparkSession) * _SHARES_PER_TASK, _MAX_SHARES)
         asked = demand.select(F.explode(F.array(*ticker_columns)).alias("_ticker"))
         uses = asked.groupBy("_ticker").count()
-        copies = F.ceil(F.col("count") * shares / asked.agg(F.count("*")).scalar())
+        copies = F.ceil(F.col("count") * shares / max(asked.count(), 1))
         popular = uses.select("_ticker", copies.cast("int").alias("_copies")).where("_copies > 1")
         # Fewer than `shares` series can each exceed one share, whatever the size of the data.
         self._popular = F.broadcast(popular)

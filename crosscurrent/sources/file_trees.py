@@ -54,14 +54,19 @@ def read_files(spark: SparkSession, root: str, folders: Sequence[str], suffix: s
     return files.mapInArrow(partial(_read, Folder(spark, root).uri), schema).drop("path")
 
 
-def write_files(pieces: DataFrame, root: str) -> None:
-    """Write the last column's text to the file whose folders and name the other columns give.
-
-    A file's rows must follow each other within one partition. The file appears whole, by renaming,
-    in place of an earlier one, so a lost or repeated task does no harm. No other file is touched.
+def write_files(
+    pieces: DataFrame, root: str, names: Sequence[Column | str], text: Column | str, is_last: Column
+) -> None:
+    """Append each row's ``text`` to the file below ``root`` that its ``names`` lead to.
+
+    A file's rows must follow each other within one partition. Only after the row that ``is_last``
+    does the file appear, by renaming, in place of an earlier one. The end of the input would not
+    do as a sign, since a dying task's input ends too. So a lost or repeated task does no harm.
     """
+    columns = [*names, text, is_last]
+    rows = pieces.select(columns).toDF(*(f"column_{at}" for at in range(len(columns))))
     write = partial(_write, Folder(pieces.sparkSession, root).uri)
-    pieces.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
+    rows.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
 
 
 def read_raw_tree(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
@@ -74,7 +79,7 @@ def read_raw_tree(spark: SparkSession, root: str, suffix: str = "") -> DataFrame
 
 def restore_raw_tree(files: DataFrame, root: str) -> None:
     """Lay a ``raw_files`` table out as the tree that it archives."""
-    write_files(spread(files, "file_id").select("ticker", "file_name", "file_text"), root)
+    write_files(spread(files, "file_id"), root, ["ticker", "file_name"], "file_text", F.lit(True))
 
 
 def _list(uri: str, kind: fs.FileType, batches: Iterable[pa.RecordBatch]) -> Iterator:
@@ -116,20 +121,25 @@ def _write(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator:
         unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
         system.create_dir(folder)
         with system.open_output_stream(unfinished, compression=None) as stream:
-            stream.writelines(text.encode() for _, text in runs)
+            for _, text, is_last in runs:
+                stream.write(text.encode())
+        if not is_last:
+            system.delete_file(unfinished)
+            raise EOFError(f"The rows of {folder}/{file_name} ended early.")
         system.move(unfinished, f"{folder}/{file_name}")
         n_files += 1
     yield pa.record_batch({"n_files": [n_files]})
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], str]]:
-    """Each stretch of a batch that belongs to one file: the file's names and the joined text."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], str, bool]]:
+    """Each stretch of a batch for one file: its names, its text and whether it ends the file."""
     for batch in filter(len, batches):
-        *names, text = batch.columns
+        *names, text, is_last = batch.columns
         changes = np.any([pc.not_equal(column[1:], column[:-1]) for column in names], axis=0)
         text = text.to_numpy(zero_copy_only=False)
         for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
-            yield [column[start].as_py() for column in names], "".join(text[start:end])
+            own_names = [column[start].as_py() for column in names]
+            yield own_names, "".join(text[start:end]), is_last[end - 1].as_py()
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

@@ -20,28 +20,30 @@ _LINE_END = "\r\n"
 def write_wide_tables(members: DataFrame, root: str) -> None:
     """Put the members of each study side by side, in ticker order.
 
-    ``members`` has ``study_id``, ``ticker``, ``first_date``, the member's column ``headers`` and
-    its comma-separated ``cells`` for each day. A study's file is written by one task, which sorts
-    on disk and holds one line at a time.
+    ``members`` has ``study_id``, ``ticker``, ``first_date``, ``n_days``, the member's column
+    ``headers`` and its comma-separated ``cells`` for each day. A study's file is written by one
+    task, which sorts on disk and holds one line at a time.
     """
     header = F.array_join(F.transform("headers", csv_text.quote), ",")
     pieces = spread(members, "study_id").select(
         "study_id",
         "ticker",
         "first_date",
+        "n_days",
         F.posexplode(F.concat(F.array(header), "cells")).alias("line_no", "text"),
     )
-    lines = pieces.groupBy("study_id", "line_no", "first_date").agg(
+    lines = pieces.groupBy("study_id", "line_no", "first_date", "n_days").agg(
         F.sort_array(F.collect_list(F.struct("ticker", "text"))).alias("pieces")
     )
     day = F.date_add("first_date", F.col("line_no") - 1).cast("string")
     first_cell = F.when(F.col("line_no") == 0, _DATE_HEADER).otherwise(day)
-    ordered = lines.sortWithinPartitions("study_id", "line_no").select(
-        F.format_string("study_id=%s", "study_id").alias("folder"),
-        F.lit("panel.csv").alias("name"),
-        F.concat(F.concat_ws(",", first_cell, "pieces.text"), F.lit(_LINE_END)).alias("text"),
+    write_files(
+        lines.sortWithinPartitions("study_id", "line_no"),
+        root,
+        names=[F.format_string("study_id=%s", "study_id"), F.lit("panel.csv")],
+        text=F.concat(F.concat_ws(",", first_cell, "pieces.text"), F.lit(_LINE_END)),
+        is_last=F.col("line_no") == F.col("n_days"),
     )
-    write_files(ordered, root)
 
 
 def profile_wide_tables(spark: SparkSession, root: str) -> DataFrame:
