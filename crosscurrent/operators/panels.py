@@ -16,7 +16,7 @@ from crosscurrent.operators.calendars import date_bounds, fill_calendar
 from crosscurrent.operators.cleaning import complete_quotes, feed_bars
 from crosscurrent.operators.packing import cut, pack
 from crosscurrent.operators.series import filled_returns, with_returns
-from crosscurrent.operators.skew import SeriesLookup
+from crosscurrent.operators.skew import SaltedLookup
 from crosscurrent.runtime import materialize
 
 
@@ -50,13 +50,13 @@ def members_only(feed: DataFrame, studies: DataFrame, max_broadcast: int = 500_0
     return feed.join(F.broadcast(tickers), "ticker", "left_semi")
 
 
-def member_lookup(studies: DataFrame) -> SeriesLookup:
+def member_lookup(studies: DataFrame) -> SaltedLookup:
     """The join for fetching each member's series, and its target's series beside it."""
-    return SeriesLookup(study_members(studies), ["ticker", "target_ticker"])
+    return SaltedLookup(study_members(studies), ["ticker", "target_ticker"])
 
 
 def panel_coverage(
-    studies: DataFrame, bounds: DataFrame, lookup: SeriesLookup | None = None
+    studies: DataFrame, bounds: DataFrame, lookup: SaltedLookup | None = None
 ) -> DataFrame:
     """Each study's shared date range, given the ``date_bounds`` of gap-free series."""
     lookup = lookup or member_lookup(studies)
@@ -95,7 +95,7 @@ class StudyPanels:
     bars: DataFrame
     # The studies that have panel days, with their ``first_date`` and ``n_days``.
     spans: DataFrame
-    lookup: SeriesLookup
+    lookup: SaltedLookup
 
     @classmethod
     def from_bars(
@@ -170,7 +170,7 @@ def shared_day_returns(studies: DataFrame, series: DataFrame) -> DataFrame:
     return returns.select("study_id", *BAR_KEY, "is_target", "close_px", "daily_return")
 
 
-def _spans(studies: DataFrame, bounds: DataFrame, lookup: SeriesLookup) -> DataFrame:
+def _spans(studies: DataFrame, bounds: DataFrame, lookup: SaltedLookup) -> DataFrame:
     coverage = panel_coverage(studies, bounds, lookup).where(F.col("n_days") > 0)
     ranges = coverage.select("study_id", "first_date", F.col("n_days").cast("int"))
     return studies.join(ranges, "study_id")

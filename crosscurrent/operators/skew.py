@@ -7,47 +7,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosscurrent.runtime import spread, task_count
+from crosscurrent.runtime import tasks_for
 
 # Requests are cut into this many shares per task, so that hashing evens the tasks out.
 _SHARES_PER_TASK = 8
 _MAX_SHARES = 100_000
 
 
-class SeriesLookup:
-    """A salted join that copies each series in proportion to the demand for it.
+class SaltedLookup:
+    """A salted join that copies each row of a table in proportion to the demand for its key.
 
     A flagship index is asked for by half of all studies. The requests are narrow and the answer is
     wide, so this skew lies in the join's output, where adaptive execution does not see it.
     """
 
-    def __init__(self, demand: DataFrame, ticker_columns: Sequence[str] = ("ticker",)):
-        """``demand`` has a row for each expected request, naming series in ``ticker_columns``."""
-        shares = min(task_count(demand.sparkSession) * _SHARES_PER_TASK, _MAX_SHARES)
-        asked = demand.select(F.explode(F.array(*ticker_columns)).alias("_ticker"))
-        uses = asked.groupBy("_ticker").count()
-        copies = F.ceil(F.col("count") * shares / max(asked.count(), 1))
-        popular = uses.select("_ticker", copies.cast("int").alias("_copies")).where("_copies > 1")
-        # Fewer than `shares` series can each exceed one share, whatever the size of the data.
+    def __init__(self, demand: DataFrame, key_columns: Sequence[str] = ("ticker",)):
+        """``demand`` has a row for each expected request, naming keys in ``key_columns``."""
+        shares = min(tasks_for(demand) * _SHARES_PER_TASK, _MAX_SHARES)
+        asked = demand.select(F.explode(F.array(*key_columns)).alias("_key"))
+        uses = asked.groupBy("_key").count()
+        copies = F.ceil(F.col("count") * shares / asked.agg(F.count("*")).scalar())
+        popular = uses.select("_key", copies.cast("int").alias("_copies")).where("_copies > 1")
+        # Fewer than `shares` keys can each exceed one share, whatever the size of the data.
         self._popular = F.broadcast(popular)
 
     def join(
         self,
         requests: DataFrame,
-        series: DataFrame,
-        ticker: str,
+        table: DataFrame,
+        key: str,
         request_key: Sequence[str],
         how: str = "inner",
     ) -> DataFrame:
-        """Join on the column ``ticker``; the hash of ``request_key`` picks a request's copy."""
-        popular, copies = self._popular.toDF(ticker, "_copies"), F.coalesce("_copies", F.lit(1))
+        """Join on the column ``key``; the hash of ``request_key`` picks a request's copy."""
+        popular, copies = self._popular.toDF(key, "_copies"), F.coalesce("_copies", F.lit(1))
         one = F.pmod(F.hash(*request_key), copies)
         every = F.explode(F.sequence(F.lit(0), copies - 1))
+        tasks = max(tasks_for(requests), tasks_for(table))
         left, right = (
-            spread(side.join(popular, ticker, "left").withColumn("_copy", copy), ticker, "_copy")
-            for side, copy in ((requests, one), (series, every))
+            side.join(popular, key, "left").withColumn("_copy", copy).repartition(tasks, key, "_copy")
+            for side, copy in ((requests, one), (table, every))
         )
-        return left.join(right.hint("merge"), [ticker, "_copy"], how).drop("_copy", "_copies")
+        return left.join(right.hint("merge"), [key, "_copy"], how).drop("_copy", "_copies")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from crosscurrent.sources.folders import Folder
 
 _CONCURRENT_ACTIONS = 4
+_BYTES_PER_TASK = 32 << 20
+_UNKNOWN_SIZE = 2**63 - 1
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -40,6 +48,22 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the actions and streams that start inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 
@@ -67,19 +91,47 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later reads skip unused columns."""
+    path = f"{scratch_folder(frame.sparkSession, label)}/rows"
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
-    """One task per core, or the session's shuffle partitions if it sets more."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    """One task per core, or the session's fixed or adaptive shuffle partitions if it sets more."""
+    configured = (int(spark.conf.get(name, None) or 0) for name in _PARTITION_SETTINGS)
+    return max(spark.sparkContext.defaultParallelism, *configured)
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files behind ``frame``, found without a job.
+
+    A checkpoint has no reliable size, so each of its partitions counts as one task's share.
+    """
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    total = 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation":
+            size = leaf.relation().sizeInBytes()
+            total += size if size < _UNKNOWN_SIZE else 0
+        elif leaf.nodeName() == "LogicalRDD":
+            total = max(total, leaf.rdd().getNumPartitions() * _BYTES_PER_TASK)
+    return total
+
+
+def tasks_for(frame: DataFrame) -> int:
+    """The session's task count, or more if the input of ``frame`` is too large for that many."""
+    return max(task_count(frame.sparkSession), math.ceil(input_bytes(frame) / _BYTES_PER_TASK))
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition by ``keys`` over a fixed number of tasks.
+    """Partition by ``keys`` over a number of tasks that follows the size of the input files.
 
-    Adaptive execution sizes tasks by their input bytes, so it would merge rows that are small
+    Adaptive execution sizes tasks by their shuffled bytes, so it would merge rows that are small
     but expand greatly or are costly to compute.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(tasks_for(frame), *keys)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:

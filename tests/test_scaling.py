@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crosscurrent import runtime
 from crosscurrent.operators import vendor_files
 from crosscurrent.operators.panels import members_only
-from crosscurrent.operators.skew import SeriesLookup, with_group_size, with_rank
+from crosscurrent.operators.skew import SaltedLookup, with_group_size, with_rank
 from crosscurrent.plans.index import named_queries
 from crosscurrent.sources.file_trees import read_raw_tree
 from tests.tables import frame, quote, raw_file, study
@@ -72,7 +72,7 @@ def test_joins_have_keys_and_no_model_is_fitted_twice(spark, odd_dir, name, pyth
 def test_a_series_in_half_of_all_studies_is_spread_over_the_tasks(spark):
     ticker = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("ticker")
     requests, series = spark.range(6000).select("id", ticker), spark.range(6000).toDF("ticker")
-    joined = SeriesLookup(requests).join(requests, series, "ticker", ["id"])
+    joined = SaltedLookup(requests).join(requests, series, "ticker", ["id"])
     assert sorted(row.id for row in joined.collect()) == list(range(6000))
     assert largest_task_share(joined) < 0.1
 
