@@ -1,8 +1,8 @@
 """An adaptive context-mixing range coder for one block of token ids.
 
 A block is cut into lanes of consecutive ids. Each lane has its own coder, and all lanes advance
-in step and share one model, so a step is a few array operations. The model starts afresh in each
-block and uses integers only, so any machine decodes a block from its bytes alone.
+in step and share one ``ContextMixer``, so a step is a few array operations. The model starts afresh
+in each block and uses integers only, so any machine decodes a block from its bytes alone.
 
 Layout, little-endian: the CRC-32 of all that follows; the header (magic, number of ids, size of
 the alphabet, CRC-32 of the ids); a 16-bit word count per lane; the lanes' 32-bit code words.
@@ -15,118 +15,19 @@ import zlib
 
 import numpy as np
 
+from crosscurrent.llm.context_mixing import MAX_ALPHABET, TOTAL_BITS, ContextMixer
 from crosscurrent.llm.tokens import ID_TYPE
 
 _MAGIC = b"CMR1"
 _HEADER = "<4sQII"
 _LANE_IDS = 512
-_ORDER0_BITS = 20
-_WEIGHT_BITS = 10
-_TOTAL_BITS = _ORDER0_BITS + _WEIGHT_BITS
-_ORDER2_SLOTS = 1 << 19
-_CONFIDENCE_LEVELS = 4
-_SITUATIONS = 2 * _CONFIDENCE_LEVELS**2
 _WORD = 1 << 32
 
-MAX_ALPHABET = 1 << (_ORDER0_BITS - 1)
-
 
 class CorruptBlock(ValueError):
     """A block's bytes, or the ids decoded from them, do not match their checksum."""
 
 
-class _Successors:
-    """For each context, the id that has lately followed it most, and how reliably."""
-
-    def __init__(self, contexts: int):
-        self._table = np.zeros(contexts, np.int32)
-
-    def predict(self, contexts: np.ndarray) -> None:
-        entries = self._table.take(contexts)
-        self._contexts, self.guess, self.confidence = contexts, entries >> 2, entries & 3
-
-    def learn(self, ids: np.ndarray) -> np.ndarray:
-        """Gain confidence on a hit, lose it on a miss, and change the guess when none is left."""
-        hit = self.guess == ids
-        confidence = self.confidence + hit - ~hit
-        guess = self.guess + (confidence < 0) * (ids - self.guess)
-        self._table.put(self._contexts, guess << 2 | confidence.clip(0, _CONFIDENCE_LEVELS - 1))
-        return hit
-
-
-class _Mixture:
-    """``P(id) = w0 * frequency(id) + w1 * [id = order-1 guess] + w2 * [id = order-2 guess]``.
-
-    The weights are learned apart for each situation: the two confidences, and whether the guesses
-    agree. Frequencies and weights are refreshed whenever the ids seen have doubled.
-    """
-
-    def __init__(self, alphabet: int, lanes: int):
-        self._order1, self._order2 = _Successors(alphabet), _Successors(_ORDER2_SLOTS)
-        self._last = self._before_last = np.zeros(lanes, np.int64)
-        self._id_counts = np.zeros(alphabet, np.int64)
-        self._wins = np.ones((_SITUATIONS, 3), np.int64)
-        self._recent: list[tuple[np.ndarray, np.ndarray]] = []
-        self._steps = 0
-        self._refresh()
-        self._predict()
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each lane's id starts on the scale of ``2 ** _TOTAL_BITS``, and its width."""
-        first, second = self._order1.guess, self._order2.guess
-        start = self._w0 * self._starts.take(ids) + self._w1 * (first < ids)
-        width = self._w0 * self._widths.take(ids) + self._w1 * (first == ids)
-        return start + self._w2 * (second < ids), width + self._w2 * (second == ids)
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold ``points``.
-
-        A guess's extra weight lies at the start of its interval. Taking away as much of it as
-        lies below the point leaves a point on the order-0 scale.
-        """
-        first, second = self._order1.guess, self._order2.guess
-        first_start = self._w0 * self._starts.take(first) + self._w2 * (second < first)
-        second_start = self._w0 * self._starts.take(second) + self._w1 * (first <= second)
-        extra = np.minimum(np.maximum(points - first_start, 0), self._w1)
-        extra += np.minimum(np.maximum(points - second_start, 0), self._w2)
-        if self._ids_by_point is None:
-            self._ids_by_point = np.arange(len(self._widths), dtype=np.int32).repeat(self._widths)
-        return self._ids_by_point.take((points - extra) // self._w0, mode="clip")
-
-    def learn(self, ids: np.ndarray) -> None:
-        first_hit, second_hit = self._order1.learn(ids), self._order2.learn(ids)
-        self._recent.append((ids, self._situation * 3 + (first_hit | second_hit) + second_hit))
-        self._before_last, self._last = self._last, ids.astype(np.int64)
-        self._steps += 1
-        if self._steps & (self._steps - 1) == 0:
-            seen, winners = (np.concatenate(part) for part in zip(*self._recent))
-            self._id_counts += np.bincount(seen, minlength=len(self._id_counts))
-            self._wins += np.bincount(winners, minlength=self._wins.size).reshape(-1, 3)
-            self._recent.clear()
-            self._refresh()
-        self._predict()
-
-    def _refresh(self) -> None:
-        self._widths = _apportion(self._id_counts * 64 + 1, 1 << _ORDER0_BITS)
-        self._starts = np.cumsum(self._widths, dtype=np.int32) - self._widths
-        self._weights = _apportion(self._wins, 1 << _WEIGHT_BITS).T.copy()
-        self._ids_by_point = None
-
-    def _predict(self) -> None:
-        first, second = self._order1, self._order2
-        first.predict(self._last)
-        second.predict(((self._before_last * 0x9E3779B1 >> 11) ^ self._last) & (_ORDER2_SLOTS - 1))
-        confidences = first.confidence * _CONFIDENCE_LEVELS + second.confidence
-        self._situation = confidences * 2 + (first.guess == second.guess)
-        self._w0, self._w1, self._w2 = self._weights.take(self._situation, axis=1)
-
-
-def _apportion(counts: np.ndarray, total: int) -> np.ndarray:
-    """Shares of at least 1 that follow ``counts`` and add up to at most ``total`` in each row."""
-    spare = total - counts.shape[-1]
-    return (1 + counts * spare // counts.sum(axis=-1, keepdims=True)).astype(np.int32)
-
-
 def _shape(count: int) -> tuple[int, int]:
     lanes = max(1, -(-count // _LANE_IDS))
     return lanes, -(-count // lanes)
@@ -139,7 +40,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         raise ValueError(f"Token ids must be below {MAX_ALPHABET}.")
     lanes, steps = _shape(len(ids))
     padded = np.pad(ids.astype(np.int32), (0, lanes * steps - len(ids)))
-    model = _Mixture(alphabet, lanes)
+    model = ContextMixer(alphabet, lanes, steps)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, _WORD**2 - 1, np.uint64)
     # A lane's words are the digits of one long number; the spare first digit takes no carry.
     digits = np.zeros((lanes, steps + 2), np.uint64)
@@ -151,8 +52,8 @@ def encode_block(ids: np.ndarray) -> bytes:
         flat[last[low < distance]] += 1
 
     for step in padded.reshape(lanes, steps).T.copy():
-        start, width = model.interval(step)
-        unit = span >> _TOTAL_BITS
+        start, width = model.encode(step)
+        unit = span >> TOTAL_BITS
         advance(unit * start.astype(np.uint64))
         span = unit * width.astype(np.uint64)
         narrow = np.flatnonzero(span < _WORD)
@@ -160,7 +61,6 @@ def encode_block(ids: np.ndarray) -> bytes:
         flat[last[narrow]] = low[narrow] >> 32
         low[narrow] <<= 32
         span[narrow] <<= 32
-        model.learn(step)
     # A span is at least a word wide, so it holds a number whose last digit is zero.
     advance(np.uint64(_WORD - 1))
     flat[last + 1] = low >> 32
@@ -188,22 +88,19 @@ def decode_block(block: bytes) -> np.ndarray:
     digits[np.arange(steps + 2) < sizes[:, None]] = words
     flat, last = digits.reshape(-1), np.arange(lanes) * (steps + 2) + 1
 
-    model = _Mixture(alphabet, lanes)
+    model = ContextMixer(alphabet, lanes, steps)
     code = digits[:, 0].astype(np.uint64) << 32 | digits[:, 1]
     span = np.full(lanes, _WORD**2 - 1, np.uint64)
-    decoded = np.empty((steps, lanes), np.int32)
-    for step in decoded:
-        unit = span >> _TOTAL_BITS
-        step[:] = model.locate((code // unit).astype(np.int32))
-        start, width = model.interval(step)
+    for _ in range(steps):
+        unit = span >> TOTAL_BITS
+        start, width = model.decode((code // unit).astype(np.int32))
         code -= unit * start.astype(np.uint64)
         span = unit * width.astype(np.uint64)
         narrow = np.flatnonzero(span < _WORD)
         last[narrow] += 1
         code[narrow] = code[narrow] << 32 | flat[last[narrow]]
         span[narrow] <<= 32
-        model.learn(step)
-    ids = decoded.T.reshape(-1)[:count].astype(ID_TYPE)
+    ids = model.history.T.reshape(-1)[:count].astype(ID_TYPE)
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("The decoded ids do not match their checksum.")
     return ids

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -17,9 +18,10 @@ ENCODING_SLICE_BYTES = 6 << 20
 
 _CACHED_WORDS = 1 << 20
 _CACHED_BYTES = 16 << 20
-_WORDS_PER_CALL = 1 << 12
 _ID_LISTS = pa.large_list(pa.uint32())
-_PROBE = "It's one of the  Tests,\n\n of 12 cafés\tin New York.\nThe end "
+_LATIN_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+_PROBE = "It's one of the  Tests,\n\n of 12 cafés!\tin NewYork, ÉTÉ*** a.b.\nThe end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,11 +30,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts without special tokens and ends each with ``end_id``.
+    """Encodes texts without adding special tokens, and ends each with ``end_id``.
 
-    The file is read where the job is submitted, so executors do not need it. Tokenizers that
-    never merge across the end of a word get their texts word by word, through a cache of bounded
-    size; any other tokenizer gets them whole. The ids are the same either way.
+    The file is read where the job is submitted, so executors do not need it. A tokenizer that
+    treats a sample text word by word gets all its texts so, through a cache of bounded size; any
+    other gets them whole. The ids are the same either way.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -43,60 +45,87 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
-        data, bounds = text_bytes(texts)
-        cuts = _word_cuts(data, bounds) if self._works_by_word else bounds
-        lists = self._encode_cached(binary_array(data, cuts))
-        id_bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        if self.works_by_word:
+            data, bounds = text_bytes(texts)
+            cuts = _word_cuts(data, bounds)
+            lists = self._encode_cached(binary_array(data, cuts))
+            id_bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        else:
+            lists = pa.array(map(self._encode_whole, texts.tolist()), _ID_LISTS)
+            id_bounds = lists.offsets.to_numpy()
         ids = np.insert(lists.values.to_numpy(), id_bounds[1:], self._end_id)
-        return ids.astype(ID_TYPE, copy=False), id_bounds + np.arange(len(bounds))
+        return ids.astype(ID_TYPE, copy=False), id_bounds + np.arange(len(id_bounds))
+
+    @cached_property
+    def works_by_word(self) -> bool:
+        if self._tokenizer.pre_tokenizer is None:
+            return False
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        sample = _PROBE + " ".join(added)
+        data, bounds = text_bytes(pa.array([sample]))
+        by_word = self._encode_words(binary_array(data, _word_cuts(data, bounds)))
+        return by_word.values.tolist() == self._encode_whole(sample)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _works_by_word(self) -> bool:
-        data, bounds = text_bytes(pa.array([_PROBE]))
-        whole, by_word = (
-            self._encode_each(binary_array(data, cuts)).values
-            for cuts in (bounds, _word_cuts(data, bounds))
-        )
-        return self._tokenizer.pre_tokenizer is not None and whole.equals(by_word)
+    def _spelling(self) -> dict[int, str]:
+        """What the tokenizer's first steps make of a leading space and of each Latin letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> str:
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
+        space = prepared(" a").removesuffix(prepared("a"))
+        return str.maketrans({" ": space} | {letter: prepared(letter) for letter in _LATIN_LETTERS})
 
     def _encode_cached(self, words: pa.Array) -> pa.Array:
         known = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_each(encoded.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._encode_words(encoded.dictionary[known:])])
         # Frequent words turn up early, so a full cache keeps what it has.
         fitting = np.searchsorted(text_bytes(encoded.dictionary)[1], _CACHED_BYTES, "right") - 1
         kept = min(int(fitting), _CACHED_WORDS)
         self._words, self._ids = encoded.dictionary[:kept], ids[:kept]
         return ids.take(encoded.indices[known:])
 
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        parts = [pa.array([], _ID_LISTS)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            strings = words[start : start + _WORDS_PER_CALL].cast(pa.large_string())
-            encodings = self._tokenizer.encode_batch_fast(
-                strings.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A run of letters goes straight to the tokenizer's model, at a fraction of the cost."""
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids, bounds = [], [0]
+        for word in words.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            if _PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in merge(word.translate(spelling))]
+            else:
+                ids += self._encode_whole(word)
+            bounds.append(len(ids))
+        return pa.LargeListArray.from_arrays(bounds, np.array(ids, np.uint32))
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each space or line feed after a character that is surely no space.
+    """The bounds of the texts, and the places inside them where a word has surely ended.
 
-    Those are printable ASCII and the two-byte characters from U+00C0 on.
+    Those lie between a Latin letter and a punctuation mark, and before a space or line feed that
+    follows printable ASCII or a two-byte character from U+00C0 on.
     """
-    solid = (data > 0x20) & (data < 0x7F)
-    solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+
+    def among(values: bytes) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(bytes(b in values for b in range(256))), bool)
+
+    letter = among(_LATIN_LETTERS[:52].encode())
+    solid = among(bytes(range(0x21, 0x7F)))
+    letter = letter | (np.roll(data, 1) == 0xC3) & ~among("×÷".encode())
+    solid = solid | np.roll(among(bytes(range(0xC3, 0xE0))), 1)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    cut[1:-1] = solid[:-1] & among(b" \n")[1:] | letter[:-1] & among(b".,;:!?\")#$%&*")[1:]
     cut[bounds] = True
     return np.flatnonzero(cut)
