@@ -1,8 +1,8 @@
 """Sparse logistic regression on hashed text features, trained by FTRL-proximal.
 
 The update is that of McMahan et al. (2013). In each epoch, every shard of the examples is one
-task that starts from the broadcast state. The shards' objectives are then added up, which averages
-each weight by how much the shards learned about it and applies the L1 penalty to all the evidence.
+task that starts from the broadcast state, and the shards' states are then averaged (iterative
+parameter mixing; McDonald et al., 2010).
 """
 
 from __future__ import annotations
@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 from crosscurrent.llm.batches import text_or_empty, text_slices
 from crosscurrent.runtime import materialize
 
-# The intercept is one more feature, of about the size of the others in a row of unit length.
-_INTERCEPT_VALUE = np.float32(0.1)
 _CHANGES = "shard int, features binary, changes binary"
 
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``i`` has the distinct ``features`` and their ``values`` at ``bounds[i]:bounds[i + 1]``."""
+    """Row ``i`` has distinct ``features`` and their ``values`` at ``bounds[i]:bounds[i + 1]``."""
 
     bounds: np.ndarray
     features: np.ndarray
@@ -54,9 +52,9 @@ class SparseRows:
         totals[filled] = np.add.reduceat(terms, self.bounds[:-1][filled])
         return totals
 
-    def with_unit_length(self, values: np.ndarray) -> SparseRows:
-        lengths = np.sqrt(self.sums(values * values)).repeat(np.diff(self.bounds))
-        return SparseRows(self.bounds, self.features, values / lengths)
+    def with_values(self, values: np.ndarray, row_divisors: np.ndarray) -> SparseRows:
+        divisors = row_divisors.astype(np.float32).repeat(np.diff(self.bounds))
+        return SparseRows(self.bounds, self.features, values / divisors)
 
 
 Featurizer = Callable[[pa.Array], SparseRows]
@@ -131,14 +129,14 @@ class Ftrl:
             learned = dealt.mapInArrow(partial(self._run_epoch, objective, start), _CHANGES)
             for _, features, changes in sorted(learned.collect()):
                 changes = np.frombuffer(changes, np.float32).reshape(-1, 2, outputs)
-                state[np.frombuffer(features, np.int32)] += changes
+                state[np.frombuffer(features, np.int32)] += changes / self.shards
             start.destroy()
         weights = self.weights(state)
         used = np.flatnonzero(weights[:-1].any(axis=1))
-        return LinearModel(objective.dimension, used, weights[used], weights[-1] * _INTERCEPT_VALUE)
+        return LinearModel(objective.dimension, used, weights[used], weights[-1])
 
     def weights(self, state: np.ndarray) -> np.ndarray:
-        """The regularised leader for each coordinate's linear term and root of squared gradients."""
+        """The regularised leader for each coordinate's linear term and gradient norm."""
         linear, root = state[:, 0], state[:, 1]
         shrunk = np.clip(linear, -self.l1, self.l1) - linear
         return shrunk / ((self.beta + root) / self.alpha + self.l2)
@@ -173,13 +171,14 @@ class Ftrl:
 
 
 def _examples(batches: Iterator[pa.RecordBatch], objective: Objective) -> Iterator[tuple]:
+    """Each row's shard, label, features and values; the intercept is one more feature."""
     for batch in batches:
         for part in (batch[rows] for rows in text_slices(batch["text"])):
             rows = objective.featurize(part["text"])
             spans = map(slice, rows.bounds[:-1], rows.bounds[1:])
             for shard, label, own in zip(part["shard"].tolist(), part["label"].tolist(), spans):
                 features = np.append(rows.features[own], objective.dimension)
-                yield shard, label, features, np.append(rows.values[own], _INTERCEPT_VALUE)
+                yield shard, label, features, np.append(rows.values[own], np.float32(1))
 
 
 def sample_per_label(rows: DataFrame, counts: Mapping[int, int], limit: int) -> DataFrame:

@@ -28,7 +28,7 @@ from crosscurrent.llm.ftrl import (
 from crosscurrent.runtime import materialize
 
 UNDETERMINED = "und"
-LEARNER = Ftrl(alpha=2.0, beta=0.05, l1=0.01, l2=0.01, epochs=2)
+LEARNER = Ftrl(alpha=4.0, beta=0.5, l1=0.02, l2=0.01, epochs=2)
 
 _BITS = 17
 _LONGEST_GRAM = 3
@@ -163,7 +163,8 @@ def _guess(spark: SparkSession, classifier: LanguageClassifier) -> Column:
 
 def _tf_idf(idf: np.ndarray, texts: pa.Array) -> SparseRows:
     counts = gram_counts(texts)
-    return counts.with_unit_length((1 + np.log(counts.values)) * idf.take(counts.features))
+    values = (1 + np.log(counts.values)) * idf.take(counts.features)
+    return counts.with_values(values, np.sqrt(counts.sums(values * values)))
 
 
 def _document_frequencies(documents: DataFrame) -> np.ndarray:

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,31 +19,41 @@ from crosscurrent.llm.ftrl import (
     sample_per_label,
     sigmoid,
 )
-from crosscurrent.llm.words import ALPHANUMERIC, scramble, split_words
+from crosscurrent.llm.words import ALPHANUMERIC, hashes, scramble, split_words
 
 _BITS = 20
 _HALF = 1 << (_BITS - 1)
 # Neighbouring words, and pairs that skip one or two words.
 _PAIR_DISTANCES = (1, 2, 3)
+_PAIR_VALUE = np.float32(0.25)
+_STEM_CHARACTERS = 5
 
-LEARNER = Ftrl(alpha=20.0, beta=0.05, l1=0.15, l2=1e-4, epochs=4)
+LEARNER = Ftrl(alpha=3.0, beta=4.0, l1=2.0, l2=0.01, epochs=4)
 
 
 def word_features(texts: pa.Array) -> SparseRows:
-    """The square roots of the shares of hashed words and word pairs in each text.
+    """Which hashed words, word stems and word pairs occur in each text.
 
-    Words and pairs have half of the features each, so the many rare pairs cannot drown a word.
+    Pairs have their own half of the features, so the many rare ones cannot drown a word. Values
+    shrink with the fourth root of the length: enough that a long text does not swamp training,
+    but not so much that a few words in it cease to count.
     """
     words = split_words(texts, ALPHANUMERIC)
-    distinct, places = words.vocabulary()
-    hashed, rows = distinct[places], words.owners.astype(np.uint32) << _BITS
-    keys = [rows | (hashed.astype(np.uint32) & (_HALF - 1))]
+    encoded = words.values.dictionary_encode()
+    spelled, places = encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy()
+    stems = pc.utf8_slice_codeunits(spelled, 0, _STEM_CHARACTERS).cast(pa.large_binary())
+    hashed, rows = hashes(encoded.dictionary)[places], words.owners.astype(np.uint32) << _BITS
+    keys = [rows | _bucket(hashed), rows | _bucket(hashes(stems))[places]]
     for distance in _PAIR_DISTANCES:
-        pairs = (scramble(hashed[:-distance] + distance) + hashed[distance:]).astype(np.uint32)
-        same_text = rows[:-distance] == rows[distance:]
-        keys.append((rows[distance:] | _HALF | (pairs & (_HALF - 1)))[same_text])
-    counts = SparseRows.count(np.concatenate(keys), len(texts), _BITS)
-    return counts.with_unit_length(np.sqrt(counts.values))
+        pairs = _bucket(scramble(hashed[:-distance] + distance) + hashed[distance:])
+        keys.append((rows[distance:] | _HALF | pairs)[rows[:-distance] == rows[distance:]])
+    present = SparseRows.count(np.concatenate(keys), len(texts), _BITS)
+    values = np.where(present.features < _HALF, 1, _PAIR_VALUE)
+    return present.with_values(values, ((words.counts + 50) / 200) ** 0.25)
+
+
+def _bucket(hashed: np.ndarray) -> np.ndarray:
+    return hashed.astype(np.uint32) & (_HALF - 1)
 
 
 def fit_toxicity(
