@@ -97,7 +97,7 @@ def write_cells(blocks: DataFrame, path: str | None = None) -> DataFrame:
     spark = blocks.sparkSession
     path = path or f"{scratch_folder(spark, 'cells')}/blocks"
     with session_settings(spark, _FREE_SHUFFLES):
-        write_blocks(blocks.select("*"), path)
+        write_blocks(blocks, path)
     return spark.read.schema(blocks.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(edges.where("node <> root").distinct())
     while not _are_stars(edges):
         least = edges.groupBy("node").agg(F.min("root").alias("least"))
-        raised = _attach(edges, "root", least).select("node", F.coalesce("least", "root").alias("root"))
+        raised = _attach(edges, "root", least).selectExpr("node", "coalesce(least, root) as root")
         least = raised.groupBy("node").agg(F.min("root").alias("least"))
         siblings = _attach(raised, "node", least).select("root", "least").where("root <> least")
         edges = materialize(least.union(siblings).toDF("node", "root").distinct())
@@ -45,7 +45,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the sets of ``left[i]`` and ``right[i]``; ``labels`` names each set by its least member."""
+    """Join the sets of ``left[i]`` and ``right[i]``; a set's label is its least member."""
     while (apart := labels[left] != labels[right]).any():
         left, right = labels[left[apart]], labels[right[apart]]
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))

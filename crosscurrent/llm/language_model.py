@@ -171,7 +171,7 @@ class KatzModel:
             routed = write_cells(order.ask(pending, partial(_back_off, self._lexicon), _ROUTED))
             terms = terms.union(routed.where("settled").drop("settled"))
             pending = routed.where("not settled")
-        return terms.repartitionById(self._cells, F.col("cell")).mapInArrow(_add_terms, _SCORES)
+        return _by_cell(terms, self._cells).mapInArrow(_add_terms, _SCORES)
 
 
 def fit_katz(documents: DataFrame, path: str, order: int = 2) -> KatzModel:
@@ -186,11 +186,12 @@ def fit_katz(documents: DataFrame, path: str, order: int = 2) -> KatzModel:
     lexicon, shorter = _read_lexicon(spark, path, cells), None
     for n in range(1, order + 1):
         counted = texts.mapInArrow(partial(_count_grams, lexicon, n), BLOCKS)
-        by_cell = counted.repartitionById(cells, F.col("cell"))
-        write_cells(by_cell.mapInArrow(partial(_add_counts, n), _GRAM_CELLS), f"{path}/order={n}/grams")
+        grams = _by_cell(counted, cells).mapInArrow(partial(_add_counts, n), _GRAM_CELLS)
+        write_cells(grams, f"{path}/order={n}/grams")
         current = _Order(spark, path, n, cells)
-        by_cell = _context_masses(lexicon, current, shorter).repartitionById(cells, F.col("cell"))
-        write_cells(by_cell.mapInArrow(partial(_normalise, n), BLOCKS), f"{current.folder}/contexts")
+        masses = _context_masses(lexicon, current, shorter)
+        contexts = _by_cell(masses, cells).mapInArrow(partial(_normalise, n), BLOCKS)
+        write_cells(contexts, f"{current.folder}/contexts")
         shorter = current
     shape = spark.range(1, numPartitions=1).select(F.lit(order), F.lit(cells))
     shape.toDF("order", "cells").write.parquet(f"{path}/shape")
@@ -202,6 +203,10 @@ def _read_lexicon(spark: SparkSession, path: str, cells: int) -> Broadcast:
     return share(spark, build_lexicon(frequent, cells))
 
 
+def _by_cell(blocks: DataFrame, cells: int) -> DataFrame:
+    return blocks.repartitionById(cells, F.col("cell"))
+
+
 def _look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The table's other columns for each key, and zeros for a key that it lacks."""
     rows = pc.index_in(pa.array(row_hashes(keys)), pa.array(row_hashes(table[: len(keys)])))

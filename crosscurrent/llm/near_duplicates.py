@@ -26,6 +26,7 @@ from crosscurrent.operators.skew import SaltedLookup
 from crosscurrent.runtime import materialize, store
 
 _ROWS_PER_TASK = 1 << 17
+_FORESTS_PER_TASK = 4
 _TYPICAL_BUCKET = 256
 _MAX_AGREEING_BLOCKS = 4
 
@@ -76,7 +77,7 @@ def block_masks(n_fingerprints: int, radius: int) -> list[int]:
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = 2048) -> DataFrame:
-    """Pairs that connect the distinct ``fingerprint`` values just as all pairs within ``radius`` do.
+    """Pairs that connect distinct ``fingerprint`` values as all pairs within ``radius`` would.
 
     Each task returns a spanning forest of what it finds, so a dense cluster never becomes all of
     its pairs. Every pair of a bucket's shards is searched; nothing is capped.
@@ -117,8 +118,12 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = 2048)
 
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(count * len(masks) / _ROWS_PER_TASK))
-    grouped = tiled.withColumn("group", F.pmod("tree", F.lit(4 * tasks))).repartition(tasks, "group")
-    return grouped.groupBy("group").applyInArrow(search, "fingerprint long, neighbour long")
+    return (
+        tiled.withColumn("forest", F.pmod("tree", F.lit(_FORESTS_PER_TASK * tasks)))
+        .repartition(tasks, "forest")
+        .groupBy("forest")
+        .applyInArrow(search, "fingerprint long, neighbour long")
+    )
 
 
 def near_duplicate_groups(
@@ -135,16 +140,17 @@ def near_duplicate_groups(
     signed = store(documents.select("doc_id", fingerprint), "fingerprints")
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(hamming_links(distinct, radius)).toDF("fingerprint", "root")
-    members = materialize(
-        distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    )
+    root = F.coalesce("root", "fingerprint")
+    members = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", root))
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = SaltedLookup(members, ["root"]).join(members, names, "root", ["fingerprint"])
     groups = SaltedLookup(signed, ["fingerprint"]).join(signed, named, "fingerprint", ["doc_id"])
     return groups.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, radius: int = 3
+) -> DataFrame:
     """The document with the least id of each group, with all of its columns.
 
     Of rows that share that id, the one whose text sorts first stays. Rows without an id go.

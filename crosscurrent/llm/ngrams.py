@@ -61,7 +61,8 @@ class Lexicon:
 
     def home(self, grams: np.ndarray) -> np.ndarray:
         """The one cell that holds each n-gram."""
-        return (self.cell_of(grams[:-1]) + self.cell_of(grams[-1:]) % self._fan(grams[:-1])) % self.cells
+        contexts, words = grams[:-1], grams[-1:]
+        return (self.cell_of(contexts) + self.cell_of(words) % self._fan(contexts)) % self.cells
 
     def context_cells(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a context's number and a cell that may hold n-grams with that context."""

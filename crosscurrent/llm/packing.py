@@ -31,7 +31,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class Slots(NamedTuple):
-    """Places for ``n_pieces`` pieces of one length, ``per_sequence`` to each of a run of sequences."""
+    """Places for ``n_pieces`` pieces of one length, ``per_sequence`` in each of a run."""
 
     length: int
     first_rank: int

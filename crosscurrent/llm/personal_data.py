@@ -17,7 +17,7 @@ from crosscurrent.llm.spans import find_matches, let, replace_spans
 from crosscurrent.llm.weak_supervision import WeakModel, fit_weak_model
 from crosscurrent.runtime import materialize
 
-_PREVIOUS_WORD_BUCKETS = 32
+_WORD_BUCKETS = 32
 
 
 def _by_kind(match: Column, test: Callable[[Kind], Column | None]) -> Column:
@@ -84,15 +84,14 @@ def _features(match: Column) -> Column:
     return F.concat(
         _one_hot(_kind_number(match), len(KINDS)),
         F.array(*shape).cast("array<int>"),
-        _one_hot(F.crc32(previous.cast("binary")) % _PREVIOUS_WORD_BUCKETS + 1, _PREVIOUS_WORD_BUCKETS),
+        _one_hot(F.crc32(previous.cast("binary")) % _WORD_BUCKETS + 1, _WORD_BUCKETS),
     )
 
 
 def candidates(text: Column | str = "text") -> Column:
     """Every proposed span of a text with its ``votes`` and ``features``, by kind and then start."""
-    matches = find_matches(text_or_empty(text), {name: kind.pattern for name, kind in KINDS.items()})
     return F.transform(
-        matches,
+        find_matches(text_or_empty(text), {name: kind.pattern for name, kind in KINDS.items()}),
         lambda match: F.struct(
             *(match[field].alias(field) for field in ("kind", "start", "end")),
             F.array(*(labeler(match) for labeler in LABELERS)).alias("votes"),
@@ -110,7 +109,9 @@ def accepted(proposed: Column, model: WeakModel) -> Column:
     """
     certain_kinds = [name for name, kind in KINDS.items() if kind.certain]
     form = LABELERS.index(_well_formed)
-    supported = F.filter(proposed, lambda c: (c["votes"][form] >= 0) & (F.array_max(c["votes"]) > 0))
+    supported = F.filter(
+        proposed, lambda span: (span["votes"][form] >= 0) & (F.array_max(span["votes"]) > 0)
+    )
     scored = F.transform(
         supported,
         lambda span: F.struct(
@@ -134,10 +135,12 @@ def find_personal_data(documents: DataFrame) -> tuple[DataFrame, WeakModel]:
 
 
 def redact_personal_data(documents: DataFrame, model: WeakModel) -> DataFrame:
-    """The same rows and columns, with each span in ``text`` replaced by its kind, as ``[EMAIL]``."""
+    """The same rows and columns, with each span in ``text`` replaced by a tag like ``[IP]``."""
 
     def label(span: Column) -> Column:
         return F.format_string("[%s]", F.upper(span["kind"]))
 
-    spans = accepted(candidates(), model)
-    return documents.withColumn("text", let(spans, lambda s: replace_spans(F.col("text"), s, label)))
+    def redact(spans: Column) -> Column:
+        return replace_spans(F.col("text"), spans, label)
+
+    return documents.withColumn("text", let(accepted(candidates(), model), redact))

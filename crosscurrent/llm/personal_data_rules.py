@@ -49,7 +49,9 @@ def _digits(value: Column) -> Column:
 def _passes_luhn(value: Column) -> Column:
     from_right = F.split(F.reverse(_digits(value)), "").cast("array<int>")
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(from_right, lambda digit, i: F.when(i % 2 == 1, doubled[digit]).otherwise(digit))
+    terms = F.transform(
+        from_right, lambda digit, i: F.when(i % 2 == 1, doubled[digit]).otherwise(digit)
+    )
     total = F.aggregate(terms, F.lit(0), lambda total, term: total + term)
     return F.length(_digits(value)).between(13, 19) & (total % 10 == 0)
 
@@ -137,6 +139,8 @@ KINDS = {
 }
 
 # Words that announce a number or a title that belongs to a thing and not to a person.
-COUNTER_CUE = _leads_in("build code doi invoice isbn model order part release serial sku version", 8)
+COUNTER_CUE = _leads_in(
+    "build code doi invoice isbn model order part release serial sku version", reach=8
+)
 # The same digit throughout, as in a form's sample entry.
 FILLER = r"^[^0-9]*+([0-9])(?:[^0-9]*+\1){6,}+$"

@@ -30,7 +30,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents; dealt out over the cores if their files are too small to be split as far."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    shares, cores = input_bytes(documents) // _BYTES_WORTH_A_CORE, spark.sparkContext.defaultParallelism
+    shares = input_bytes(documents) // _BYTES_WORTH_A_CORE
+    cores = spark.sparkContext.defaultParallelism
     return documents.repartition(min(shares, cores)) if 1 < shares < 2 * cores else documents
 
 
@@ -140,9 +141,11 @@ def _in_fold(fold: int, of: int) -> Column:
 def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Counts and a digest of the ``base`` spans, and all ``spans`` as text."""
 
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def as_text(spans: str) -> Column:
-        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(parts, ",")
+        return F.array_join(F.transform(spans, spelled), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")

@@ -40,7 +40,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def scan_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
         bases = F.slice(scan(totals, F.lit(0)), 1, F.size(blocks))
-        return F.zip_with(blocks, bases, lambda part, base: F.slice(scan(part, base), 1, _SCAN_BLOCK))
+        scanned = F.zip_with(blocks, bases, scan)
+        return F.transform(scanned, lambda block: F.slice(block, 1, _SCAN_BLOCK))
 
     return F.flatten(let(let(values, in_blocks), scan_blocks))
 

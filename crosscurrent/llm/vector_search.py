@@ -71,9 +71,8 @@ def top_inner_products(
         .cogroup(tiles(candidates, "column", candidate_blocks, "row", query_blocks))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(side: DataFrame, max_numbers: int, max_rows: int) -> tuple[DataFrame, int]:

@@ -77,9 +77,9 @@ def estimate_reliabilities(patterns: DataFrame, n_labelers: int) -> tuple[float,
     for _ in range(_MAX_ITERATIONS):
         right = _sigmoid(F.col("vote") * _dot(F.col("votes"), _log_odds(reliabilities)))
         hits = F.sum(F.col("count") * right) + _PRIOR_RELIABILITY * _PRIOR_VOTES
-        shares = dict(ballots.groupBy("labeler").agg(hits / (F.sum("count") + _PRIOR_VOTES)).collect())
-        previous = reliabilities
-        reliabilities = tuple(max(0.5, shares.get(i, _PRIOR_RELIABILITY)) for i in range(n_labelers))
+        share = F.greatest(hits / (F.sum("count") + _PRIOR_VOTES), F.lit(0.5))
+        previous, shares = reliabilities, dict(ballots.groupBy("labeler").agg(share).collect())
+        reliabilities = tuple(shares.get(i, _PRIOR_RELIABILITY) for i in range(n_labelers))
         if math.dist(previous, reliabilities) < _TOLERANCE:
             break
     return reliabilities
