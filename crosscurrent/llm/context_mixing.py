@@ -19,6 +19,7 @@ from crosscurrent.llm.batches import bounds_of, enumerate_runs
 _FREQUENCY_BITS, _WEIGHT_BITS = 20, 5
 _ORDER1_SLOTS, _ORDER2_SLOTS = 32, 4
 _RELEARN_AFTER_STEPS = (2, 12, 96)
+_WEIGHT_ITERATIONS = 3
 _NEVER = np.iinfo(np.int32).max
 
 TOTAL_BITS = _FREQUENCY_BITS + 2 * _WEIGHT_BITS
@@ -40,21 +41,28 @@ class _Followers:
         n_contexts: int,
         n_slots: int,
         lower_bits: int,
-        lower_start: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        lower: Callable[[np.ndarray, np.ndarray], Intervals],
     ):
         pairs, counts = np.unique(contexts.astype(np.int64) << 32 | ids, return_counts=True)
         pairs, counts = pairs[counts > 1], counts[counts > 1]
         known, sizes = np.unique(pairs >> 32, return_counts=True)
         most_first = np.lexsort((-counts, pairs >> 32))
         kept = np.sort(most_first[enumerate_runs(sizes)[1] < n_slots - 1])
-        context, follower, credit = pairs[kept] >> 32, pairs[kept] & _NEVER, counts[kept] - 1
+        context, follower = pairs[kept] >> 32, pairs[kept] & _NEVER
         sizes = np.minimum(sizes, n_slots - 1)
-        row, place = enumerate_runs(sizes)
-        row_credit = np.add.reduceat(credit, bounds_of(sizes)[:-1])
-        claimed = (row_credit << _WEIGHT_BITS) // np.bincount(contexts, minlength=1)[known]
-        extra = (claimed[row] << lower_bits) * credit // row_credit[row]
+        (row, place), firsts = enumerate_runs(sizes), bounds_of(sizes)[:-1]
+        lower_start, lower_width = lower(context, follower)
+        totals = np.bincount(contexts, minlength=1)[known]
+        # A follower earns its count less one, and less what the lower order's weight gives it.
+        credit = discounted = counts[kept] - 1
+        for _ in range(_WEIGHT_ITERATIONS):
+            rest = totals - np.add.reduceat(credit, firsts)
+            credit = np.maximum(discounted - (rest[row] * lower_width >> lower_bits), 0)
+        row_credit = np.add.reduceat(credit, firsts)
+        claimed = (row_credit << _WEIGHT_BITS) // totals
+        extra = (claimed[row] << lower_bits) * credit // np.maximum(row_credit, 1)[row]
         before = bounds_of(extra)
-        below = before[:-1] - before[np.arange(len(row)) - place]
+        below = before[:-1] - before[firsts][row]
         weights = (1 << _WEIGHT_BITS) - np.append(0, claimed).astype(np.int32)
 
         def table(values: np.ndarray, first: int, unused: int) -> np.ndarray:
@@ -63,7 +71,7 @@ class _Followers:
             return slots.reshape(-1)
 
         self.ids = table(follower, -1, _NEVER)
-        self._starts = table(weights[row + 1] * lower_start(context, follower) + below, 0, _NEVER)
+        self._starts = table(weights[row + 1] * lower_start + below, 0, _NEVER)
         self._below, self._extra = table(below, 0, 0), table(extra, 0, 0)
         self._weights = weights.repeat(n_slots)
         self._strides = [n_slots >> shift for shift in range(1, n_slots.bit_length())]
@@ -138,15 +146,15 @@ class ContextMixer:
         self._starts = np.cumsum(self._widths, dtype=np.int32) - self._widths
         self._ids_by_point = None
 
-        def order0_start(_: np.ndarray, followers: np.ndarray) -> np.ndarray:
-            return self._order0(followers)[0]
+        def order0(_: np.ndarray, followers: np.ndarray) -> Intervals:
+            return self._order0(followers)
 
-        def order1_start(pairs: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        def order1(pairs: np.ndarray, followers: np.ndarray) -> Intervals:
             slots = self._order1.slots_of_ids(self._order1.ids[pairs], followers)
-            return self._order1.mix(slots, followers, self._order0(followers))[0]
+            return self._order1.mix(slots, followers, self._order0(followers))
 
         self._order1 = _Followers(
-            previous, ids, self._alphabet, _ORDER1_SLOTS, _FREQUENCY_BITS, order0_start
+            previous, ids, self._alphabet, _ORDER1_SLOTS, _FREQUENCY_BITS, order0
         )
         pairs = self._pair_contexts(self._order1.slots_of_ids(previous, ids), ids)
         pairs, self._pairs = np.split(np.pad(pairs, (lanes, 0)), [len(ids)])
@@ -156,5 +164,5 @@ class ContextMixer:
             len(self._order1.ids),
             _ORDER2_SLOTS,
             _FREQUENCY_BITS + _WEIGHT_BITS,
-            order1_start,
+            order1,
         )

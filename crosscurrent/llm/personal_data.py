@@ -18,6 +18,8 @@ from crosscurrent.llm.weak_supervision import WeakModel, fit_weak_model
 from crosscurrent.runtime import materialize
 
 _WORD_BUCKETS = 32
+# Clear of one half, so that a tied vote reports nothing.
+_MIN_PROBABILITY = 0.6
 
 
 def _by_kind(match: Column, test: Callable[[Kind], Column | None]) -> Column:
@@ -105,7 +107,7 @@ def accepted(proposed: Column, model: WeakModel) -> Column:
 
     A well-formed email, IP address, card or international phone number is ``certain`` and always
     reported. Any other candidate is reported if it fails no check, some labeler speaks for it and
-    the classifier finds it more likely than not.
+    the classifier finds it likely.
     """
     certain_kinds = [name for name, kind in KINDS.items() if kind.certain]
     form = LABELERS.index(_well_formed)
@@ -120,7 +122,7 @@ def accepted(proposed: Column, model: WeakModel) -> Column:
             model.probability(span["votes"], span["features"]).alias("probability"),
         ),
     )
-    return F.filter(scored, lambda span: span["certain"] | (span["probability"] > 0.5))
+    return F.filter(scored, lambda span: span["certain"] | (span["probability"] > _MIN_PROBABILITY))
 
 
 def find_personal_data(documents: DataFrame) -> tuple[DataFrame, WeakModel]:

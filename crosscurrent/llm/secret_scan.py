@@ -37,13 +37,14 @@ _FIXED_POINT = 1 << 32
 
 KNOWN_FORMS = ("assign", "access", "hex")
 
-# Java patterns for strings that look random but give nothing away.
+# Java patterns for strings that look random but give nothing away: placeholders, keyboard runs,
+# UUIDs, integrity hashes, and identifiers or paths that are made of words.
 ALLOW_LIST = (
     r"(?i)example|sample|dummy|placeholder|changeme|x{6}",
     r"(?i)abcdefgh|01234567|12345678|qwertyui",
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[/_-]++\p{Alnum}{0,4}+(?![a-z])|[/_-])++[0-9]{0,4}$",
+    r"^(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}+|[/_-]\p{Alnum}{1,3}+(?!\p{Alnum})|[/_-])++[0-9]{0,4}$",
 )
 
 
