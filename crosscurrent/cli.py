@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from crosscurrent.jobs import incremental, intake, studies
 from crosscurrent.operators import series_models
+from crosscurrent.operators.findings import member_summary
 from crosscurrent.operators.panel_views import wide_cells
 from crosscurrent.plans.index import named_queries
 from crosscurrent.plans.inputs import read_bars, read_feed, read_panels
 from crosscurrent.runtime import create_session, local_settings
 from crosscurrent.sources import stores
 from crosscurrent.sources.csv_trees import write_series_files
-from crosscurrent.sources.file_trees import read_raw_tree
+from crosscurrent.sources.raw_tree import read_raw_tree
 from crosscurrent.sources.tables import SCHEMAS, read_table, read_tables
 from crosscurrent.sources.wide_tables import write_wide_tables
 from crosscurrent.streaming import arrivals, live
@@ -34,8 +35,8 @@ _STORES = {
 _OPTIONS = {
     "data": {"help": "folder that holds the input tables"},
     "out": {"help": "where the result is written"},
-    "mode": {"choices": ["errorifexists", "overwrite"], "help": "what to do about earlier tables"},
-    "raw": {"help": "root of a raw tree, <ticker>/<file>.csv"},
+    "mode": {"choices": ["errorifexists", "overwrite"], "help": "whether earlier output may go"},
+    "raw": {"help": "root of a raw tree, <ticker>/<file>.csv, or of landed quotes"},
     "processed": {"help": "root of a processed tree"},
     "models": {"help": "models stored by the train command"},
     "quotes": {"help": "Parquet files with the columns of feed_quotes"},
@@ -59,9 +60,25 @@ def audit(spark, raw, out, mode="errorifexists") -> None:
     report.write.parquet(f"{out}/report", mode=mode)
 
 
-def preprocess(spark, data, raw, processed) -> None:
-    """Clean, fill and convert every file of a raw tree into a processed tree."""
-    intake.preprocess_tree(raw, processed, *read_tables(spark, data, "series_catalog", "fx_quotes"))
+def preprocess(spark, data, raw, processed, out=None, mode="errorifexists") -> None:
+    """Clean, fill and convert every file of a raw tree; lists the files that it skips."""
+    static = read_tables(spark, data, "series_catalog", "fx_quotes")
+    _deliver(intake.preprocess_tree(raw, processed, *static, mode), out, mode)
+
+
+def prepare(
+    spark,
+    data,
+    raw,
+    processed,
+    start=intake.STUDY_START,
+    end=intake.STUDY_END,
+    out=None,
+    mode="errorifexists",
+) -> None:
+    """Land a period's quotes and preprocess the landed files; lists the files that it skips."""
+    inputs = read_tables(spark, data, "feed_quotes", "series_catalog", "fx_quotes")
+    _deliver(intake.land_and_preprocess(*inputs, raw, processed, start, end, mode), out, mode)
 
 
 def load(spark, processed, out=None, mode="errorifexists") -> None:
@@ -69,26 +86,34 @@ def load(spark, processed, out=None, mode="errorifexists") -> None:
     _deliver(intake.load_processed(spark, processed), out, mode)
 
 
-def publish(spark, data, out) -> None:
+def publish(spark, data, out, mode="errorifexists") -> None:
     """Write each series' bars as one date-sorted CSV."""
-    write_series_files(read_bars(spark, data), out)
+    write_series_files(read_bars(spark, data), out, mode)
 
 
-def export(spark, data, out) -> None:
+def export(spark, data, out, mode="errorifexists") -> None:
     """Write each study as one wide CSV."""
-    write_wide_tables(wide_cells(read_panels(spark, data)), out)
+    write_wide_tables(wide_cells(read_panels(spark, data)), out, mode)
 
 
-def describe(spark, data, out, mode="errorifexists") -> None:
-    """Run the descriptive analysis of every study."""
-    inputs = read_tables(spark, data, "feed_quotes", "studies")
-    studies.describe_studies(*inputs, out, mode).write.parquet(f"{out}/summary", mode=mode)
+def describe(spark, data, out, processed=None, mode="errorifexists") -> None:
+    """Run the descriptive analysis on a processed tree, in USD, or else on the feed as quoted."""
+    baskets = read_table(spark, data, "studies")
+    if processed:
+        summary = studies.describe_processed(processed, baskets, out, mode)
+    else:
+        tables = studies.describe_studies(read_bars(spark, data), baskets, out, mode)
+        summary = member_summary(tables)
+    summary.write.parquet(f"{out}/summary", mode=mode)
 
 
-def predict(spark, data, out=None, mode="errorifexists") -> None:
-    """Run the predictive analysis: each model's errors on its own series and on its targets."""
-    inputs = read_tables(spark, data, "feed_quotes", "studies")
-    _deliver(studies.evaluate_forecasts(*inputs), out, mode)
+def predict(spark, data, processed=None, out=None, mode="errorifexists") -> None:
+    """Run the predictive analysis on a processed tree, in USD, or else on the feed as quoted."""
+    baskets = read_table(spark, data, "studies")
+    if processed:
+        _deliver(studies.evaluate_processed(processed, baskets), out, mode)
+    else:
+        _deliver(studies.evaluate_forecasts(read_bars(spark, data), baskets), out, mode)
 
 
 def train(spark, data, models, mode="errorifexists") -> None:
@@ -97,10 +122,11 @@ def train(spark, data, models, mode="errorifexists") -> None:
 
 
 def score(spark, data, models, out=None, mode="errorifexists") -> None:
-    """Predict every day's scaled close with the stored models."""
+    """Predict every day's close, scaled and as a price, with the stored models."""
     rows = series_models.with_stored_models(read_bars(spark, data), spark.read.parquet(models))
-    scored = series_models.score(rows).select("ticker", "trade_date", "label", "prediction")
-    _deliver(scored, out, mode)
+    scored = series_models.score(rows)
+    price = series_models.as_price(scored.prediction).alias("predicted_close")
+    _deliver(scored.select("ticker", "trade_date", "label", "prediction", price), out, mode)
 
 
 def influence(spark, data, out, raw=None, mode="errorifexists") -> None:
@@ -116,6 +142,13 @@ def update(spark, table, quotes, out) -> None:
     apply(open_table(spark, out), spark.read.schema(SCHEMAS["feed_quotes"]).parquet(quotes))
 
 
+def compact(spark, table, out) -> None:
+    """Rewrite a stored table as one snapshot, and print the folders that it no longer needs."""
+    stored = _STORES[table][0](spark, out)
+    stored.compact()
+    print(*stored.superseded(), sep="\n")
+
+
 def stream(spark, table, quotes, out, checkpoint, every=None) -> None:
     """Keep a table of its own current from the quote files that land in a folder."""
     open_table, _, job = _STORES[table]
@@ -148,9 +181,9 @@ def query(spark, name, data, out=None, mode="errorifexists") -> None:
 
 
 _COMMANDS = (
-    *(land, audit, preprocess, load, publish, export),
+    *(land, audit, preprocess, prepare, load, publish, export),
     *(describe, predict, train, score, influence, query),
-    *(update, stream, stream_monitor, stream_usd, stream_files),
+    *(update, compact, stream, stream_monitor, stream_usd, stream_files),
 )
 
 

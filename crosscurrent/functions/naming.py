@@ -23,6 +23,10 @@ HEADER_WORDS = {
 
 # File systems allow 255 bytes per name, of which the partition column's own name takes some.
 _MAX_NAME_BYTES = 230
+# Printable ASCII that neither looks encoded nor like Spark's stand-in for an empty value.
+_PLAIN_VALUE = r"^(?!~|__HIVE)\p{Print}+\z"
+# What stands in a raw tree for text that a name cannot hold. The first keeps "", "." and "..".
+_RAW_ESCAPES = {"%--": "", "%2F": "/", "%00": "\0", "%25": "%"}
 
 
 def is_dropped_header(header: Column) -> Column:
@@ -51,3 +55,36 @@ def fit_for_disk(name: Column) -> Column:
     stand_in = F.concat(F.substring(printable, 1, 40), F.lit("~"), F.sha1(name))
     fits = (printable == name) & (escaped_length <= _MAX_NAME_BYTES)
     return F.when(fits, name).otherwise(stand_in)
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undo the ``%XX`` escapes of a URI or a partition folder; text with a stray ``%`` stays."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def to_partition_value(ticker: Column) -> Column:
+    """The ticker itself if every locale can write it, and otherwise ``~`` and its UTF-8 in hex."""
+    return F.when(ticker.rlike(_PLAIN_VALUE), ticker).otherwise(F.concat(F.lit("~"), F.hex(ticker)))
+
+
+def from_partition_value(folder: Column, column: str) -> Column:
+    """The value in a folder name ``<column>=<value>``; any other name is itself the value."""
+    value = percent_decoded(F.substr(folder, F.lit(len(column) + 2)))
+    if column == "ticker":
+        spelled_out = F.when(value.startswith("~"), F.unhex(F.substr(value, F.lit(2))))
+        value = F.coalesce(spelled_out.cast("string"), value)
+    return F.when(folder.startswith(f"{column}="), value).otherwise(folder)
+
+
+def to_raw_name(name: Column) -> Column:
+    """A ticker or file name as a raw tree holds it: unchanged wherever a file system allows."""
+    guarded = F.regexp_replace(name, f"(?={'|'.join(_RAW_ESCAPES)})%", "%25")
+    escaped = F.regexp_replace(F.regexp_replace(guarded, "/", "%2F"), r"\x00", "%00")
+    return F.regexp_replace(escaped, r"^(?=\.{0,2}\z|ticker=)", "%--")
+
+
+def from_raw_name(name: Column) -> Column:
+    """The inverse of ``to_raw_name``."""
+    for escape, text in _RAW_ESCAPES.items():
+        name = F.replace(name, F.lit(escape), F.lit(text))
+    return name

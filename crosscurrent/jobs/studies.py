@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.columns import BAR_KEY, MEASURES
-from crosscurrent.jobs.intake import preprocess_files
+from crosscurrent.jobs.intake import processed_rows
 from crosscurrent.models.trees import Boosting
 from crosscurrent.operators import (
     causality,
     correlation,
     dynamic_correlation,
+    findings,
     rolling,
     series_models,
     summaries,
@@ -21,24 +22,28 @@ from crosscurrent.operators import (
 )
 from crosscurrent.operators.calendars import fill_calendar
 from crosscurrent.operators.cleaning import feed_bars
+from crosscurrent.operators.currency import has_prices
 from crosscurrent.operators.panel_views import member_days, trends
 from crosscurrent.operators.panels import StudyPanels, shared_day_returns
 from crosscurrent.operators.versions import latest_per_key
 from crosscurrent.runtime import materialize, run_concurrently
+from crosscurrent.sources.csv_trees import read_processed_tree, write_processed_tree
 
 
 def describe_studies(
-    feed: DataFrame, studies: DataFrame, root: str, mode: str = "errorifexists"
-) -> DataFrame:
-    """Write every descriptive table to its folder under ``root`` and summarise each member.
+    bars: DataFrame, studies: DataFrame, root: str, mode: str = "errorifexists"
+) -> dict[str, DataFrame]:
+    """Write every descriptive table to its folder under ``root``, and return them by name.
 
     Bars, returns and fitted models are computed once and shared by the tables that need them.
+    The panels' ``spans`` are returned beside the stored tables.
     """
-    panels = StudyPanels.materialized(feed, studies)
-    returns = materialize(panels.returns())
+    spark, panels = bars.sparkSession, StudyPanels.materialized(studies, bars)
+    returns, written = materialize(panels.returns()), {}
 
     def write(name: str, table: DataFrame) -> None:
         table.write.parquet(f"{root}/{name}", mode=mode)
+        written[name] = spark.read.schema(table.schema).parquet(f"{root}/{name}")
 
     def write_garch_family() -> None:
         margins = materialize(volatility.fit_garch(returns))
@@ -57,26 +62,49 @@ def describe_studies(
         "daily_returns": member_days(returns, ["daily_return"]),
         "describe_returns": summaries.describe_panel_returns(returns),
     }
-    spark, writes = feed.sparkSession, [partial(write, *named) for named in tables.items()]
+    writes = [partial(write, *named) for named in tables.items()]
     run_concurrently(spark, [write_garch_family, *writes])
-    described, matrix = (
-        spark.read.schema(tables[name].schema).parquet(f"{root}/{name}")
-        for name in ("describe_returns", "close_correlation_matrix")
-    )
-    return _member_summary(panels.spans, described, matrix)
+    return written | {"spans": panels.spans}
+
+
+def describe_processed(
+    processed_root: str, studies: DataFrame, root: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """``describe_studies`` on a processed tree, with every member's findings in one row.
+
+    Days without four prices, such as those before a currency's first rates, are left out of the
+    series and counted in ``n_dropped_days``. A study without panel days still has its rows.
+    """
+    rows = materialize(read_processed_tree(studies.sparkSession, processed_root))
+    tables = describe_studies(_priced_days(rows), studies, root, mode)
+    dropped = rows.where(~has_prices()).groupBy("ticker").agg(F.count("*").alias("n_dropped_days"))
+    return findings.member_findings(studies, dropped, tables)
 
 
 def evaluate_forecasts(
-    feed: DataFrame, studies: DataFrame, boosting: Boosting = Boosting()
+    bars: DataFrame, studies: DataFrame, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Train a model per series and score it on its own and on its targets' held-out days."""
-    trained = series_models.train_once(feed_bars(feed), boosting)
+    trained = series_models.train_once(bars, boosting)
     own = trained.withColumns(dict.fromkeys(("target_ticker", "driver"), F.col("ticker")))
-    predictions = series_models.transfer(trained, studies).unionByName(
+    predictions = series_models.transfer(trained, trained, studies).unionByName(
         series_models.score_held_out(own, "target_ticker", "driver")
     )
+    naive = own.groupBy("target_ticker").agg(F.max(series_models.naive_rmse()).alias("naive_rmse"))
     metrics = series_models.held_out_metrics(predictions, "driver", "target_ticker")
-    return metrics.withColumnsRenamed({"driver": "model_ticker", "target_ticker": "test_ticker"})
+    return metrics.join(naive, "target_ticker", "left").select(
+        F.col("driver").alias("model_ticker"),
+        F.col("target_ticker").alias("test_ticker"),
+        *("n_examples", "n_test", "naive_rmse", "rmse", "mae", "r2"),
+    )
+
+
+def evaluate_processed(
+    processed_root: str, studies: DataFrame, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """``evaluate_forecasts`` on the days of a processed tree that have four prices."""
+    rows = read_processed_tree(studies.sparkSession, processed_root)
+    return evaluate_forecasts(_priced_days(rows), studies, boosting)
 
 
 def store_models(
@@ -102,7 +130,8 @@ def measure_influence(
     Writes ``processed`` and ``aligned_returns`` under ``root``. Holes between files are not
     filled, so a panel's rows need not be consecutive days.
     """
-    processed = preprocess_files(files, catalog, fx_quotes, f"{root}/processed")
+    processed = materialize(processed_rows(files, catalog, fx_quotes))
+    write_processed_tree(processed, f"{root}/processed", mode)
     series = latest_per_key(processed.dropna(subset=MEASURES), BAR_KEY, ["landed_at", "file_id"])
     returns = shared_day_returns(studies, series)
     returns.write.parquet(f"{root}/aligned_returns", mode=mode)
@@ -110,16 +139,7 @@ def measure_influence(
     return causality.influence(stored)
 
 
-def _member_summary(spans: DataFrame, described: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Per study and member: its return statistics and its close's correlation with the target."""
-    with_target = matrix.toDF("study_id", "ticker", "target_ticker", "close_corr")
-    members = with_target.join(spans, ["study_id", "target_ticker"])
-    return members.join(described, ["study_id", "ticker"]).select(
-        "study_id",
-        "ticker",
-        (F.col("ticker") == F.col("target_ticker")).alias("is_target"),
-        F.col("n_days").cast("long"),
-        F.col("mean_value").alias("mean_return"),
-        F.col("stddev_value").alias("stddev_return"),
-        "close_corr",
-    )
+def _priced_days(processed: DataFrame) -> DataFrame:
+    """One row per ticker and day; where sources overlap, the one whose name sorts last wins."""
+    priced = processed.where(has_prices() & F.col("trade_date").isNotNull())
+    return latest_per_key(priced, BAR_KEY, ["source", *MEASURES])

@@ -6,14 +6,15 @@ A study's members are its target and its distinct, non-null drivers.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosscurrent.columns import BAR_KEY, BAR_VERSION, MEASURES
+from crosscurrent.columns import BAR_KEY, MEASURES
 from crosscurrent.operators.calendars import date_bounds, fill_calendar
-from crosscurrent.operators.cleaning import complete_quotes, feed_bars
+from crosscurrent.operators.cleaning import feed_bars
 from crosscurrent.operators.packing import cut, pack
 from crosscurrent.operators.series import filled_returns, with_returns
 from crosscurrent.operators.skew import SaltedLookup
@@ -92,35 +93,30 @@ class StudyPanels:
     """
 
     studies: DataFrame
+    # Any table with one row per ticker and day, such as a stored one.
     bars: DataFrame
-    # The studies that have panel days, with their ``first_date`` and ``n_days``.
-    spans: DataFrame
-    lookup: SaltedLookup
-
-    @classmethod
-    def from_bars(
-        cls, studies: DataFrame, bars: DataFrame, bounds: DataFrame | None = None
-    ) -> StudyPanels:
-        """Panels of any table with one row per ticker and day, such as a stored one."""
-        lookup = member_lookup(studies)
-        spans = _spans(studies, date_bounds(bars) if bounds is None else bounds, lookup)
-        return cls(studies, bars, spans, lookup)
+    # The studies that have panel days, with ``first_date`` and ``n_days``, if found beforehand.
+    spans: DataFrame | None = None
 
     @classmethod
     def from_feed(cls, feed: DataFrame, studies: DataFrame) -> StudyPanels:
-        """Date bounds come straight from the quotes, which spares them the shuffle into bars."""
-        feed = members_only(feed, studies)
-        return cls.from_bars(studies, feed_bars(feed), date_bounds(complete_quotes(feed)))
+        return cls(studies, feed_bars(members_only(feed, studies)))
 
     @classmethod
-    def materialized(cls, feed: DataFrame, studies: DataFrame) -> StudyPanels:
+    def materialized(cls, studies: DataFrame, bars: DataFrame) -> StudyPanels:
         """Panels whose bars and spans are computed once, for a job with many outputs."""
-        panels = cls.from_bars(studies, materialize(feed_bars(feed).drop(*BAR_VERSION)))
-        return replace(panels, spans=materialize(panels.spans))
+        bars = materialize(bars.select(*BAR_KEY, *MEASURES))
+        spans = _spans(studies, date_bounds(bars), member_lookup(studies))
+        return cls(studies, bars, materialize(spans))
+
+    @cached_property
+    def lookup(self) -> SaltedLookup:
+        return member_lookup(self.studies)
 
     def align(self, series: DataFrame, values: Sequence[str]) -> DataFrame:
         """A packed row per study and member, with the gap-free ``series`` cut to the panel."""
-        return self._fetch(study_members(self.spans), pack(series, values), "ticker", values)
+        packed, spans = self._pack(series, values)
+        return self._fetch(study_members(spans), packed, "ticker", values)
 
     def levels(self, measures: Sequence[str] = MEASURES) -> DataFrame:
         """Each member's ``measures``."""
@@ -133,12 +129,30 @@ class StudyPanels:
 
     def driver_returns(self) -> DataFrame:
         """A packed row per study and ``driver``, with ``driver_return`` and ``target_return``."""
-        pairs, packed = study_drivers(self.spans), pack(filled_returns(self.bars), ["daily_return"])
-        for ticker, name in (("driver", "driver_return"), ("target_ticker", "target_return")):
-            pairs = self._fetch(pairs, packed, ticker, ["daily_return"])
-            pairs = pairs.withColumn(name, _from_zero("daily_return")).drop("daily_return")
+        sides = ("driver_return", "target_return")
+        pairs = self._pairs(filled_returns(self.bars), "daily_return", sides)
+        return pairs.withColumns({side: _from_zero(side) for side in sides})
+
+    def driver_closes(self) -> DataFrame:
+        """A packed row per study and ``driver``, with ``driver_close`` and ``target_close``."""
+        return self._pairs(fill_calendar(self.bars), "close_px", ("driver_close", "target_close"))
+
+    def _pairs(self, series: DataFrame, value: str, sides: Sequence[str]) -> DataFrame:
+        packed, spans = self._pack(series, [value])
+        pairs = study_drivers(spans)
+        for ticker, side in zip(("driver", "target_ticker"), sides):
+            pairs = self._fetch(pairs, packed, ticker, [value]).withColumnRenamed(value, side)
         return pairs
 
+    def _pack(self, series: DataFrame, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The packed series and the spans, which follow from them without a second scan."""
+        if self.spans is not None:
+            return pack(series, values), self.spans
+        packed = materialize(pack(series, values))
+        last_date = F.date_add("first_date", F.col("n_days") - 1).alias("last_date")
+        bounds = packed.select("ticker", "first_date", last_date)
+        return packed, _spans(self.studies, bounds, self.lookup)
+
     def _fetch(
         self, requests: DataFrame, packed: DataFrame, ticker: str, values: Sequence[str]
     ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosscurrent.runtime import tasks_for
+from crosscurrent.runtime import materialize, tasks_for
 
 # Requests are cut into this many shares per task, so that hashing evens the tasks out.
 _SHARES_PER_TASK = 8
@@ -45,7 +45,9 @@ class SaltedLookup:
         every = F.explode(F.sequence(F.lit(0), copies - 1))
         tasks = max(tasks_for(requests), tasks_for(table))
         left, right = (
-            side.join(popular, key, "left").withColumn("_copy", copy).repartition(tasks, key, "_copy")
+            side.join(popular, key, "left")
+            .withColumn("_copy", copy)
+            .repartition(tasks, key, "_copy")
             for side, copy in ((requests, one), (table, every))
         )
         return left.join(right.hint("merge"), [key, "_copy"], how).drop("_copy", "_copies")
@@ -77,3 +79,17 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("band").orderBy(F.desc_nulls_first(score)))
     ranks = bands.select(score, (so_far - F.col("count") + 1).alias(name))
     return rows.join(ranks, score).select(*rows.columns, name)
+
+
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 by the unique key ``order``, which is sorted in ranges.
+
+    Only one count per range meets in one task.
+    """
+    ranges = rows.repartitionByRange(tasks_for(rows), *order)
+    placed = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = placed.groupBy("_range").count().select("_range", before.alias("_offset"))
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = placed.join(F.broadcast(offsets), "_range")
+    return numbered.select(*rows.columns, (number - 1).alias(name))

@@ -8,6 +8,8 @@ from crosscurrent.plans.shared_sql import (
     RAW_LINES,
     VALID,
     filled,
+    in_usd,
+    latest_bars,
 )
 
 LAND_CATALOG_QUOTES = """
@@ -15,6 +17,12 @@ SELECT lower(replace(display_name, ' ', '_')) AS folder, market_group, feed_quot
 FROM feed_quotes JOIN series_catalog USING (ticker)
 WHERE quote_ts >= '2010-01-01' AND quote_ts < '2023-12-31'"""
 
+LAND_AND_PREPROCESS = f"""WITH
+bars AS ({latest_bars("quote_ts >= '2010-01-01' AND quote_ts < '2023-12-31'")}),
+series AS ({filled("bars")})
+SELECT ticker, trade_date, lower(replace(display_name, ' ', '_')) AS folder, converted, {MEASURES}
+FROM {in_usd("series")} JOIN series_catalog USING (ticker)"""
+
 LIST_RAW_FILES = f"""WITH {RAW_LINES}
 SELECT ticker, file_name, strlen(file_text) AS n_bytes, len(lines) AS n_lines
 FROM file_lines JOIN raw_files USING (file_id)"""

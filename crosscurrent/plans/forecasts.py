@@ -11,8 +11,7 @@ from crosscurrent.columns import BAR_KEY
 from crosscurrent.jobs.studies import store_models
 from crosscurrent.operators import features, joint_models, series_models
 from crosscurrent.plans.inputs import read_bars, read_feed, read_panels
-from crosscurrent.runtime import scratch_folder
-from crosscurrent.sources.tables import read_table
+from crosscurrent.runtime import materialize, scratch_folder
 
 MODELS_FROZEN_ON = date(2023, 1, 1)
 
@@ -46,8 +45,10 @@ def gbt_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each driver's model to its target's held-out days, to see how well it carries over."""
-    trained = series_models.train_once(read_bars(spark, data_dir))
-    return series_models.transfer(trained, read_table(spark, data_dir, "studies"))
+    panels = read_panels(spark, data_dir)
+    examples = materialize(series_models.scaled_examples(panels.bars))
+    models = series_models.driver_models(examples, panels.studies)
+    return series_models.transfer(models, examples, panels.studies)
 
 
 def gbt_forecast_ahead(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosscurrent.jobs.intake import land_and_preprocess
 from crosscurrent.operators.calendars import fill_calendar
 from crosscurrent.operators.cleaning import feed_bars
-from crosscurrent.operators.currency import daily_rates
-from crosscurrent.operators.panels import StudyPanels
+from crosscurrent.operators.currency import convert_local_series, daily_rates, has_prices
+from crosscurrent.operators.panels import StudyPanels, members_only
 from crosscurrent.operators.series import filled_returns
+from crosscurrent.runtime import scratch_folder
 from crosscurrent.sources.tables import read_table, read_tables
 
 
@@ -38,3 +40,19 @@ def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_panels(spark: SparkSession, data_dir: str) -> StudyPanels:
     return StudyPanels.from_feed(*read_tables(spark, data_dir, "feed_quotes", "studies"))
+
+
+def read_members_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free series that studies use, local ones in USD and from their first rates on."""
+    bars = feed_bars(members_only(*read_tables(spark, data_dir, "feed_quotes", "studies")))
+    static = read_catalog(spark, data_dir), read_rates(spark, data_dir)
+    return convert_local_series(fill_calendar(bars), *static).where(has_prices())
+
+
+def processed_downloads(spark: SparkSession, data_dir: str) -> str:
+    """Land and preprocess the feed in a new folder, and return the root of its processed tree."""
+    folder = scratch_folder(spark, "downloads")
+    inputs = read_tables(spark, data_dir, "feed_quotes", "series_catalog", "fx_quotes")
+    skipped = land_and_preprocess(*inputs, f"{folder}/raw", f"{folder}/processed")
+    skipped.write.parquet(f"{folder}/skipped")
+    return f"{folder}/processed"

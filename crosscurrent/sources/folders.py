@@ -22,6 +22,11 @@ class Folder:
     def uri(self) -> str:
         return self._location.toUri().toASCIIString()
 
+    @property
+    def depth(self) -> int:
+        """How many names the path has below the root of its file system."""
+        return self._location.depth()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

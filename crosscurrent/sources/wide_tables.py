@@ -1,4 +1,4 @@
-"""One wide CSV per study, ``study_id=<id>/panel.csv``, with a row per day and columns per member.
+"""One file of CSV text per study, in ``study_id=<id>``, with a row per day and columns per member.
 
 Each study has its own columns, which one DataFrame schema cannot hold. The lines are therefore
 built as text, and all studies are still written and read by a single job.
@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions import csv_text
 from crosscurrent.runtime import spread
-from crosscurrent.sources.file_trees import write_files
 
 _DATE_HEADER = "Date"
 _LINE_END = "\r\n"
 
 
-def write_wide_tables(members: DataFrame, root: str) -> None:
+def write_wide_tables(members: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """Put the members of each study side by side, in ticker order.
 
     ``members`` has ``study_id``, ``ticker``, ``first_date``, ``n_days``, the member's column
-    ``headers`` and its comma-separated ``cells`` for each day. A study's file is written by one
-    task, which sorts on disk and holds one line at a time.
+    ``headers`` and its comma-separated ``cells`` for each day. A study's lines are put together
+    by many tasks; only the finished lines go to the one that writes its file.
     """
     header = F.array_join(F.transform("headers", csv_text.quote), ",")
-    pieces = spread(members, "study_id").select(
+    pieces = members.select(
         "study_id",
         "ticker",
         "first_date",
@@ -37,13 +36,10 @@ def write_wide_tables(members: DataFrame, root: str) -> None:
     )
     day = F.date_add("first_date", F.col("line_no") - 1).cast("string")
     first_cell = F.when(F.col("line_no") == 0, _DATE_HEADER).otherwise(day)
-    write_files(
-        lines.sortWithinPartitions("study_id", "line_no"),
-        root,
-        names=[F.format_string("study_id=%s", "study_id"), F.lit("panel.csv")],
-        text=F.concat(F.concat_ws(",", first_cell, "pieces.text"), F.lit(_LINE_END)),
-        is_last=F.col("line_no") == F.col("n_days"),
-    )
+    line = F.concat_ws(",", first_cell, "pieces.text").alias("line")
+    files = spread(lines.select("study_id", "line_no", line), "study_id")
+    writer = files.sortWithinPartitions("study_id", "line_no").drop("line_no").write.mode(mode)
+    writer.partitionBy("study_id").option("maxRecordsPerFile", 0).text(root, lineSep=_LINE_END)
 
 
 def profile_wide_tables(spark: SparkSession, root: str) -> DataFrame:

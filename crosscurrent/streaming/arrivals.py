@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crosscurrent.sources.raw_tree import file_identity
 from crosscurrent.sources.tables import SCHEMAS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,14 +28,11 @@ def read_raw_files(
     use one and be renamed when done.
     """
     files = _reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile").load(f"{raw_root}/*")
-    names = F.split("path", "/")
-    named = files.select(
-        F.element_at(names, -2).alias("ticker"),
-        F.element_at(names, -1).alias("file_name"),
+    return files.select(
+        *(value.alias(name) for name, value in file_identity(F.col("path")).items()),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
-    return named.withColumn("file_id", F.xxhash64("ticker", "file_name"))
 
 
 def replay(rows: DataFrame, folder: str, arrival_order: list[str], batches: int = 3) -> DataFrame:

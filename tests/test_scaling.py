@@ -11,18 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosscurrent import runtime
-from crosscurrent.operators import vendor_files
+from crosscurrent.operators import currency, vendor_files
 from crosscurrent.operators.panels import members_only
 from crosscurrent.operators.skew import SaltedLookup, with_group_size, with_rank
 from crosscurrent.plans.index import named_queries
-from crosscurrent.sources.file_trees import read_raw_tree
+from crosscurrent.plans.inputs import read_feed
+from crosscurrent.sources.raw_tree import read_raw_tree
+from tests.observing import all_plans, physical_plan
 from tests.tables import frame, quote, raw_file, study
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_task_share(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -85,6 +83,33 @@ def test_one_huge_file_is_parsed_by_many_tasks(spark):
     assert largest_task_share(lines) < 0.25
 
 
+@pytest.mark.parametrize("name", ["daily_returns", "granger_tests", "garch_fit", "gbt_transfer"])
+def test_a_panel_query_scans_the_feed_once(spark, simulated_dir, name):
+    plans = all_plans(spark, lambda: named_queries()[name](spark, simulated_dir))
+    assert len(re.findall(r"FileScan parquet \[\S*quote_ts", plans)) == 1
+
+
+def test_tasks_follow_the_input_and_the_adaptive_setting(spark, samples, monkeypatch):
+    monkeypatch.setattr(runtime, "_BYTES_PER_TASK", 100_000)
+    session = spark.newSession()
+    small, large = (read_feed(session, str(samples / size)) for size in ("sf0.01", "sf0.1"))
+    n_tasks = runtime.tasks_for(small)
+    assert runtime.tasks_for(large.select("ticker").distinct()) > 5 * n_tasks
+    assert runtime.tasks_for(runtime.materialize(runtime.spread(small, "ticker"))) == n_tasks > 3
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "5000")
+    assert ", 5000)" in physical_plan(runtime.spread(small, "ticker"))
+
+
+def test_unconverted_rows_never_enter_the_rate_joins(spark, odd_dir, monkeypatch):
+    entered, with_rates = [], currency.with_rates
+    monkeypatch.setattr(
+        currency, "with_rates", lambda rows, rates: entered.append(rows) or with_rates(rows, rates)
+    )
+    rows = named_queries()["convert_local_to_usd"](spark, odd_dir)
+    counts = dict(rows.groupBy("converted").count().collect())
+    assert [own.count() for own in entered] == [counts[True]] and counts[False]
+
+
 def test_members_are_broadcast_only_while_they_are_few(spark):
     feed = frame(spark, "feed_quotes", [quote(ticker, "2024-01-05", 1) for ticker in "ABC"])
     studies = frame(spark, "studies", [study(1, "A", ["B"])])

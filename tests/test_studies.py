@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -12,7 +14,8 @@ from crosscurrent.plans import panels_sql, quotes_sql
 from crosscurrent.plans.index import named_queries
 from crosscurrent.sources.stores import bar_table
 from tests.comparing import assert_same_rows, run_sql
-from tests.simulation import CLOSES
+from tests.simulation import CLOSES, TABLES, returns_of
+from tests.tables import listing, rate, write_tables
 
 DESCRIPTIVE_TABLES = [
     *("describe_series", "field_trends", "daily_returns", "describe_returns", "granger_tests"),
@@ -58,6 +61,46 @@ def test_descriptive_tables_equal_the_single_queries(run, simulated, simulated_d
         pd.testing.assert_frame_equal(in_order(written), in_order(simulated(name)), obj=name)
 
 
+def test_a_devaluation_shows_in_the_studies_in_dollars(run, simulated, tmp_path):
+    catalog = [listing("FOLLOW", "local", "AAA"), listing("TWIN", "local", "NO RATES")]
+    tables = TABLES | {
+        "series_catalog": TABLES["series_catalog"] + catalog,
+        "fx_quotes": [rate("AAA", "2019-06-11", 1.0), rate("AAA", "2021-03-01", 0.5)],
+    }
+    paths = {"data": write_tables(tmp_path, tables), "processed": tmp_path / "processed"}
+    run("prepare", **paths, raw=tmp_path / "raw", out=tmp_path / "skipped")
+    run("describe", **paths, out=tmp_path / "usd")
+    run("predict", **paths, out=tmp_path / "errors")
+    member, usd = ["study_id", "ticker"], tmp_path / "usd"
+    summary = pd.read_parquet(usd / "summary").set_index(member).sort_index()
+    target, local = summary.loc[1, "FOLLOW"], returns_of(CLOSES["FOLLOW"])
+    assert (target.n_dropped_days, target.n_days) == (10, len(local) - 10)
+
+    returns = pd.read_parquet(usd / "daily_returns").query("study_id == 1 and ticker == 'FOLLOW'")
+    change = (1 + returns.set_index("trade_date").daily_return.sort_index()[1:]) / (1 + local[11:])
+    assert change[(change - 1).abs() > 1e-12].to_dict() == {date(2021, 3, 1): pytest.approx(0.5)}
+    assert target.stddev_return > 1.4 * local.std()
+
+    lead = summary.loc[1, "LEAD"]
+    tests = pd.read_parquet(usd / "granger_tests").query("study_id == 1 and p_value < 0.05")
+    lags = sum(tests.cause == "LEAD"), sum(tests.effect == "LEAD")
+    assert (lead.n_leading_lags, lead.n_trailing_lags) == lags and lags[0] == 25
+    # Study 2 is all in dollars, so its findings are those on the feed.
+    peer, forecasts = summary.loc[2, "LEAD"], simulated("dcc_forecast")
+    step = forecasts.query("study_id == 2 and step == 1").set_index(["ticker_a", "ticker_b"])
+    expected = step.covariance["LEAD", "LEAD"], step.correlation["LEAD", "PEER"]
+    assert (peer.next_variance, peer.next_correlation) == pytest.approx(expected)
+    unconverted = summary.loc[4, "TWIN"]
+    assert unconverted.dropna().to_dict() == {"is_target": True, "n_dropped_days": 200, "n_days": 0}
+    assert len(summary) == 21
+
+    errors = pd.read_parquet(tmp_path / "errors").set_index(["model_ticker", "test_ticker"])
+    closes = CLOSES["FOLLOW"][10:] * np.where(local.index[10:] < date(2021, 3, 1), 1, 0.5)
+    naive = np.sqrt(np.mean((closes / np.ptp(closes)).diff(3) ** 2))
+    assert errors.naive_rmse["LEAD", "FOLLOW"] == pytest.approx(naive)
+    assert "TWIN" not in errors.index.get_level_values("test_ticker")
+
+
 def test_published_files_go_through_the_whole_workflow(spark, run, simulated_dir, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "out"
     run("publish", data=simulated_dir, out=raw)
@@ -81,8 +124,8 @@ def test_the_file_commands_write_where_they_are_told(run, odd_dir, tmp_path):
     landed = pd.concat(map(pd.read_csv, tmp_path.glob("landed/*/*.csv")))
     assert set(landed.quote_ts.str[:10]) == {"2021-01-01"}
     assert list(pd.read_parquet(tmp_path / "audit/quarantine").line) == ["2024-01-08"]
-    assert len(pd.read_csv(tmp_path / "processed/X/a.csv/bars.csv")) == 1
-    assert pd.read_csv(tmp_path / "wide/study_id=7/panel.csv").shape == (1, 31)
+    assert len(pd.read_csv(*tmp_path.glob("processed/ticker=X/source=a.csv/part-*"))) == 1
+    assert pd.read_csv(*tmp_path.glob("wide/study_id=7/part-*")).shape == (1, 31)
 
 
 def test_stored_models_score_every_day(run, simulated, simulated_dir, tmp_path):
