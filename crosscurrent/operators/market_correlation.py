@@ -2,64 +2,71 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.operators.dynamic_correlation import fit_summed, is_singular, with_outlook
+from crosscurrent.operators.dynamic_correlation import is_singular, with_outlook
 from crosscurrent.operators.packing import cut
+from crosscurrent.operators.skew import with_row_number
+from crosscurrent.operators.summed_likelihood import ESTIMATES, fit_summed
 from crosscurrent.operators.versions import top_per_key
 from crosscurrent.operators.volatility import MIN_OBSERVATIONS, PARAMETERS
 from crosscurrent.runtime import materialize, spread
 
-_SERIES_PER_CHAIN = 2000
-
 
-def fit_all_series(margins: DataFrame) -> DataFrame:
+def fit_all_series(margins: DataFrame, catalog: DataFrame) -> DataFrame:
     """One model for any number of series, by composite likelihood (Pakel et al., 2021).
 
-    The full likelihood would invert a matrix of all series on every day. Summing that of a chain
+    The full likelihood would invert a matrix of all series on every day. Summing that of one chain
     of pairs estimates the same two weights at a cost linear in the series, and lets every pair use
     its own days. Each step of the search is one aggregation over the pairs.
 
-    The result has a row per fitted series: its margin, its ``partner`` in the chain with their
-    long-run and next-day correlation, and the shared weights. A series whose neighbours share too
-    few days with it has no partner.
+    The result has a row per catalogued series: whether it is ``fitted``, its margin, its
+    ``partner`` in the chain with their long-run and next-day correlation, and the shared weights.
+    A series without a margin, or whose neighbours share too few days with it, has no partner.
     """
-    margin = ["ticker", "nobs", *PARAMETERS]
-    fitted = margins.where("fitted").select(*margin, "first_date", "n_days", "std_residual")
-    fitted = materialize(fitted)
-    pairs = materialize(_chained_pairs(fitted))
-    model = fit_summed(pairs.withColumn("part", F.lit(0)), n_parts=1)
-    partners = _closest_partners(pairs.withColumns(model))
-    series = fitted.select(margin).join(partners, "ticker", "left")
+    margin = ["ticker", "fitted", "nobs", *PARAMETERS]
+    margins = materialize(margins.select(*margin, "first_date", "n_days", "std_residual"))
+    pairs = materialize(_chained_pairs(margins.where("fitted")))
+    terms = pairs.selectExpr("0 AS model", "residuals", "0 AS part", "1 AS n_parts")
+    found = fit_summed(terms, "model").first()
+    model = {name: F.lit(found and found[name]).cast("double") for name in ESTIMATES}
+    series = (
+        catalog.select("ticker")
+        .join(margins.select(margin), "ticker", "left")
+        .fillna({"fitted": False, "nobs": 0})
+        .join(_closest_partners(pairs.withColumns(model)), "ticker", "left")
+    )
     return series.withColumns({"n_pairs": F.lit(pairs.count()).cast("long")} | model)
 
 
 def _chained_pairs(fitted: DataFrame) -> DataFrame:
-    """Each series with the next by middle date, within chains of bounded length."""
-    chain = F.pmod(F.xxhash64("ticker"), max(1, math.ceil(fitted.count() / _SERIES_PER_CHAIN)))
-    middle = F.unix_date("first_date") + F.col("n_days") / 2
+    """Each series with the next by middle date, if both have residuals on enough days."""
+    middle = (F.unix_date("first_date") + F.col("n_days") / 2).alias("middle")
     until = F.date_add("first_date", "n_days").alias("until")
-    own = F.struct("ticker", "first_date", until, "std_residual")
-    following = F.lead(own).over(Window.partitionBy(chain).orderBy(middle, "ticker"))
+    own = F.struct("ticker", "first_date", until, "std_residual").alias("own")
+    chain = with_row_number(fitted.select(middle, "ticker", own), ["middle", "ticker"], "place")
+    links = chain.selectExpr("place", "own AS a").join(
+        chain.selectExpr("place - 1 AS place", "own AS b"), "place"
+    )
     first_date = F.greatest("a.first_date", "b.first_date")
-    overlaps = fitted.select(own.alias("a"), following.alias("b")).withColumns(
+    overlaps = links.withColumns(
         {"first_date": first_date, "n_days": F.datediff(F.least("a.until", "b.until"), first_date)}
     )
-    residuals = (cut(f"{side}.std_residual", f"{side}.first_date") for side in "ab")
-    pairs = overlaps.where(F.col("b").isNotNull() & (F.col("n_days") >= MIN_OBSERVATIONS)).select(
+    residuals = [cut(f"{side}.std_residual", f"{side}.first_date") for side in "ab"]
+    both_known = F.array_compact(F.zip_with(*residuals, lambda a, b: a + b))
+    n_shared_days = F.when(F.col("n_days") > 0, F.size(both_known)).cast("long")
+    pairs = overlaps.where(n_shared_days >= MIN_OBSERVATIONS).select(
         F.col("a.ticker").alias("ticker"),
         F.col("b.ticker").alias("partner"),
-        F.col("n_days").cast("long").alias("n_shared_days"),
+        n_shared_days.alias("n_shared_days"),
         F.array(*residuals).alias("residuals"),
     )
     return spread(pairs, "ticker").where(~is_singular("residuals"))
 
 
 def _closest_partners(pairs: DataFrame) -> DataFrame:
-    """Of each series' two neighbours in its chain, the one with which it shares more days."""
+    """Of each series' two neighbours in the chain, the one with which it shares more days."""
     both_ways = with_outlook(pairs, "residuals").select(
         F.stack(F.lit(2), "ticker", "partner", "partner", "ticker").alias("ticker", "partner"),
         "n_shared_days",

@@ -27,6 +27,11 @@ def garch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility.forecast_garch(fits)
 
 
+def volatility_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit GARCH(1,1) each year on the past alone, and score it against a constant variance."""
+    return volatility.backtest_garch(_packed_returns(read_bars(spark, data_dir)))
+
+
 def egarch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit symmetric EGARCH(1,1), with automatic rescaling, to each study's members."""
     return volatility.egarch_estimates(_egarch_fits(spark, data_dir))
@@ -34,12 +39,12 @@ def egarch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def egarch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each EGARCH parameter's standard error, test statistic, p-value and 95% interval."""
-    return volatility.egarch_coefficients(_egarch_fits(spark, data_dir))
+    return volatility.egarch_coefficients(_egarch_fits(spark, data_dir, inference=True))
 
 
 def egarch_volatility_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily volatility that each fitted EGARCH model implies."""
-    return volatility.egarch_paths(_egarch_fits(spark, data_dir))
+    return volatility.egarch_paths(_egarch_fits(spark, data_dir, paths=True))
 
 
 def dcc_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +64,17 @@ def dcc_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dcc_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one dynamic conditional correlation model across all catalogued series."""
-    bars = read_bars(spark, data_dir).join(read_catalog(spark, data_dir), "ticker", "left_semi")
-    return market_correlation.fit_all_series(volatility.fit_garch(_packed_returns(bars)))
+    catalog = read_catalog(spark, data_dir)
+    bars = read_bars(spark, data_dir).join(catalog, "ticker", "left_semi")
+    return market_correlation.fit_all_series(volatility.fit_garch(_packed_returns(bars)), catalog)
 
 
 def _packed_returns(bars: DataFrame) -> DataFrame:
     return pack(filled_returns(spread(bars, "ticker")), ["daily_return"])
 
 
-def _egarch_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return volatility.fit_egarch(read_panels(spark, data_dir).returns())
+def _egarch_fits(spark: SparkSession, data_dir: str, **extras: bool) -> DataFrame:
+    return volatility.fit_egarch(read_panels(spark, data_dir).returns(), **extras)
 
 
 def _study_models(spark: SparkSession, data_dir: str) -> DataFrame:
