@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -13,11 +11,11 @@ from pyspark.sql import functions as F
 from crosscurrent.columns import BAR_KEY
 from crosscurrent.functions.arrays import array_udf, with_fields
 from crosscurrent.models.trees import Boosting
-from crosscurrent.operators.calendars import by_date
-from crosscurrent.operators.features import HORIZON, LAGS, SEED, TRAIN_SHARE, split_examples
+from crosscurrent.operators.features import HORIZON, LAGS, SEED, split_examples
 from crosscurrent.operators.packing import unpack
 from crosscurrent.operators.panels import StudyPanels, study_members
 from crosscurrent.operators.series_models import latest_share, score, train
+from crosscurrent.operators.wide_boosting import boost_in_blocks
 from crosscurrent.runtime import materialize, spread
 
 # Returns are mostly noise, which the usual steps would learn by heart.
@@ -28,6 +26,8 @@ _FORECAST_COLUMNS = ["study_id", "trade_date", "is_test", "actual_return", "pred
 
 def fit_distributed(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
     """One MLlib model of the ``features`` and ``label`` of the rows not marked ``is_test``."""
+    if boosting.first_weight != 1:
+        raise ValueError("MLlib always gives its first tree the weight 1.")
     regressor = GBTRegressor(
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
@@ -55,15 +55,19 @@ def target_forecasts(
 ) -> DataFrame:
     """Predict each target's return from its study's last three days, split by time.
 
-    A study of up to ``max_task_members`` is modelled within a task, all of them in one job. A
-    larger one is spread by day and modelled by the whole cluster.
+    A study of up to ``max_task_members`` is modelled within a task. A larger one has its members
+    in blocks of that size, and all such studies are trained together. The model is the same.
     """
     returns, is_large = panels.returns(), F.col("n_members") > max_task_members
-    forecasts = [_forecast_in_tasks(returns.where(~is_large), boosting)]
-    large = study_members(panels.studies).where(is_large & F.col("is_target")).select("study_id")
-    for (study_id,) in large.toLocalIterator():
-        forecasts += _forecast_on_cluster(returns.where(F.col("study_id") == study_id), boosting)
-    return reduce(DataFrame.unionByName, (rows.select(_FORECAST_COLUMNS) for rows in forecasts))
+    forecasts = _forecast_in_tasks(returns.where(~is_large), boosting).select(_FORECAST_COLUMNS)
+    if study_members(panels.studies).where(is_large).isEmpty():
+        return forecasts
+    drivers = F.array_except(F.array_compact("driver_tickers"), F.array("target_ticker"))
+    members = F.posexplode(F.concat(F.array("target_ticker"), F.sort_array(drivers)))
+    places = panels.studies.select("study_id", members.alias("place", "ticker"))
+    blocked = returns.where(is_large).join(places, ["study_id", "ticker"])
+    blocked = blocked.withColumn("block", F.floor(F.col("place") / max_task_members))
+    return forecasts.union(_forecast_in_blocks(blocked, boosting).select(_FORECAST_COLUMNS))
 
 
 def _forecast_in_tasks(returns: DataFrame, boosting: Boosting) -> DataFrame:
@@ -74,28 +78,36 @@ def _forecast_in_tasks(returns: DataFrame, boosting: Boosting) -> DataFrame:
     )
     rows = with_fields(baskets, _study_examples("returns")).where(F.size("label") > 1)
     trained = train(rows.withColumn("is_test", latest_share(F.size("label"))), boosting)
-    return score(trained, "day").withColumns(
-        {"trade_date": F.date_add("first_date", "day"), "actual_return": F.col("label")}
+    return _dated(score(trained, "day"))
+
+
+def _forecast_in_blocks(returns: DataFrame, boosting: Boosting) -> DataFrame:
+    returns = materialize(returns)
+    gaps = F.transform("daily_return", lambda value, day: F.when(value.isNull(), day))
+    studies = (
+        returns.withColumn("gap", F.explode_outer(F.array_compact(gaps)))
+        .groupBy("study_id", "first_date")
+        .agg(
+            F.first(F.when(F.col("is_target"), F.col("daily_return")), True).alias("target"),
+            F.collect_set("gap").alias("gaps"),
+        )
+    )
+    examples = with_fields(studies, _target_examples("target", "gaps")).where(F.size("label") > 1)
+    labels = materialize(examples.withColumn("is_test", latest_share(F.size("label"))))
+    blocks = (
+        returns.groupBy("study_id", "block")
+        .agg(_target_first("daily_return").alias("returns"))
+        .join(labels, "study_id")
+        .select("study_id", "block", "is_test", _block_inputs("returns", "day").alias("inputs"))
     )
+    predicted = labels.join(boost_in_blocks(blocks, labels, "study_id", boosting), "study_id")
+    return _dated(unpack(predicted, ["day", "label", "is_test", "prediction"]))
 
 
-def _forecast_on_cluster(returns: DataFrame, boosting: Boosting) -> list[DataFrame]:
-    """The forecasts of a single study; none if it has under two examples."""
-    earlier = (F.lag("daily_return", days).over(by_date()) for days in range(1, HORIZON + 1))
-    lagged = unpack(returns, ["daily_return"]).withColumn("earlier", F.array(*earlier))
-    days = lagged.groupBy("study_id", "trade_date").agg(
-        F.max(F.when(F.col("is_target"), F.col("daily_return"))).alias("label"),
-        F.flatten(_target_first("earlier")).alias("inputs"),
+def _dated(examples: DataFrame) -> DataFrame:
+    return examples.withColumns(
+        {"trade_date": F.date_add("first_date", "day"), "actual_return": F.col("label")}
     )
-    complete = F.col("label").isNotNull() & F.forall("inputs", lambda value: value.isNotNull())
-    rows = materialize(days.where(complete).withColumn("features", array_to_vector("inputs")))
-    n_train = int(TRAIN_SHARE * rows.count())
-    if not n_train:
-        return []
-    is_test = (F.row_number().over(by_date(["study_id"])) > n_train).alias("is_test")
-    split = rows.join(rows.select("trade_date", is_test), "trade_date")
-    scored = fit_distributed(split, boosting).transform(split)
-    return [scored.withColumnRenamed("label", "actual_return")]
 
 
 def _target_first(value: str) -> Column:
@@ -106,9 +118,27 @@ def _target_first(value: str) -> Column:
 
 @array_udf("day array<int>, inputs array<array<double>>, label array<double>")
 def _study_examples(returns: list[np.ndarray]) -> dict:
-    """The days on which the target's return and all members' preceding returns are known."""
-    days = np.arange(HORIZON, len(returns[0]), dtype=np.int32)
-    inputs = np.array([member[days - lag] for member in returns for lag in range(1, HORIZON + 1)])
-    complete = ~np.isnan(inputs).any(axis=0) & ~np.isnan(returns[0][days])
-    days = days[complete]
-    return {"day": days, "inputs": [row[complete] for row in inputs], "label": returns[0][days]}
+    days = _example_days(returns[0], np.flatnonzero(np.isnan(returns).any(axis=0)))
+    return {"day": days, "inputs": _lagged(returns, days), "label": returns[0][days]}
+
+
+@array_udf("day array<int>, label array<double>")
+def _target_examples(target: np.ndarray, gaps: np.ndarray) -> dict:
+    days = _example_days(target, gaps)
+    return {"day": days, "label": target[days]}
+
+
+@array_udf("array<array<double>>")
+def _block_inputs(returns: list[np.ndarray], days: np.ndarray) -> list[np.ndarray]:
+    return _lagged(returns, days)
+
+
+def _example_days(target: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """The days with a target return, whose preceding days are none of the members' ``gaps``."""
+    days = np.arange(HORIZON, len(target), dtype=np.int32)
+    after_gap = np.isin(days[:, None] - np.arange(1, HORIZON + 1), gaps).any(axis=1)
+    return days[~after_gap & ~np.isnan(target[days])]
+
+
+def _lagged(returns: list[np.ndarray], days: np.ndarray) -> list[np.ndarray]:
+    return [member[days - lag] for member in returns for lag in range(1, HORIZON + 1)]

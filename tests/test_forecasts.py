@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -17,10 +18,11 @@ from crosscurrent.models.trees import Boosting
 from crosscurrent.operators import features, joint_models, series_models
 from crosscurrent.operators.cleaning import feed_bars
 from crosscurrent.operators.panels import StudyPanels
+from crosscurrent.plans.forecasts import gbt_model_ageing
 from crosscurrent.plans.inputs import read_bars, read_feed
 from tests.comparing import assert_same_rows
 from tests.simulation import CLOSES, PANEL_RETURNS
-from tests.tables import frame, study
+from tests.tables import frame, history, study, write_tables
 
 LONG = ["FOLLOW", "LEAD", "PEER", "WEEKDAYS"]
 N_EXAMPLES = {ticker: len(closes) - 3 for ticker, closes in CLOSES.items() if len(closes) > 3}
@@ -193,17 +195,30 @@ def test_targets_are_forecast_from_their_study(simulated):
     assert held_out.actual_return.corr(held_out.prediction) > 0.2
 
 
-def test_a_study_too_large_for_a_task_is_modelled_on_the_cluster(spark, simulated_dir):
-    studies = [study(1, "FOLLOW", ["LEAD", "ZEROED"]), study(2, "ONE DAY", ["LEAD", "PEER"])]
-    feed = read_feed(spark, simulated_dir)
-    panels = StudyPanels.materialized(feed, frame(spark, "studies", studies))
-    in_task, on_cluster = (
-        joint_models.target_forecasts(panels, Boosting(trees=3, depth=2), limit).toArrow()
-        for limit in (3, 2)
-    )
-    assert_same_rows(on_cluster.drop("prediction"), in_task.drop("prediction"))
-    errors = [
-        rmse(rows.to_pandas().query("not is_test").eval("actual_return - prediction"))
-        for rows in (in_task, on_cluster)
+def test_studies_too_large_for_a_task_get_the_same_model(spark, simulated_dir):
+    studies = [
+        study(1, "FOLLOW", ["ZEROED", "LEAD", "TWIN", "LEAD"]),
+        study(2, "ONE DAY", ["LEAD", "PEER"]),
+        study(3, "SHORT", ["PEER", "FLAT"]),
+        study(4, "PEER", ["ZEROED"]),
     ]
-    assert errors[0] == pytest.approx(errors[1], rel=0.05)
+    bars = read_bars(spark, simulated_dir)
+    panels = StudyPanels.materialized(frame(spark, "studies", studies), bars)
+    # Every level of every tree is a job. Later trees repeat the second, so three stand for all.
+    boosting = replace(joint_models.CAUTIOUS_BOOSTING, trees=3)
+    assert_same_rows(*(joint_models.target_forecasts(panels, boosting, size) for size in (2, 9)))
+
+
+def test_only_drivers_are_trained_for_a_transfer(spark, simulated_dir):
+    examples = series_models.scaled_examples(read_bars(spark, simulated_dir))
+    studies = frame(spark, "studies", [study(1, "FOLLOW", ["SHORT", "FOLLOW", "SHORT", None])])
+    trained = series_models.driver_models(examples, studies).collect()
+    assert [row.ticker for row in trained] == ["SHORT"]
+
+
+def test_a_series_that_was_flat_in_training_ages_as_soon_as_it_moves(spark, tmp_path):
+    feed = history("A", "2022-12-01", [10] * 31 + [10 + 5 * day for day in range(1, 32)])
+    (month,) = gbt_model_ageing(spark, write_tables(tmp_path, {"feed_quotes": feed})).collect()
+    assert (month.n_days, month.n_out_of_range) == (31, 31)
+    assert month.price_rmse == pytest.approx(rmse(5 * np.arange(1, 32))) and month.rmse > 0
+    assert month.price_naive_rmse == pytest.approx(rmse([5, 10, *[15] * 29]))
