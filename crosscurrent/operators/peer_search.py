@@ -1,6 +1,6 @@
 """An approximate search for the series that moved most like each series in each year.
 
-A crowded year is hashed several times into buckets of similar direction (Andoni et al., 2015), so
+Every year is hashed several times into buckets of similar direction (Andoni et al., 2015), so
 the work grows as n log n. A task correlates one bucket of bounded size in a matrix product and
 passes on only each series' best peers. Peers may be missed, but every correlation is exact.
 """
@@ -25,16 +25,21 @@ from crosscurrent.runtime import materialize, spread
 _CANDIDATES = "year int, ticker string, peer string, correlation double"
 
 _MAX_DIRECTIONS = 64
-_HASHED_DAYS = 365
+_LONGEST_YEAR = 366
 _HASH_SEED = 42
+# Every series is also dealt into a small random group, so that none is left without enough peers.
+_RANDOM_BUCKET, _RANDOM_GROUP_SIZE = -1, 24
 
 
 def nearest_series(returns: DataFrame, count: int = 5, cell_size: int = 2048) -> DataFrame:
-    """Each series' best-correlated peers per full year; exact up to ``cell_size`` series a year."""
+    """Each series' best-correlated peers per full year, from cells of up to ``cell_size``."""
     entries = materialize(_with_buckets(_full_years(returns), cell_size))
     entries = entries.withColumn("bucket", F.explode("buckets")).drop("buckets")
     # An overfull bucket is split at random. Its series move alike, so any share holds good peers.
-    shard = F.pmod(F.xxhash64("ticker", "bucket"), F.ceil(F.col("n_entries") / cell_size))
+    size, is_random = F.col("n_entries"), F.col("bucket") == _RANDOM_BUCKET
+    random_groups = F.greatest(F.floor(size / (_RANDOM_GROUP_SIZE + count)), F.lit(1))
+    shards = F.when(is_random, random_groups).otherwise(F.ceil(size / cell_size))
+    shard = F.pmod(F.xxhash64("ticker", "bucket"), shards)
     cells = with_group_size(entries, ["year", "bucket"], "n_entries").withColumn("shard", shard)
     candidates = (
         spread(cells, "year", "bucket", "shard")
@@ -57,19 +62,21 @@ def _full_years(returns: DataFrame) -> DataFrame:
 
 def _with_buckets(years: DataFrame, cell_size: int) -> DataFrame:
     # One row per calendar year, so always small enough to broadcast.
-    crowds = years.groupBy("year").agg((F.count("*") / cell_size).alias("n_cells"))
+    n_cells = 1 + F.sqrt(F.count("*")) / 8 + F.count("*") / cell_size
+    crowds = years.groupBy("year").agg(n_cells.alias("n_cells"))
     buckets = F.arrow_udf(_buckets, "array<bigint>")("daily_return", "n_cells").alias("buckets")
     return years.join(F.broadcast(crowds), "year").select("year", "ticker", "daily_return", buckets)
 
 
 def _buckets(returns: pa.Array, n_cells: pa.Array) -> pa.Array:
-    """Each row's buckets. All share bucket -1, so that none is ever left without enough peers."""
-    years, n_cells = row_values(returns), n_cells.to_numpy()
-    buckets = [[-1] for _ in years]
-    for wanted in np.unique(n_cells[n_cells > 1]):
+    """Each row's buckets, from all the days of its year."""
+    vectors, n_cells = np.zeros((len(returns), _LONGEST_YEAR)), n_cells.to_numpy()
+    for vector, year in zip(vectors, row_values(returns)):
+        vector[: len(year)] = year - year.mean()
+    buckets = [[_RANDOM_BUCKET] for _ in vectors]
+    for wanted in np.unique(n_cells):
         rows = np.flatnonzero(n_cells == wanted)
-        vectors = moments.unit_vectors(np.array([years[row][:_HASHED_DAYS] for row in rows]))
-        for row, hashed in zip(rows, _hash_directions(vectors, wanted).tolist()):
+        for row, hashed in zip(rows, _hash_directions(vectors[rows], wanted).tolist()):
             buckets[row] += hashed
     return pa.array(buckets, pa.list_(pa.int64()))
 
@@ -84,7 +91,7 @@ def _hash_directions(vectors: np.ndarray, n_cells: float) -> np.ndarray:
     set_size = math.ceil(n_cells ** (1 / sets))
     random, buckets = np.random.default_rng(_HASH_SEED), []
     for table in range(tables):
-        nearest = (vectors @ random.normal(size=(sets, _HASHED_DAYS, set_size))).argmax(axis=2)
+        nearest = (vectors @ random.normal(size=(sets, _LONGEST_YEAR, set_size))).argmax(axis=2)
         buckets.append(np.ravel_multi_index(nearest, [set_size] * sets) * tables + table)
     return np.column_stack(buckets)
 

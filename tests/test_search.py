@@ -10,13 +10,14 @@ import pyarrow as pa
 import pytest
 
 from crosscurrent.operators import correlation
-from crosscurrent.operators.leader_search import leading_drivers
+from crosscurrent.operators.leader_search import leading_drivers, search_cells
 from crosscurrent.operators.peer_search import nearest_series
 from crosscurrent.plans import comovement, comovement_sql, quotes, series, shared_sql
 from crosscurrent.plans.inputs import read_catalog, read_panels, read_returns
 from crosscurrent.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
-from tests.simulation import CLOSES, returns_of
+from tests.simulation import CLOSES, prices, returns_of
+from tests.tables import history, listing, write_tables
 
 
 def shortfalls(found: pd.DataFrame, returns: pd.DataFrame) -> np.ndarray:
@@ -36,6 +37,25 @@ def test_the_driver_search_stays_exact_over_many_blocks(spark, samples):
     assert_same_rows(leading_drivers(returns, catalog, block_size=2), expected)
 
 
+def test_a_planted_leader_comes_first_and_blocks_of_other_years_never_meet(spark, tmp_path):
+    moves, feed, catalog = np.random.default_rng(0).normal(0, 0.01, (2, 4, 900)), [], []
+    for era, (*drivers, noise) in zip(("2001", "2011"), moves):
+        follower = (noise + np.roll(drivers[1], 1))[:300]
+        series = {f"{era}-{at}": own for at, own in enumerate(drivers)} | {era: follower}
+        for ticker, own in series.items():
+            feed += history(ticker, f"{era}-01-01", prices(own))
+            catalog.append(listing(ticker, "local" if ticker == era else "global"))
+    data_dir = write_tables(tmp_path, {"feed_quotes": feed, "series_catalog": catalog})
+    best = comovement.top_leading_drivers(spark, data_dir).where("position = 1").collect()
+    planted = [(era, 1, f"{era}-1", 299) for era in ("2001", "2011")]
+    assert sorted(row[:4] for row in best) == planted
+
+    inputs = read_returns(spark, data_dir), read_catalog(spark, data_dir)
+    cells = search_cells(*inputs, min_pairs=250, block_size=1).toArrow().to_pandas()
+    eras = cells.ticker.str[:4].groupby([cells.target_block, cells.driver_block])
+    assert list(eras.nunique()) == [1] * 6 and set(cells.daily_return.map(len)) == {299}
+
+
 def test_correlation_matrices_stay_exact_over_many_blocks(spark, odd_dir):
     closes = read_panels(spark, odd_dir).levels(["close_px"])
     expected = run_sql(comovement_sql.CLOSE_CORRELATION_MATRIX, odd_dir)
@@ -48,7 +68,7 @@ def test_pair_correlations_stay_exact_over_many_blocks(spark, odd_dir):
     assert_same_rows(correlation.study_pair_correlations(studies, returns, block_size=1), expected)
 
 
-def test_small_years_are_searched_exactly(spark, simulated_dir):
+def test_a_year_with_few_series_pairs_them_all(spark, simulated_dir):
     found = comovement.approx_nearest_series(spark, simulated_dir).toArrow().to_pandas()
     assert set(found.year) == {2020, 2021, 2022}
     everything = pd.DataFrame({ticker: returns_of(closes) for ticker, closes in CLOSES.items()})
@@ -57,6 +77,20 @@ def test_small_years_are_searched_exactly(spark, simulated_dir):
         np.testing.assert_allclose(shortfalls(rows, returns), 0, atol=1e-12)
 
 
+def test_hashing_finds_nearly_the_best_peers_of_the_sample_series(spark, samples):
+    returns = read_returns(spark, str(samples / "sf0.1"))
+    found = nearest_series(returns).toArrow().to_pandas()
+    days = returns.select("trade_date", "ticker", "daily_return").toArrow()
+    wide = days.to_pandas(date_as_object=False).pivot(index="trade_date", columns="ticker")
+    missed = np.concatenate(
+        [
+            shortfalls(rows, wide.daily_return.loc[str(year), rows.ticker.unique()])
+            for year, rows in found.groupby("year")
+        ]
+    )
+    assert np.mean(missed <= 0.05) >= 0.97 and missed.max() > 1e-6
+
+
 def test_crowded_years_are_searched_well_even_if_a_third_are_copies(spark):
     random = np.random.default_rng(0)
     market, sectors = random.normal(size=(365, 1)), random.normal(size=(365, 60))
