@@ -1,7 +1,8 @@
 """Keep stored bars and gap-free series current as new, late and restated quotes come in.
 
-Each update writes only the rows that change, in one commit. Applying a batch twice, or batches in
-any order, gives the same table, so a stopped job or stream can simply be run again.
+Each update opens only the partitions that its batch touches and writes only the rows that change,
+in one commit. Applying a batch twice, or batches in any order, gives the same table, so a stopped
+job or stream can simply be run again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.columns import BAR_KEY, BAR_VERSION, MEASURES
 from crosscurrent.functions.statistics import sample_deviation
-from crosscurrent.operators.calendars import date_bounds, fill_calendar, whole_series
+from crosscurrent.operators.calendars import fill_calendar, whole_series
 from crosscurrent.operators.cleaning import complete_quotes, feed_bars
 from crosscurrent.operators.series import filled_returns
 from crosscurrent.operators.versions import latest_per_key, top_per_key
@@ -27,11 +28,12 @@ def merge_bars(table: UpsertTable, feed: DataFrame) -> None:
     """Store each bar of ``feed`` that is new, or newer than the stored version."""
     bars = feed_bars(feed)
     if table.exists():
-        quoted = table.read(_matching(complete_quotes(feed), BAR_KEY))
+        quotes = complete_quotes(feed)
+        quoted = table.read(_matching(quotes, BAR_KEY), table.footprint(quotes))
         stored = quoted.select(*BAR_KEY, F.struct(*BAR_VERSION).alias("stored"))
         is_newer = F.col("stored").isNull() | (F.struct(*BAR_VERSION) > F.col("stored"))
         bars = bars.join(stored, list(BAR_KEY), "left").where(is_newer)
-    table.upsert(bars)
+    table.upsert(bars, sized_like=feed)
 
 
 def refresh_series(table: UpsertTable, feed: DataFrame) -> None:
@@ -52,7 +54,7 @@ def refresh_volatility(table: UpsertTable, feed: DataFrame, days: int = VOLATILI
     """
     bar = ["trade_date", "close_px", "quote_id", "fetched_at"]
     quotes = complete_quotes(feed).select("ticker", *bar)
-    stored = table.read(_matching(quotes, ["ticker"]))
+    stored = table.read(_matching(quotes, ["ticker"]), table.footprint(quotes))
     versions = quotes.unionByName(stored.select("ticker", F.inline("recent_bars")))
     bars = latest_per_key(versions, BAR_KEY, BAR_VERSION)
     recent = top_per_key(bars, ["ticker"], [F.desc("trade_date")], days + 1)
@@ -65,7 +67,7 @@ def refresh_volatility(table: UpsertTable, feed: DataFrame, days: int = VOLATILI
         F.when(F.count(in_window) == days, sample_deviation(in_window)).alias("volatility"),
         F.sort_array(F.collect_list(F.when(is_bar, F.struct(*bar)))).alias("recent_bars"),
     )
-    table.upsert(figures)
+    table.upsert(figures, sized_like=feed)
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def _refresh(table: UpsertTable, feed: DataFrame, fill: Callable[[DataFrame], Da
     redone = days_of(new_quotes.unionByName(stored_bars.select(new_quotes.columns)))
     row = F.struct(*table.columns)
     compared = redone.join(affected.select(*BAR_KEY, row.alias("old")), list(BAR_KEY), "left")
-    table.upsert(compared.where(~(is_anchor & is_bar) & ~F.col("old").eqNullSafe(row)))
+    changed = compared.where(~(is_anchor & is_bar) & ~F.col("old").eqNullSafe(row))
+    table.upsert(changed, sized_like=feed)
 
 
 def _affected_days(table: UpsertTable, quotes: DataFrame) -> DataFrame:
@@ -124,14 +127,18 @@ def _affected_days(table: UpsertTable, quotes: DataFrame) -> DataFrame:
     all of the past on which the later days depend.
     """
     eves = quotes.groupBy("ticker").agg(F.date_sub(F.min("trade_date"), 1).alias("eve"))
-    bounds = date_bounds(table.read_keys()).join(eves, "ticker")
+    bounds = table.date_bounds(table.footprint(quotes)).join(eves, "ticker")
+    day, anchor = F.col("trade_date"), F.col("anchor")
     # Once cached, the anchors have a known size, by which Spark decides whether to broadcast them.
-    anchors = bounds.select("ticker", F.least("eve", "last_date").alias("anchor")).cache()
+    anchors = bounds.withColumn("anchor", F.least("eve", "last_date")).cache()
     try:
-        (earliest,) = anchors.agg(F.min("anchor")).first()
-        day, anchor = F.col("trade_date"), F.col("anchor")
-        recent = (day >= F.lit(earliest)) & (day >= anchor)
-        days = table.read(lambda stored: stored.join(anchors, "ticker").where(recent))
+        since = F.trunc(F.greatest(anchor, "first_date"), "year")
+        years = F.explode(F.sequence(since, "last_date", F.expr("INTERVAL 1 YEAR")))
+        starts = anchors.select("ticker", anchor)
+        days = table.read(
+            lambda stored: stored.join(starts, "ticker").where(day >= anchor),
+            table.footprint(anchors.withColumn("trade_date", years)),
+        )
         return materialize(days.withColumn("is_anchor", day == anchor))
     finally:
         anchors.unpersist()

@@ -1,28 +1,46 @@
-"""A keyed Parquet table that takes upserts without rewriting what it already holds."""
+"""A keyed Parquet table that takes upserts without rewriting or rereading what it already holds."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crosscurrent.operators.calendars import date_bounds
 from crosscurrent.operators.versions import latest_per_key
+from crosscurrent.runtime import input_bytes
 from crosscurrent.sources.folders import Folder
 
 Narrowing = Callable[[DataFrame], DataFrame]
+# Pairs of a bucket, out of the most that a step can have, and a year.
+Footprint = set[tuple[int, int]]
 
 _COMMITTED = "_COMMITTED"
 _MAX_CHANGED_SHARE = 0.25
-_STEP_NAME = re.compile(r"(\d{10})-(snapshot|folded|changes)")
+_MIN_BUCKETS, _MAX_BUCKETS = 2, 4096
+_BYTES_PER_BUCKET = 1 << 30
+_BOUNDS = "ticker string, first_date date, last_date date, bucket int"
+_STEP_NAME = re.compile(r"(\d{10})-(snapshot|folded|changes)-(\d+)")
+
+
+class _Step(NamedTuple):
+    number: int
+    kind: str
+    buckets: int
+    folder: Folder
 
 
 class UpsertTable:
     """A snapshot folder and numbered folders of changed rows, of which the latest wins.
 
+    Each is partitioned by a hash bucket of the first key, with more buckets for more rows. A table
+    keyed by day is also partitioned by year, and keeps each ticker's date bounds beside its rows.
+
     A folder counts only once its marker exists and is never touched again. A writer that stops
     midway therefore leaves the table as it was, and a DataFrame from ``read`` keeps its rows
     through later upserts. There must be one writer at a time. Nothing is ever deleted here;
@@ -39,64 +57,87 @@ class UpsertTable:
     ):
         self._spark = spark
         self._root = Folder(spark, path)
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
         self._keys = list(keys)
+        self._is_dated = "trade_date" in keys
         self._compact_after = compact_after
-
-    @property
-    def columns(self) -> list[str]:
-        return self._schema.names
+        self.columns: list[str] = StructType.fromDDL(schema).names
 
     def exists(self) -> bool:
         return bool(self._current_steps())
 
-    def read(self, narrow: Narrowing | None = None) -> DataFrame:
-        """The current row of every key, or of the keys that ``narrow`` keeps.
+    def footprint(self, rows: DataFrame) -> Footprint:
+        """The partitions in which the keys of ``rows`` can lie: at most 4,096 for each year."""
+        return set(rows.select(*self._partitions(_MAX_BUCKETS).values()).distinct().collect())
+
+    def read(self, narrow: Narrowing | None = None, within: Footprint | None = None) -> DataFrame:
+        """The current row of every key, or of those ``within`` a footprint that ``narrow`` keeps.
 
-        ``narrow`` is applied straight to the stored files, before anything is shuffled. It must
-        decide by the key columns alone.
+        Other partitions are not opened. ``narrow`` is applied straight to the stored files, before
+        anything is shuffled, and must decide by the key columns alone.
         """
         steps = self._current_steps()
         if not steps:
             return self._spark.createDataFrame([], self._schema).where(F.lit(False))
-        scans = [self._scan(step) for step in steps]
+        scans = [self._scan(step, within) for step in steps]
         snapshot, *changes = map(narrow, scans) if narrow else scans
         if not changes:
             return snapshot
         untouched = snapshot.join(reduce(DataFrame.unionByName, changes), self._keys, "left_anti")
         return self._latest(changes).unionByName(untouched)
 
-    def read_keys(self) -> DataFrame:
-        """Every stored key at least once, by a plain scan. The table must exist."""
-        return self._scan(*self._current_steps()).select(self._keys)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, whose keys must be unique, all at once or not at all."""
-        n_steps = len(self._current_steps())
-        self._commit(rows, "changes" if n_steps else "snapshot")
+    def date_bounds(self, within: Footprint) -> DataFrame:
+        """The stored ``first_date`` and ``last_date`` of the tickers in a footprint's buckets."""
+        scans = (
+            self._spark.read.schema(_BOUNDS)
+            .parquet((step.folder / "bounds").path)
+            .where(_is_among("bucket", {bucket % step.buckets for bucket, _ in within}))
+            for step in self._current_steps()
+        )
+        first, last = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+        return reduce(DataFrame.union, scans).groupBy("ticker").agg(first, last)
+
+    def upsert(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, whose keys must be unique, all at once or not at all.
+
+        Rows that were compared with the table should be ``sized_like`` the batch they came from.
+        """
+        n_steps, size = len(self._current_steps()), input_bytes(sized_like or rows)
+        self._commit(rows, "changes" if n_steps else "snapshot", size)
         if n_steps >= self._compact_after:
             self._fold_changes()
 
     def compact(self) -> None:
         """Write the current rows as a new snapshot, so that reading is a plain scan again."""
-        self._commit(self.read(), "snapshot")
+        rows = self.read()
+        self._commit(rows, "snapshot", input_bytes(rows))
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer need: compacted ones and those of failed writes."""
-        current = [step.path for step in self._current_steps()]
-        paths = ((self._root / step[0]).path for step in self._all_steps())
-        return [path for path in paths if path not in current and path < max(current, default="")]
+        current = {step.number for step in self._current_steps()}
+        older = (step for step in self._all_steps() if step.number < max(current, default=0))
+        return [step.folder.path for step in older if step.number not in current]
 
     def _fold_changes(self) -> None:
         """Unite the folders of changes; the snapshot is rewritten only once they rival its size."""
         snapshot, *changes = self._current_steps()
-        if sum(step.size() for step in changes) > _MAX_CHANGED_SHARE * snapshot.size():
+        size = sum(step.folder.size() for step in changes)
+        if size > _MAX_CHANGED_SHARE * snapshot.folder.size():
             self.compact()
         else:
-            self._commit(self._latest([self._scan(step) for step in changes]), "folded")
+            self._commit(self._latest([self._scan(step) for step in changes]), "folded", size)
+
+    def _partitions(self, buckets: int) -> dict[str, Column]:
+        bucket = F.pmod(F.xxhash64(self._keys[0]), F.lit(buckets)).cast("int")
+        return {"bucket": bucket, "year": F.year("trade_date") if self._is_dated else F.lit(0)}
 
-    def _scan(self, *steps: Folder) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(step.path for step in steps))
+    def _scan(self, step: _Step, within: Footprint | None = None) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, bucket int, year int")
+        rows = reader.parquet((step.folder / "rows").path)
+        if within is not None:
+            wanted = {year * step.buckets + bucket % step.buckets for bucket, year in within}
+            rows = rows.where(_is_among(f"year * {step.buckets} + bucket", wanted))
+        return rows.select(self.columns)
 
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:
@@ -105,23 +146,37 @@ class UpsertTable:
         versions = reduce(DataFrame.unionByName, numbered)
         return latest_per_key(versions, self._keys, ["_step"]).drop("_step")
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        number = max((int(step[1]) for step in self._all_steps()), default=0) + 1
-        folder = self._root / f"{number:010d}-{kind}"
-        rows.select(self.columns).write.parquet(folder.path)
-        folder.create_marker(_COMMITTED)
-
-    def _all_steps(self) -> list[re.Match]:
-        return [step for name in self._root.names() if (step := _STEP_NAME.fullmatch(name))]
-
-    def _current_steps(self) -> list[Folder]:
+    def _commit(self, rows: DataFrame, kind: str, size: int) -> None:
+        number = max((step.number for step in self._all_steps()), default=0) + 1
+        # A power of two, so that a footprint's buckets map onto those of any step.
+        buckets = min(_MIN_BUCKETS << (size // _BYTES_PER_BUCKET).bit_length(), _MAX_BUCKETS)
+        step = _Step(number, kind, buckets, self._root / f"{number:010d}-{kind}-{buckets}")
+        partitions = self._partitions(buckets)
+        placed = rows.select(self.columns).withColumns(partitions).hint("rebalance", *partitions)
+        ordered = placed.sortWithinPartitions(*partitions, *self._keys)
+        ordered.write.partitionBy(*partitions).parquet((step.folder / "rows").path)
+        if self._is_dated:
+            bounds = date_bounds(self._scan(step)).withColumn("bucket", partitions["bucket"])
+            writer = bounds.hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.parquet((step.folder / "bounds").path)
+        step.folder.create_marker(_COMMITTED)
+
+    def _all_steps(self) -> list[_Step]:
+        names = filter(None, map(_STEP_NAME.fullmatch, self._root.names()))
+        return [_Step(int(name[1]), name[2], int(name[3]), self._root / name[0]) for name in names]
+
+    def _current_steps(self) -> list[_Step]:
         """The latest committed snapshot and the committed changes after it, oldest first."""
         current, folded = [], False
         for step in reversed(self._all_steps()):
-            name, kind = step[0], step[2]
-            if (kind == "snapshot" or not folded) and (self._root / name / _COMMITTED).exists():
-                current.append(self._root / name)
-                folded = kind == "folded"
-                if kind == "snapshot":
+            if (step.kind == "snapshot" or not folded) and (step.folder / _COMMITTED).exists():
+                current.append(step)
+                folded = step.kind == "folded"
+                if step.kind == "snapshot":
                     break
         return current[::-1]
+
+
+def _is_among(expression: str, numbers: set[int]) -> Column:
+    """One SQL string, since ``isin`` would make a call to the JVM for each number."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, numbers)) or 'NULL'})")

@@ -1,30 +1,25 @@
 """The streaming jobs. Each function gives a writer, which ``start`` or ``run_to_end`` runs.
 
-State is kept by streaming aggregations or in the output table itself. Unlike a stateful function
-keyed by ticker, both reduce a dominant ticker's quotes before shuffling them. All writes are
-idempotent, so a batch that is replayed after a stop changes nothing.
+The output table is a stream's only memory, but for the monitor's one row per day. Unlike a stateful
+function keyed by ticker, a merge reduces a dominant ticker's quotes before shuffling them. All
+writes are idempotent, so a batch that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from crosscurrent.columns import BAR_KEY, BAR_VERSION, MEASURES
 from crosscurrent.jobs import incremental
 from crosscurrent.operators import currency, quality, vendor_files
 from crosscurrent.operators.cleaning import complete_quotes
-from crosscurrent.runtime import materialize, task_count
+from crosscurrent.runtime import materialize, session_settings, task_count
 from crosscurrent.sources.stores import CLEAN_LINES
 from crosscurrent.sources.upsert_table import UpsertTable
 
-_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def maintain(
     table: UpsertTable, rows: DataFrame, update: Callable[[UpsertTable, DataFrame], None]
@@ -34,10 +29,8 @@ def maintain(
 
 
 def latest_bars(table: UpsertTable, feed: DataFrame) -> DataStreamWriter:
-    """Keep each day's current bar. The winners are state, so no batch has to read the table."""
-    winner = F.max(F.struct(*BAR_VERSION, *MEASURES)).alias("bar")
-    bars = complete_quotes(feed).groupBy(*BAR_KEY).agg(winner).select(*BAR_KEY, "bar.*")
-    return maintain(table, bars, UpsertTable.upsert).outputMode("update")
+    """Keep each day's current bar, by merging each batch into the partitions that it touches."""
+    return maintain(table, feed, incremental.merge_bars)
 
 
 def daily_returns(table: UpsertTable, feed: DataFrame) -> DataStreamWriter:
@@ -89,28 +82,10 @@ def start(
 ) -> StreamingQuery:
     """Start or resume from ``checkpoint``: a batch ``every`` interval, or until input runs out."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    state = {
-        "spark.sql.streaming.stateStore.providerClass": _DISK_STATE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
-    }
-    with _defaults(spark, state):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(spark))}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has arrived since ``checkpoint`` was last used, then stop."""
     start(spark, writer, checkpoint).awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them when it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in open_keys:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)

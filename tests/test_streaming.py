@@ -10,6 +10,7 @@ import pytest
 
 from crosscurrent.plans import streams_sql as sql
 from crosscurrent.sources import stores
+from crosscurrent.sources.raw_tree import read_raw_tree
 from crosscurrent.sources.tables import read_tables
 from crosscurrent.streaming import arrivals, live
 from tests.comparing import assert_same_rows, run_sql
@@ -47,11 +48,11 @@ def test_quotes_in_any_order(spark, odd_dir, tmp_path, name):
         live.run_to_end(spark, writer, str(checkpoint))
     expected = run_sql(statement, odd_dir)
     assert_same_rows(table.read().select(expected.column_names), expected)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert (checkpoint / "state").exists() == (name == "monitor")
 
 
 def test_files_arriving_in_the_raw_tree(spark, tmp_path):
-    folder, checkpoint = tmp_path / "raw" / "^A 10%", tmp_path / "checkpoint"
+    folder, checkpoint = tmp_path / "raw" / "^A%2F 10%", tmp_path / "checkpoint"
     folder.mkdir(parents=True)
     # The error page is made up.
     (folder / "error.csv").write_text("<html>")
@@ -64,4 +65,6 @@ def test_files_arriving_in_the_raw_tree(spark, tmp_path):
         live.run_to_end(spark, live.clean_files(str(tmp_path / "table"), files), str(checkpoint))
     rows = spark.read.parquet(str(tmp_path / "table")).collect()
     found = sorted((row.ticker, row.trade_date.day, row.close_px, row.volume) for row in rows)
-    assert found == [("^A 10%", 1, 4, 5000), ("^A 10%", 2, 4, 5000)]
+    assert found == [("^A/ 10%", 1, 4, 5000), ("^A/ 10%", 2, 4, 5000)]
+    listed = read_raw_tree(spark, str(folder.parent)).select("ticker", "file_id").collect()
+    assert {(row.ticker, row.file_id) for row in rows} < set(listed)
