@@ -68,7 +68,8 @@ def test_no_three_differing_bits_escape_all_masks(count, n_masks):
 
 def test_crowded_buckets_lose_no_link(spark):
     values = clustered_fingerprints(900)
-    links = hamming_links(spark.createDataFrame(pa.table({"fingerprint": values})), 3, shard_size=25)
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
+    links = hamming_links(fingerprints, 3, shard_size=25)
     roots = dict(connected_components(links).collect())
     assert [roots.get(value, value) for value in values] == least_reachable(values, values)
 

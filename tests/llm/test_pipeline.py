@@ -16,7 +16,8 @@ PASSWORD = "password = hunter2hunter2"
 
 
 def test_each_stage_acts_on_its_own_cases_and_spares_clean_documents(spark, tmp_path):
-    clean = numbered(prose(seed, 80, ("ka lo mi ren", "zé qui ou vè")[seed % 2]) for seed in range(30))
+    syllables = "ka lo mi ren", "zé qui ou vè"
+    clean = numbered(prose(seed, 80, syllables[seed % 2]) for seed in range(30))
     planted = [
         (100, None),
         (101, "12345 67890 !!!"),

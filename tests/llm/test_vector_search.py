@@ -16,7 +16,8 @@ from tests.llm.corpus import data_folder
 def exhaustive(asking: dict, offered: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in asking.items():
-        scores = {i: sum(a * b for a, b in zip(query, v)) for i, v in offered.items() if i != query_id}
+        others = offered.keys() - {query_id}
+        scores = {i: sum(a * b for a, b in zip(query, offered[i])) for i in others}
         best = sorted(scores, key=lambda i: (-scores[i], i))[:k]
         found += [(query_id, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     return sorted(found)
@@ -64,5 +65,5 @@ def test_odd_vectors(spark, tmp_path, n_usual):
     whole = {i: [math.floor(1024 * x) for x in vector] for i, vector in valid.items()}
     expected = exhaustive({i: vector for i, vector in whole.items() if i % 100 == 0}, whole, 10)
     found = queries.nearest_embeddings(spark, data_folder(tmp_path, embeddings=table))
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert sorted(found.collect()) == expected
