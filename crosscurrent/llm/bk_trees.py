@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,30 +13,36 @@ _DISTANCES = 65
 _VISITS_PER_STEP = 1 << 16
 
 
-class BkForest:
-    """One tree for each distinct value of ``trees``; node ``i`` holds ``fingerprints[i]``.
+class BkForest(NamedTuple):
+    """Trees with sorted ``names`` and their ``roots``; node ``i`` holds ``fingerprints[i]``.
 
-    A node has at most one child for each Hamming distance from itself. The edges are kept sorted
-    by parent and distance, so the children within a range of distances lie side by side.
+    A node has at most one child for each Hamming distance from itself. The ``edges`` are sorted by
+    parent and distance, so the ``children`` within a range of distances lie side by side.
     """
 
-    def __init__(self, trees: np.ndarray, fingerprints: np.ndarray):
-        self._fingerprints = fingerprints.view(np.uint64)
-        self._trees, self._roots, tree = np.unique(trees, return_index=True, return_inverse=True)
-        waiting, parent = np.arange(len(trees)), self._roots[tree]
+    names: np.ndarray
+    roots: np.ndarray
+    fingerprints: np.ndarray
+    edges: np.ndarray
+    children: np.ndarray
+
+    @classmethod
+    def build(cls, trees: np.ndarray, fingerprints: np.ndarray) -> BkForest:
+        """One tree for each distinct value of ``trees``."""
+        names, roots, tree = np.unique(trees, return_index=True, return_inverse=True)
+        waiting, parent = np.arange(len(trees)), roots[tree]
         edges, children = [waiting[:0]], [waiting[:0]]
         # All fingerprints descend together. The first to take an edge becomes the child there.
         while (moving := waiting != parent).any():
             waiting, parent = waiting[moving], parent[moving]
-            distance = np.bitwise_count(self._fingerprints[waiting] ^ self._fingerprints[parent])
-            taken, first, edge = np.unique(
-                parent * _DISTANCES + distance, return_index=True, return_inverse=True
-            )
+            wanted = parent * _DISTANCES + _hamming(fingerprints[waiting], fingerprints[parent])
+            taken, first, edge = np.unique(wanted, return_index=True, return_inverse=True)
             edges.append(taken)
             children.append(waiting[first])
             parent = waiting[first][edge]
-        order = np.argsort(np.concatenate(edges))
-        self._edges, self._children = np.concatenate(edges)[order], np.concatenate(children)[order]
+        edges, children = np.concatenate(edges), np.concatenate(children)
+        order = np.argsort(edges)
+        return cls(names, roots, fingerprints, edges[order], children[order])
 
     def search(
         self, trees: np.ndarray, probes: np.ndarray, radius: int
@@ -45,18 +52,22 @@ class BkForest:
         By the triangle inequality, only edges within ``radius`` of the probe's distance from a
         node can lead to a match.
         """
-        probes, asking = probes.view(np.uint64), np.flatnonzero(np.isin(trees, self._trees))
-        stack = [(asking, self._roots[np.searchsorted(self._trees, trees[asking])])]
+        asking = np.flatnonzero(np.isin(trees, self.names))
+        stack = [(asking, self.roots[np.searchsorted(self.names, trees[asking])])]
         while stack:
             probe, node = stack.pop()
             if len(probe) > _VISITS_PER_STEP:
                 stack.append((probe[_VISITS_PER_STEP:], node[_VISITS_PER_STEP:]))
                 probe, node = probe[:_VISITS_PER_STEP], node[:_VISITS_PER_STEP]
-            distance = np.bitwise_count(probes[probe] ^ self._fingerprints[node]).astype(np.int64)
+            distance = _hamming(probes[probe], self.fingerprints[node])
             yield probe[distance <= radius], node[distance <= radius]
             nearest = node * _DISTANCES + np.maximum(distance - radius, 0)
             farthest = node * _DISTANCES + np.minimum(distance + radius, _DISTANCES - 1)
-            first = np.searchsorted(self._edges, nearest)
-            visit, edge = enumerate_runs(np.searchsorted(self._edges, farthest, "right") - first)
+            first = np.searchsorted(self.edges, nearest)
+            visit, edge = enumerate_runs(np.searchsorted(self.edges, farthest, "right") - first)
             if len(visit):
-                stack.append((probe[visit], self._children[first[visit] + edge]))
+                stack.append((probe[visit], self.children[first[visit] + edge]))
+
+
+def _hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64)).astype(np.int64)

@@ -3,12 +3,13 @@
 One tree of all fingerprints would have to be gathered in one place, and a search would visit a
 large part of it. So the bits are cut into blocks: two fingerprints within the radius agree on all
 but that many blocks (Manku et al., 2007), and only those that agree share a tree. A crowded bucket
-is split into shards, each of which is sent to all the tasks that hold the bucket's probes.
+is split into shards, whose trees are broadcast to the tasks that hold the other shards.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
 
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosscurrent.functions.arrays import row_values
 from crosscurrent.llm.batches import bounds_of, enumerate_runs, map_texts
 from crosscurrent.llm.bk_trees import BkForest
 from crosscurrent.llm.components import connected_components, merge_labels
@@ -25,6 +27,7 @@ from crosscurrent.llm.words import NON_SPACE, hashes, split_words
 from crosscurrent.operators.skew import SaltedLookup
 from crosscurrent.runtime import materialize, store
 
+_LINKS = "fingerprint long, neighbour long"
 _ROWS_PER_TASK = 1 << 17
 _FORESTS_PER_TASK = 4
 _TYPICAL_BUCKET = 256
@@ -76,54 +79,84 @@ def block_masks(n_fingerprints: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = 2048) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, radius: int, shard_size: int = 512, max_broadcast: int = 1_000_000
+) -> DataFrame:
     """Pairs that connect distinct ``fingerprint`` values as all pairs within ``radius`` would.
 
     Each task returns a spanning forest of what it finds, so a dense cluster never becomes all of
-    its pairs. Every pair of a bucket's shards is searched; nothing is capped.
+    its pairs. The trees of crowded buckets are broadcast if they have at most ``max_broadcast``
+    nodes in all, and shuffled otherwise. Every pair of a bucket's shards meets; nothing is capped.
     """
     count = fingerprints.count()
     masks = block_masks(count, radius)
     masked = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")))
     keyed = masked.selectExpr("fingerprint", "xxhash64(col, col & fingerprint) as bucket")
-    crowded = (
-        keyed.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-        .where("shards > 1")
-    )
-    shards = F.coalesce("shards", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), shards), F.col("other")
-    tiled = (
-        keyed.join(store(crowded, "crowded-buckets"), "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .select(
-            "fingerprint",
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tree"),
-            (own <= other).alias("is_node"),
-            (own >= other).alias("is_probe"),
-        )
+    crowded = store(keyed.groupBy("bucket").count().where(F.col("count") > shard_size), "crowded")
+    shards = F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1))
+    sharded = (
+        keyed.join(crowded, "bucket", "left")
+        .withColumn("shard", F.pmod(F.xxhash64("fingerprint"), shards))
+        .withColumn("tree", F.xxhash64("bucket", "shard"))
     )
-
-    def search(rows: pa.Table) -> pa.Table:
-        trees, values, is_node, is_probe = (
-            rows[name].to_numpy() for name in ("tree", "fingerprint", "is_node", "is_probe")
-        )
-        distinct, number = np.unique(values, return_inverse=True)
-        nodes, probes, labels = number[is_node], number[is_probe], np.arange(len(distinct))
-        forest = BkForest(trees[is_node], values[is_node])
-        for probe, node in forest.search(trees[is_probe], values[is_probe], radius):
-            merge_labels(labels, probes[probe], nodes[node])
-        linked = distinct[labels] != distinct
-        return pa.table({"fingerprint": distinct[linked], "neighbour": distinct[labels[linked]]})
-
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(count * len(masks) / _ROWS_PER_TASK))
-    return (
-        tiled.withColumn("forest", F.pmod("tree", F.lit(_FORESTS_PER_TASK * tasks)))
-        .repartition(tasks, "forest")
-        .groupBy("forest")
-        .applyInArrow(search, "fingerprint long, neighbour long")
+    links = _links_within_shards(sharded, radius, tasks)
+    (n_crowded,) = crowded.agg(F.sum("count")).first()
+    if not n_crowded:
+        return links
+    split = sharded.where(F.col("count").isNotNull())
+    return links.union(_links_between_shards(split, radius, tasks, n_crowded <= max_broadcast))
+
+
+def _links_within_shards(sharded: DataFrame, radius: int, tasks: int) -> DataFrame:
+    """Build the trees of many shards in each task, and search each for its own fingerprints."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        trees, values = rows["tree"].to_numpy(), rows["fingerprint"].to_numpy()
+        return _spanning_links(BkForest.build(trees, values), trees, values, radius)
+
+    forest = F.pmod("tree", F.lit(_FORESTS_PER_TASK * tasks)).alias("forest")
+    dealt = sharded.select(forest, "tree", "fingerprint").repartition(tasks, "forest")
+    return dealt.groupBy("forest").applyInArrow(search, _LINKS)
+
+
+def _links_between_shards(split: DataFrame, radius: int, tasks: int, broadcast: bool) -> DataFrame:
+    """Store each shard's tree as a row, and search it for the later shards of its bucket."""
+
+    def build(rows: pa.Table) -> pa.Table:
+        forest = BkForest.build(rows["tree"].to_numpy(), rows["fingerprint"].to_numpy())
+        arrays = {name: [values] for name, values in forest._asdict().items()}
+        return pa.table({name: rows[name][:1] for name in ("bucket", "shard")} | arrays)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for probes, *arrays in zip(*map(row_values, batch.columns)):
+                forest = BkForest(*arrays)
+                trees = forest.names.repeat(len(probes))
+                yield from _spanning_links(forest, trees, probes, radius).to_batches()
+
+    arrays = ", ".join(f"{name} array<long>" for name in BkForest._fields)
+    schema = f"bucket long, shard long, {arrays}"
+    trees = materialize(split.groupBy("bucket", "shard").applyInArrow(build, schema))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard")
+    own = F.col("fingerprints").alias("probes")
+    probes = trees.where("shard > 0").select("bucket", earlier, own)
+    met = probes.repartition(tasks, "bucket", "shard").join(
+        trees.hint("broadcast" if broadcast else "merge"), ["bucket", "shard"]
     )
+    return met.select("probes", *BkForest._fields).mapInArrow(search, _LINKS)
+
+
+def _spanning_links(
+    forest: BkForest, trees: np.ndarray, probes: np.ndarray, radius: int
+) -> pa.Table:
+    distinct, numbers = np.unique(np.append(probes, forest.fingerprints), return_inverse=True)
+    labels = np.arange(len(distinct))
+    for probe, node in forest.search(trees, probes, radius):
+        merge_labels(labels, numbers[probe], numbers[len(probes) + node])
+    linked = distinct[labels] != distinct
+    return pa.table({"fingerprint": distinct[linked], "neighbour": distinct[labels[linked]]})
 
 
 def near_duplicate_groups(

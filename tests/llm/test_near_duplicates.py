@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     documents,
     in_any_order,
     numbered,
+    physical_plan,
     prose,
     spaced_words,
 )
@@ -52,7 +53,7 @@ def clustered_fingerprints(count: int) -> np.ndarray:
 def test_trees_find_exactly_the_nodes_within_the_radius(radius):
     values = np.tile(clustered_fingerprints(700), 2)
     trees, asked = np.arange(len(values)) % 3, np.arange(len(values)) % 4
-    lots = BkForest(trees, values).search(asked, values, radius)
+    lots = BkForest.build(trees, values).search(asked, values, radius)
     near = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= radius
     expected = list(zip(*np.nonzero(near & (asked[:, None] == trees))))
     assert sorted(pair for lot in lots for pair in zip(*lot)) == expected
@@ -66,10 +67,12 @@ def test_no_three_differing_bits_escape_all_masks(count, n_masks):
         assert any(not mask & sum(bits) for mask in masks)
 
 
-def test_crowded_buckets_lose_no_link(spark):
+@pytest.mark.parametrize("max_broadcast", [10, 10_000])
+def test_crowded_buckets_lose_no_link(spark, max_broadcast):
     values = clustered_fingerprints(900)
     fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
-    links = hamming_links(fingerprints, 3, shard_size=25)
+    links = hamming_links(fingerprints, 3, shard_size=25, max_broadcast=max_broadcast)
+    assert ("SortMergeJoin" in physical_plan(links)) == (max_broadcast == 10)
     roots = dict(connected_components(links).collect())
     assert [roots.get(value, value) for value in values] == least_reachable(values, values)
 
