@@ -8,12 +8,14 @@ in one task. Columns are the rows of a two-dimensional ``int64`` array, keys fir
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crosscurrent.llm.batches import write_blocks
 from crosscurrent.llm.words import scramble
@@ -21,6 +23,7 @@ from crosscurrent.runtime import scratch_folder, session_settings
 
 BLOCKS = "cell int, block binary"
 
+_MAX_FAN_OUT = 1 << 12
 _ROWS_PER_STEP = 1 << 20
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -36,8 +39,18 @@ def unpack(block: bytes) -> np.ndarray:
     return np.stack(list(digits.transpose(1, 0, 2)), axis=2).view("<i8")[..., 0]
 
 
-def deal(columns: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    """One block for each cell that gets a row; the rows keep their order."""
+def first_span(n_cells: int) -> int:
+    """How many consecutive cells a task addresses with one block, so that blocks stay large."""
+    span = 1
+    while span * _MAX_FAN_OUT < n_cells:
+        span *= _MAX_FAN_OUT
+    return span
+
+
+def deal(columns: np.ndarray, cells: np.ndarray, span: int) -> pa.RecordBatch:
+    """One block for each run of ``span`` cells that gets a row; the rows keep their order."""
+    if span > 1:
+        columns, cells = np.vstack([columns, cells]), cells - cells % span
     order = np.argsort(cells.astype(np.min_scalar_type(cells.max(initial=0))), kind="stable")
     firsts = _run_starts(cells[order])
     blocks = [pack(columns.take(rows, axis=1)) for rows in np.split(order, firsts)[1:]]
@@ -45,6 +58,28 @@ def deal(columns: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"cell": used, "block": pa.array(blocks, pa.binary())})
 
 
+def relay(blocks: DataFrame, n_cells: int) -> DataFrame:
+    """Split blocks that were dealt by ``first_span`` until each is for a single cell.
+
+    Every further factor of 4,096 in the number of cells costs one shuffle.
+    """
+
+    def pass_on(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (deal(columns[:-1], columns[-1], span) for columns in in_steps(blocks_of(batches)))
+
+    span, first = first_span(n_cells), F.col("cell")
+    while span > 1:
+        task = first + F.pmod(F.hash("block"), F.least(F.lit(span), n_cells - first))
+        span //= _MAX_FAN_OUT
+        blocks = blocks.repartitionById(n_cells, task).mapInArrow(partial(pass_on, span), BLOCKS)
+    return blocks
+
+
+def by_cell(blocks: DataFrame, n_cells: int) -> DataFrame:
+    """Dealt blocks, with each cell's in a partition of their own."""
+    return relay(blocks, n_cells).repartitionById(n_cells, F.col("cell"))
+
+
 def in_steps(blocks: Iterable[bytes]) -> Iterator[np.ndarray]:
     """The rows of many blocks, about a million at a time."""
     pending, size = [], 0

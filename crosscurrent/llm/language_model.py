@@ -29,9 +29,10 @@ from crosscurrent.llm.batches import bounds_of, share, text_or_empty, text_slice
 from crosscurrent.llm.cells import (
     BLOCKS,
     blocks_of,
-    deal,
+    by_cell,
     in_steps,
     pack,
+    relay,
     row_hashes,
     tally,
     tally_blocks,
@@ -124,6 +125,7 @@ class _Order:
 
         places = {"cell": np.arange(len(self._copies)), "first": slots[:-1], "copies": self._copies}
         contexts = self._spark.read.schema(BLOCKS).parquet(f"{self.folder}/contexts")
+        requests = relay(requests, len(self._copies))
         grams, contexts, requests = (
             blocks.select("cell", "block", F.lit(role).alias("role"))
             for role, blocks in ((_GRAMS, self.grams), (_CONTEXTS, contexts), (_REQUESTS, requests))
@@ -171,7 +173,7 @@ class KatzModel:
             routed = write_cells(order.ask(pending, partial(_back_off, self._lexicon), _ROUTED))
             terms = terms.union(routed.where("settled").drop("settled"))
             pending = routed.where("not settled")
-        return _by_cell(terms, self._cells).mapInArrow(_add_terms, _SCORES)
+        return by_cell(terms, self._cells).mapInArrow(_add_terms, _SCORES)
 
 
 def fit_katz(documents: DataFrame, path: str, order: int = 2) -> KatzModel:
@@ -186,11 +188,11 @@ def fit_katz(documents: DataFrame, path: str, order: int = 2) -> KatzModel:
     lexicon, shorter = _read_lexicon(spark, path, cells), None
     for n in range(1, order + 1):
         counted = texts.mapInArrow(partial(_count_grams, lexicon, n), BLOCKS)
-        grams = _by_cell(counted, cells).mapInArrow(partial(_add_counts, n), _GRAM_CELLS)
+        grams = by_cell(counted, cells).mapInArrow(partial(_add_counts, n), _GRAM_CELLS)
         write_cells(grams, f"{path}/order={n}/grams")
         current = _Order(spark, path, n, cells)
         masses = _context_masses(lexicon, current, shorter)
-        contexts = _by_cell(masses, cells).mapInArrow(partial(_normalise, n), BLOCKS)
+        contexts = by_cell(masses, cells).mapInArrow(partial(_normalise, n), BLOCKS)
         write_cells(contexts, f"{current.folder}/contexts")
         shorter = current
     shape = spark.range(1, numPartitions=1).select(F.lit(order), F.lit(cells))
@@ -203,10 +205,6 @@ def _read_lexicon(spark: SparkSession, path: str, cells: int) -> Broadcast:
     return share(spark, build_lexicon(frequent, cells))
 
 
-def _by_cell(blocks: DataFrame, cells: int) -> DataFrame:
-    return blocks.repartitionById(cells, F.col("cell"))
-
-
 def _look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The table's other columns for each key, and zeros for a key that it lacks."""
     rows = pc.index_in(pa.array(row_hashes(keys)), pa.array(row_hashes(table[: len(keys)])))
@@ -224,7 +222,7 @@ def _count_grams(
         for rows in text_slices(batch["text"], GRAM_SLICE_BYTES):
             grams, owners = lexicon.value.grams(batch["text"][rows], n)
             counted = tally(np.vstack([grams, np.ones_like(owners)]), n)
-            yield deal(counted, lexicon.value.home(counted[:n]))
+            yield lexicon.value.send_home(counted, slice(n))
 
 
 def _add_counts(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +247,7 @@ def _context_masses(lexicon: Broadcast, order: _Order, shorter: _Order | None) -
         columns = [counted[: n - 1], counted[n], freed, _fixed(lower, _PROBABILITY_UNIT)]
         sums = tally(np.vstack(columns), n - 1)
         contexts, cells = lexicon.value.context_cells(sums[: n - 1])
-        return deal(sums[:, contexts], cells)
+        return lexicon.value.send(sums[:, contexts], cells)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counted in map(unpack, blocks_of(batches)):
@@ -257,7 +255,7 @@ def _context_masses(lexicon: Broadcast, order: _Order, shorter: _Order | None) -
 
     def to_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counted in map(unpack, blocks_of(batches)):
-            yield deal(counted, lexicon.value.home(counted[1:n]))
+            yield lexicon.value.send_home(counted, slice(1, n))
 
     def of_suffixes(cell: _Cell, counted: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield masses(counted, 10 ** cell.factors(counted[1:n])[1])
@@ -289,12 +287,12 @@ def _requests(
             grams, owners = lexicon.value.grams(part["text"], n)
             columns = [grams, part["doc_id"].to_numpy()[owners], np.ones_like(owners)]
             asked = tally(np.vstack(columns), n + 1)
-            yield deal(asked, lexicon.value.home(asked[:n]))
+            yield lexicon.value.send_home(asked, slice(n))
 
 
 def _to_documents(lexicon: Lexicon, doc_ids: np.ndarray, *terms: np.ndarray) -> pa.RecordBatch:
     sums = tally(np.vstack([doc_ids, *terms]), 1)
-    return deal(sums, lexicon.cell_of(sums[:1]))
+    return lexicon.send(sums, lexicon.cell_of(sums[:1]))
 
 
 def _score_smoothed(
@@ -313,8 +311,7 @@ def _back_off(lexicon: Broadcast, cell: _Cell, asked: np.ndarray) -> Iterator[pa
     yield terms.append_column("settled", pa.repeat(True, len(terms)))
     shortened = asked[1:, ~seen]
     if len(shortened) > 2:
-        shortened = tally(shortened, len(shortened) - 1)
-        pending = deal(shortened, lexicon.value.home(shortened[:-2]))
+        pending = lexicon.value.send_home(tally(shortened, len(shortened) - 1), slice(-2))
         yield pending.append_column("settled", pa.repeat(False, len(pending)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.llm.batches import enumerate_runs, text_slices
-from crosscurrent.llm.cells import row_hashes
+from crosscurrent.llm.cells import deal, first_span, row_hashes
 from crosscurrent.llm.words import NON_SPACE, split_words
 from crosscurrent.runtime import materialize
 
@@ -69,6 +69,13 @@ class Lexicon:
         context, copy = enumerate_runs(self._fan(contexts))
         return context, (self.cell_of(contexts)[context] + copy) % self.cells
 
+    def send(self, columns: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+        return deal(columns, cells, first_span(self.cells))
+
+    def send_home(self, columns: np.ndarray, grams: slice) -> pa.RecordBatch:
+        """Send each row to the home of the n-gram in its columns ``grams``."""
+        return self.send(columns, self.home(columns[grams]))
+
     def cell_of(self, keys: np.ndarray) -> np.ndarray:
         return ((row_hashes(keys) >> 32) * self.cells >> 32).astype(np.int64)
 

@@ -79,7 +79,3 @@ def spaced_words(text: str | None) -> list[str]:
 
 def in_any_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -22,9 +22,9 @@ from tests.llm.corpus import (
     in_any_order,
     lower_ascii,
     numbered,
-    physical_plan,
     prose,
 )
+from tests.observing import physical_plan
 
 # The test items are made up.
 QUESTION = "Which café on the left bank of the river sold 12 loaves before noon, and why?"

@@ -10,7 +10,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from crosscurrent.llm import ngrams, queries
+from crosscurrent.llm import cells, ngrams, queries
 from crosscurrent.llm.cells import pack, tally, unpack
 from crosscurrent.llm.language_model import KatzModel, fit_katz, good_turing_discounts
 from tests.llm.corpus import (
@@ -109,7 +109,9 @@ def test_bigram_scores_of_odd_rows(spark, tmp_path):
 
 
 def test_a_stored_trigram_model_backs_off_twice_and_sums_to_one(spark, tmp_path, monkeypatch):
+    # As in a very large corpus, most words lack a short code and blocks are relayed.
     monkeypatch.setattr(ngrams, "_MAX_FREQUENT_WORDS", 10)
+    monkeypatch.setattr(cells, "_MAX_FAN_OUT", 2)
     training = [prose(seed, 30, "a b c d") for seed in range(40)] + ["only ever this"] * 9
     model = textbook_katz(training, 3)
     vocabulary = {word for text in training for word in text.split()} | {END, "unknown"}

@@ -21,10 +21,10 @@ from tests.llm.corpus import (
     documents,
     in_any_order,
     numbered,
-    physical_plan,
     prose,
     spaced_words,
 )
+from tests.observing import physical_plan
 
 
 def plain_simhash(text: str | None) -> int:

@@ -24,9 +24,9 @@ from tests.llm.corpus import (
     document_table,
     documents,
     numbered,
-    physical_plan,
     prose,
 )
+from tests.observing import physical_plan
 
 FRAGMENTS = [
     *" .-+@(😀é\na09",

@@ -23,15 +23,8 @@ from crosscurrent.llm.secret_scan import (
     redact_secrets,
     window_entropies,
 )
-from tests.llm.corpus import (
-    LONG_TEXT,
-    ODD_ROWS,
-    data_folder,
-    document_table,
-    documents,
-    numbered,
-    physical_plan,
-)
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, data_folder, document_table, documents, numbered
+from tests.observing import physical_plan
 
 FRAGMENTS = [
     *" =:\"'😀\n_x",
