@@ -25,7 +25,7 @@ from crosscurrent.llm.batches import (
     text_slices,
 )
 from crosscurrent.llm.tokens import ENCODING_SLICE_BYTES, TextEncoder
-from crosscurrent.runtime import materialize, tasks_for
+from crosscurrent.runtime import store, tasks_for
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -114,7 +114,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     kept = pieces.drop("sequence_id", "offset")
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(tasks_for(pieces)))
-    salted = materialize(kept.select("length", salt.alias("salt"), F.struct("*").alias("row")))
+    salted = store(kept.select("length", salt.alias("salt"), F.struct("*").alias("row")), "pieces")
     sizes = salted.groupBy("length", "salt").count()
     histogram = dict(salted.groupBy("length").count().collect())
     plan = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))

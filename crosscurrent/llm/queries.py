@@ -35,16 +35,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.repartition(min(shares, cores)) if 1 < shares < 2 * cores else documents
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents in pieces that fit a sequence, each with its ``ids`` and their CRC-32."""
     encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    pieces = cut_pieces(documents, encoder, SEQUENCE_TOKENS)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_pieces(documents, encoder, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few training sequences as best-fit finds."""
-    return packed_pieces(read_documents(spark, data_dir))
+    """Say where each piece of each document goes in as few sequences as best-fit finds."""
+    pieces = checksummed_pieces(read_documents(spark, data_dir))
+    return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +134,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    language_predictions,
+    near_duplicate_classes,
+    benchmark_overlap,
+    secret_spans,
+    personal_data_spans,
+    toxicity_scores,
+    language_model_scores,
+    nearest_embeddings,
+    packing_layout,
+    token_file_index,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crosscurrent.llm import queries
+from crosscurrent.llm.__main__ import main
+from crosscurrent.llm.tokens import tokenizer_file
 from tests.llm.corpus import benchmark_table, data_folder, document_table, numbered, prose
 
 # The test item and the password are made up.
@@ -43,10 +48,17 @@ def test_each_stage_acts_on_its_own_cases_and_spares_clean_documents(spark, tmp_
     assert texts == dict(clean) | {104: f"{prose(104, 200)} \n", 106: f"{prose(106, 80)} [SECRET]"}
     assert docs.where("n_chars = length(text)").count() == len(texts)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    assert sorted(row.doc_id for row in packed) == sorted(texts)
+    decode = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).decode
+    assert {row.doc_id: decode(np.frombuffer(row.ids, "<u4")[:-1]) for row in packed} == texts
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(packed)
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    folder = data_folder(tmp_path, documents=document_table([(1, PASSWORD)]))
+    main(["secret_spans", f"--data={folder}", f"--out={folder}/found"])
+    assert pq.read_table(f"{folder}/found")["spans"].to_pylist() == ["assign:0:25"]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     ids = pa.array([], pa.int64())
     folder = data_folder(
@@ -56,19 +68,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         labels=pa.table({"doc_id": ids, "toxic": ids}),
         embeddings=pa.table({"vec_id": ids, "embedding": pa.array([], pa.list_(pa.float32()))}),
     )
-    jobs = [
-        corpus_pipeline.run,
-        queries.language_model_scores,
-        queries.personal_data_spans,
-        queries.packing_layout,
-        queries.toxicity_scores,
-        queries.nearest_embeddings,
-        queries.benchmark_overlap,
-        queries.secret_spans,
-        queries.token_file_index,
-        queries.near_duplicate_classes,
-        queries.language_predictions,
-    ]
+    jobs = [corpus_pipeline.run, *queries.QUERIES]
     with ThreadPoolExecutor(3) as pool:
         results = pool.map(lambda job: job(spark.newSession(), folder).collect(), jobs)
     assert list(results) == [[]] * len(jobs)
