@@ -1,4 +1,4 @@
-"""From raw documents to a layout of packed training sequences, in five stages.
+"""From raw documents to token ids that are packed into training sequences, in five stages.
 
 Each stage takes the session, all the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given.
@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from crosscurrent.llm.decontamination import decontaminate
 from crosscurrent.llm.language_id import fit_languages, keep_identified
 from crosscurrent.llm.near_duplicates import drop_near_duplicates
-from crosscurrent.llm.queries import packed_pieces, read_corpus_table, read_documents
+from crosscurrent.llm.packing import place_pieces
+from crosscurrent.llm.queries import (
+    SEQUENCE_TOKENS,
+    checksummed_pieces,
+    read_corpus_table,
+    read_documents,
+)
 from crosscurrent.llm.secret_scan import redact_secrets
 from crosscurrent.runtime import store
 
@@ -39,8 +45,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packed_pieces(docs)
+    """Turn the documents into pieces of token ids, each with its place in a training sequence."""
+    return place_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
