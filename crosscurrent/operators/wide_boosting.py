@@ -58,26 +58,35 @@ def _codes(inputs: list[np.ndarray], is_test: np.ndarray, bins: int) -> list[np.
 
 
 @array_udf(_STATE)
-def _start(labels: np.ndarray, is_test: np.ndarray) -> tuple[np.ndarray, ...]:
+def _start(labels: np.ndarray, is_test: np.ndarray) -> dict:
     mean = trees.exact_mean(labels[~is_test])
-    return labels[~is_test] - mean, np.zeros(len(labels), np.int32), np.full(len(labels), mean)
+    return {
+        "residuals": labels[~is_test] - mean,
+        "nodes": np.zeros(len(labels), np.int32),
+        "prediction": np.full(len(labels), mean),
+    }
 
 
 @array_udf("gains array<double>, right array<boolean>")
-def _propose(codes: list[np.ndarray], state: dict, level: int, bins: int) -> tuple:
+def _propose(codes: list[np.ndarray], state: dict, level: int, bins: int) -> dict:
     """Each node's best gain in this block, and the side that its split sends each example to."""
     codes, nodes, training = np.array(codes), state["nodes"], slice(len(state["residuals"]))
     finder = trees.SplitFinder(codes[:, training], state["residuals"], bins)
     gains, feature, cut = finder.best(nodes[training], level)
-    return gains, trees.goes_right(codes, nodes, feature, cut)
+    return {"gains": gains, "right": trees.goes_right(codes, nodes, feature, cut)}
 
 
 @array_udf(_STATE)
-def _descend(state: dict, proposals: list, tree: int, level: int, boosting: Boosting) -> tuple:
-    residuals, nodes, prediction = state["residuals"], state["nodes"], state["prediction"]
+def _descend(state: dict, proposals: list, tree: int, level: int, boosting: Boosting) -> dict:
+    """Apply each node's best proposal. After a tree's last level, add it and start the next."""
+    residuals, nodes = state["residuals"], state["nodes"]
     gains, right = (np.array([own[name] for own in proposals]) for name in ("gains", "right"))
     nodes = 2 * nodes + right[gains.argmax(axis=0)[nodes], np.arange(len(nodes))]
     if level + 1 < boosting.depth:
-        return residuals, nodes, prediction
+        return state | {"nodes": nodes}
     steps = trees.leaf_values(nodes[: len(residuals)], residuals, tree, boosting)[nodes]
-    return residuals - steps[: len(residuals)], np.zeros_like(nodes), prediction + steps
+    return {
+        "residuals": residuals - steps[: len(residuals)],
+        "nodes": np.zeros_like(nodes),
+        "prediction": state["prediction"] + steps,
+    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from dataclasses import replace
 from datetime import date
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from crosscurrent.jobs.studies import store_models
 from crosscurrent.models import trees
 from crosscurrent.models.trees import Boosting
-from crosscurrent.operators import features, joint_models, series_models
+from crosscurrent.operators import features, joint_models, series_models, wide_boosting
 from crosscurrent.operators.cleaning import feed_bars
 from crosscurrent.operators.panels import StudyPanels
 from crosscurrent.plans.forecasts import gbt_model_ageing
@@ -204,11 +205,28 @@ def test_studies_too_large_for_a_task_get_the_same_model(spark, simulated_dir):
     ]
     bars = read_bars(spark, simulated_dir)
     panels = StudyPanels.materialized(frame(spark, "studies", studies), bars)
-    # Every level of every tree is a job. Later trees repeat the second, so three stand for all.
+    # Every level of every tree is a job. The next test covers the later trees.
     boosting = replace(joint_models.CAUTIOUS_BOOSTING, trees=3)
     assert_same_rows(*(joint_models.target_forecasts(panels, boosting, size) for size in (2, 9)))
 
 
+def test_all_fifty_trees_come_out_the_same_from_blocks_of_features():
+    random, boosting = np.random.default_rng(2), joint_models.CAUTIOUS_BOOSTING
+    inputs, labels = random.normal(size=(12, 200)).round(1), random.normal(size=200)
+    is_test = np.arange(200) >= 160
+    codes, start, propose, descend = (
+        inspect.unwrap(getattr(wide_boosting, name))
+        for name in ("_codes", "_start", "_propose", "_descend")
+    )
+    blocks = [codes(block, is_test, boosting.bins) for block in np.split(inputs, 4)]
+    state = start(labels, is_test)
+    for tree, level in np.ndindex(boosting.trees, boosting.depth):
+        proposals = [propose(block, state, level, boosting.bins) for block in blocks]
+        state = descend(state, proposals, tree, level, boosting)
+    model, _ = trees.fit(inputs[:, ~is_test], labels[~is_test], boosting)
+    np.testing.assert_allclose(state["prediction"], trees.predict(inputs, **model), atol=1e-12)
+
+
 def test_only_drivers_are_trained_for_a_transfer(spark, simulated_dir):
     examples = series_models.scaled_examples(read_bars(spark, simulated_dir))
     studies = frame(spark, "studies", [study(1, "FOLLOW", ["SHORT", "FOLLOW", "SHORT", None])])
