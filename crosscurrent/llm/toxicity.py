@@ -28,7 +28,7 @@ _PAIR_DISTANCES = (1, 2, 3)
 _PAIR_VALUE = np.float32(0.25)
 _STEM_CHARACTERS = 5
 
-LEARNER = Ftrl(alpha=3.0, beta=4.0, l1=2.0, l2=0.01, epochs=4)
+LEARNER = Ftrl(alpha=6.0, beta=4.0, l1=4.0, l2=0.01, epochs=8)
 
 
 def word_features(texts: pa.Array) -> SparseRows:
