@@ -110,14 +110,14 @@ def input_bytes(frame: DataFrame) -> int:
     A checkpoint has no reliable size, so each of its partitions counts as one task's share.
     """
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    total = 0
+    in_files = partitions = 0
     for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRelation":
+        if (kind := leaf.nodeName()) == "LogicalRelation":
             size = leaf.relation().sizeInBytes()
-            total += size if size < _UNKNOWN_SIZE else 0
-        elif leaf.nodeName() == "LogicalRDD":
-            total = max(total, leaf.rdd().getNumPartitions() * _BYTES_PER_TASK)
-    return total
+            in_files += size if size < _UNKNOWN_SIZE else 0
+        elif kind == "LogicalRDD":
+            partitions = max(partitions, leaf.rdd().getNumPartitions())
+    return max(in_files, partitions * _BYTES_PER_TASK)
 
 
 def tasks_for(frame: DataFrame) -> int:

@@ -25,6 +25,15 @@ def results(spark, samples) -> dict[str, pd.DataFrame]:
     return {name: table.to_pandas() for name, table in zip(QUERIES, tables)}
 
 
+def rival(path, sample: np.ndarray, parameters: np.ndarray) -> float:
+    """The likelihood of other parameters; none if they make the variance vanish or overflow."""
+    try:
+        with np.errstate(all="raise"):
+            return loglik(path, sample, parameters)
+    except ArithmeticError:
+        return -np.inf
+
+
 @pytest.mark.parametrize(("name", "share"), [("garch_fit", 0.9), ("egarch_fit", 0.8)])
 def test_most_volatility_fits_are_local_maxima(results, name, share):
     returns = results["daily_returns"].sort_values("trade_date").groupby(["study_id", "ticker"])
@@ -38,7 +47,7 @@ def test_most_volatility_fits_are_local_maxima(results, name, share):
         else:
             path, sample = egarch_path, row.scale * own.dropna().to_numpy()
             nearby = [p for p in fit + moves if abs(p[3]) < 1]
-        gains.append(max(loglik(path, sample, p) for p in nearby) - loglik(path, sample, fit))
+        gains.append(max(rival(path, sample, p) for p in nearby) - loglik(path, sample, fit))
     assert np.mean(np.array(gains) <= 0.1) >= share
 
 
