@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -59,16 +60,23 @@ def test_a_query_runs_from_the_command_line(spark, tmp_path):
     assert pq.read_table(f"{folder}/found")["spans"].to_pylist() == ["assign:0:25"]
 
 
-def test_empty_tables_give_empty_results(spark, tmp_path):
-    ids = pa.array([], pa.int64())
+def row_counts(spark, folder: str) -> list[int]:
+    """Of the pipeline and of each query; side by side, since on tiny tables they mostly wait."""
+    with ThreadPoolExecutor(4) as pool:
+        jobs = [corpus_pipeline.run, *queries.QUERIES]
+        return list(pool.map(lambda job: len(job(spark.newSession(), folder).collect()), jobs))
+
+
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_tables_that_are_empty_or_hold_nothing_but_ids(spark, tmp_path, n_rows):
+    ids, rows = pa.array(range(n_rows), pa.int64()), numbered([None] * n_rows)
+    vectors = pa.nulls(n_rows, pa.list_(pa.float32()))
     folder = data_folder(
         tmp_path,
-        documents=document_table([]),
-        benchmark=benchmark_table([]),
+        documents=document_table(rows),
+        benchmark=benchmark_table(rows),
         labels=pa.table({"doc_id": ids, "toxic": ids}),
-        embeddings=pa.table({"vec_id": ids, "embedding": pa.array([], pa.list_(pa.float32()))}),
+        embeddings=pa.table({"vec_id": ids, "embedding": vectors}),
     )
-    jobs = [corpus_pipeline.run, *queries.QUERIES]
-    with ThreadPoolExecutor(3) as pool:
-        results = pool.map(lambda job: job(spark.newSession(), folder).collect(), jobs)
-    assert list(results) == [[]] * len(jobs)
+    expected = [0 if query is queries.nearest_embeddings else n_rows for query in queries.QUERIES]
+    assert row_counts(spark, folder) == [0, *expected]
