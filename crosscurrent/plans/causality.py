@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosscurrent.operators import causality, effects
+from crosscurrent.operators import causality, crises, effects
 from crosscurrent.operators.cleaning import feed_bars
 from crosscurrent.operators.panels import members_only, shared_day_returns
 from crosscurrent.plans.inputs import read_panels
@@ -50,3 +50,13 @@ def driver_sensitivities(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each target's ten-day uncertainty that stems from each driver."""
     return effects.variance_shares(read_panels(spark, data_dir).driver_returns())
+
+
+def joint_crash_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often a driver's worst days are, or are followed by, its target's worst days."""
+    return crises.joint_crashes(read_panels(spark, data_dir).driver_returns())
+
+
+def crisis_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether a target's link to a driver tightens while that driver is turbulent."""
+    return crises.correlation_shifts(read_panels(spark, data_dir).driver_returns())
