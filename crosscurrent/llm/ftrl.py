@@ -7,6 +7,7 @@ parameter mixing; McDonald et al., 2010).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from crosscurrent.llm.batches import text_or_empty, text_slices
 from crosscurrent.runtime import materialize
 
+_ROWS_PER_STRATUM = 20
+# Enough rows are drawn to fill the strata.
+_OVERDRAW = 2
 _CHANGES = "shard int, features binary, changes binary"
 
 
@@ -184,10 +188,16 @@ def _examples(batches: Iterator[pa.RecordBatch], objective: Objective) -> Iterat
 def sample_per_label(rows: DataFrame, counts: Mapping[int, int], limit: int) -> DataFrame:
     """At most ``limit`` rows of each ``label``, chosen by a hash of ``doc_id``.
 
-    ``counts`` has the rows per label, so that little more than the sample is ever shuffled.
+    ``counts`` has the rows per label, so that little more than the sample is ever shuffled. The
+    limit is enforced in many small strata, and a label that is within it keeps all its rows.
     """
-    rates = [(1.2 * limit + 50) / counts.get(label, 1) for label in range(max(counts) + 1)]
-    draw = F.xxhash64("doc_id", F.lit("sample")) / 2.0**64 + 0.5
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, *rows.columns))
-    likely = rows.where(draw <= F.lit(rates)[F.col("label")])
-    return likely.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+    count = F.lit([counts.get(label, 0) for label in range(max(counts) + 1)])[F.col("label")]
+    hashed, strata = F.xxhash64("doc_id", F.lit("sample")), math.ceil(limit / _ROWS_PER_STRATUM)
+    stratum = F.pmod(hashed, F.lit(strata))
+    place = F.row_number().over(Window.partitionBy("label", stratum).orderBy(hashed, *rows.columns))
+    return (
+        rows.where((hashed / 2.0**64 + 0.5) * count <= _OVERDRAW * limit)
+        .withColumn("place", place)
+        .where((F.col("place") <= (limit + stratum) / strata) | (count <= limit))
+        .drop("place")
+    )
