@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from crosscurrent.llm.batches import binary_array, text_bytes
@@ -16,8 +17,7 @@ from crosscurrent.llm.batches import binary_array, text_bytes
 ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 6 << 20
 
-_CACHED_WORDS = 1 << 20
-_CACHED_BYTES = 16 << 20
+_CACHED_BYTES = 20 << 20
 _ID_LISTS = pa.large_list(pa.uint32())
 _LATIN_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
@@ -86,14 +86,18 @@ class TextEncoder:
         return str.maketrans({" ": space} | {letter: prepared(letter) for letter in _LATIN_LETTERS})
 
     def _encode_cached(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(encoded.dictionary[known:])])
+        encoded = words.dictionary_encode()
+        # The cache is looked up among the slice's words, whose hash table is the smaller one.
+        wanted_as = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         # Frequent words turn up early, so a full cache keeps what it has.
-        fitting = np.searchsorted(text_bytes(encoded.dictionary)[1], _CACHED_BYTES, "right") - 1
-        kept = min(int(fitting), _CACHED_WORDS)
-        self._words, self._ids = encoded.dictionary[:kept], ids[:kept]
-        return ids.take(encoded.indices[known:])
+        if self._words.nbytes + new.nbytes <= _CACHED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places).take(encoded.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A run of letters goes straight to the tokenizer's model, at a fraction of the cost."""
