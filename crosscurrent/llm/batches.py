@@ -12,7 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS = 1 << 12
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts a few megabytes at a time, unless the session sets its own limit.
+
+    Its default of 10,000 documents is tens of megabytes, which each task holds several times over
+    outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -55,6 +67,8 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
         end = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, end)
         start = end
+    # Workers are reused, and Arrow would keep the memory of their busiest moment.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -65,6 +79,7 @@ def map_texts(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)(text_or_empty(text))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from crosscurrent.llm.batches import enumerate_runs
 
 _DISTANCES = 65
-_VISITS_PER_STEP = 1 << 16
+_VISITS_PER_STEP = 1 << 14
 
 
 class BkForest(NamedTuple):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.llm.batches import (
     binary_array,
+    bound_batches,
     bounds_of,
     enumerate_runs,
     share,
@@ -53,6 +54,7 @@ def cut_pieces(documents: DataFrame, encoder: TextEncoder, capacity: int) -> Dat
     A null or empty text is one piece that holds the end id. Every row is encoded, also one that
     is repeated or has a null ``doc_id``. Other columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     shared = share(documents.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,11 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from crosscurrent.llm.batches import binary_array, text_bytes
+from crosscurrent.llm.batches import binary_array, bounds_of, text_bytes, text_slices
 
 ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 6 << 20
 
+_SLICE_BYTES = 3 << 20
 _CACHED_BYTES = 20 << 20
 _ID_LISTS = pa.large_list(pa.uint32())
 _LATIN_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
@@ -45,16 +46,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
-        if self.works_by_word:
-            data, bounds = text_bytes(texts)
-            cuts = _word_cuts(data, bounds)
-            lists = self._encode_cached(binary_array(data, cuts))
-            id_bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-        else:
-            lists = pa.array(map(self._encode_whole, texts.tolist()), _ID_LISTS)
-            id_bounds = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy(), id_bounds[1:], self._end_id)
-        return ids.astype(ID_TYPE, copy=False), id_bounds + np.arange(len(id_bounds))
+        parts = [self._encode_slice(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)]
+        ids, lengths = map(np.concatenate, zip(*parts))
+        return ids.astype(ID_TYPE, copy=False), bounds_of(lengths)
 
     @cached_property
     def works_by_word(self) -> bool:
@@ -85,6 +79,18 @@ class TextEncoder:
         space = prepared(" a").removesuffix(prepared("a"))
         return str.maketrans({" ": space} | {letter: prepared(letter) for letter in _LATIN_LETTERS})
 
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.works_by_word:
+            data, bounds = text_bytes(texts)
+            cuts = _word_cuts(data, bounds)
+            lists = self._encode_cached(binary_array(data, cuts))
+            id_bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        else:
+            lists = pa.array(map(self._encode_whole, texts.tolist()), _ID_LISTS)
+            id_bounds = lists.offsets.to_numpy()
+        ids = np.insert(lists.values.to_numpy(), id_bounds[1:], self._end_id)
+        return ids, np.diff(id_bounds) + 1
+
     def _encode_cached(self, words: pa.Array) -> pa.Array:
         encoded = words.dictionary_encode()
         # The cache is looked up among the slice's words, whose hash table is the smaller one.
