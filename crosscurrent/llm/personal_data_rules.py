@@ -114,6 +114,12 @@ KINDS = {
         check=_matches(r"^\(?[2-9]"),
         impersonal=r"^\(?8(?:00|33|44|55|66|77|88)",
     ),
+    # A long unbroken number that is no valid card: an account, or a card with a typing error.
+    "account": Kind(
+        r"(?=[0-9])(?<![0-9]|[0-9][ .,-])[0-9]{14,19}+(?![ .,-]?[0-9])",
+        cue=_leads_in("account card compte cuenta iban konto"),
+        check=lambda value: ~_passes_luhn(value),
+    ),
     "ssn": Kind(
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
         cue=_leads_in("security ssn taxpayer"),

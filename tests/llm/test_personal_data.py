@@ -81,6 +81,8 @@ def test_votes_add_what_patterns_alone_cannot_decide(spark):
         "Please ask Maria Tolvane about it.": "Please ask [NAME] about it.",
         "Dear Quorin Vastrel, welcome.": "Dear [NAME], welcome.",
         "you can call (415) 555-0133 today": "you can call [LOCAL_PHONE] today",
+        "pay it to 7302914586207731 today": "pay it to [ACCOUNT] today",
+        "pay with 4111111111111111": "pay with [CARD]",
         "SSN: 219-09-9999": "SSN: [SSN]",
         "she was born 04/11/1987 there": "she was born [BIRTH_DATE] there",
         "he lives at 12 Harrow Lane now": "he lives at [ADDRESS] now",
@@ -92,6 +94,7 @@ def test_votes_add_what_patterns_alone_cannot_decide(spark):
         "walk to the George Harrow Bridge",
         "the meeting on 04/11/1987 ended",
         "part number 219-09-9999x",
+        "serial 7302914586207731",
         "Quorin Vastrel is a made-up pair of words",
         prose(1, 50),
         None,
