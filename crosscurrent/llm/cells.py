@@ -31,7 +31,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 def pack(columns: np.ndarray) -> bytes:
     """Compress the columns with their bytes grouped by significance, as most high ones are 0."""
     digits = np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(*columns.shape, 8)
-    return bytes([len(columns)]) + zstandard.compress(digits.transpose(0, 2, 1).tobytes(), 1)
+    grouped = np.ascontiguousarray(digits.transpose(0, 2, 1))
+    return bytes([len(columns)]) + zstandard.compress(grouped.tobytes(), 1)
 
 
 def unpack(block: bytes) -> np.ndarray:

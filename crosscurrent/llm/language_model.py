@@ -179,6 +179,7 @@ class KatzModel:
 def fit_katz(documents: DataFrame, path: str, order: int = 2) -> KatzModel:
     """Count all n-grams up to ``order`` in every ``text`` and store the model in a new folder.
 
+    Only the highest order is counted in the texts; each lower one is summed from the one above.
     A null text is an empty one, and repeated rows count each time. A model of no rows knows only
     the unknown word, and so gives every text a probability of one.
     """
@@ -186,10 +187,12 @@ def fit_katz(documents: DataFrame, path: str, order: int = 2) -> KatzModel:
     cells = max(task_count(spark), math.ceil(input_bytes(documents) / _INPUT_BYTES_PER_CELL))
     frequent_words(texts).write.parquet(f"{path}/lexicon")
     lexicon, shorter = _read_lexicon(spark, path, cells), None
-    for n in range(1, order + 1):
-        counted = texts.mapInArrow(partial(_count_grams, lexicon, n), BLOCKS)
+    counted = texts.mapInArrow(partial(_count_grams, lexicon, order), BLOCKS)
+    for n in range(order, 0, -1):
         grams = by_cell(counted, cells).mapInArrow(partial(_add_counts, n), _GRAM_CELLS)
-        write_cells(grams, f"{path}/order={n}/grams")
+        stored = write_cells(grams, f"{path}/order={n}/grams")
+        counted = stored.select("block").mapInArrow(partial(_count_suffixes, lexicon), BLOCKS)
+    for n in range(1, order + 1):
         current = _Order(spark, path, n, cells)
         masses = _context_masses(lexicon, current, shorter)
         contexts = by_cell(masses, cells).mapInArrow(partial(_normalise, n), BLOCKS)
@@ -225,6 +228,14 @@ def _count_grams(
             yield lexicon.value.send_home(counted, slice(n))
 
 
+def _count_suffixes(
+    lexicon: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Every token ends one n-gram of each order, so dropping the first word loses no count."""
+    for counted in map(unpack, blocks_of(batches)):
+        yield lexicon.value.send_home(tally(counted[1:], len(counted) - 2), slice(-1))
+
+
 def _add_counts(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cell, counted in _whole_cell(batches, n):
         rare = np.bincount(counted[n][counted[n] <= _MAX_DISCOUNTED + 1], None, _MAX_DISCOUNTED + 2)

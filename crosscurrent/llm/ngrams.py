@@ -51,10 +51,9 @@ class Lexicon:
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at each text's end, and the text that it is in."""
         words = split_words(texts, NON_SPACE)
-        distinct, places = words.vocabulary()
-        distinct = distinct.view(np.int64) | _SIGN
-        ranks = self._ranks.get_indexer(distinct)
-        tokens = np.insert(np.where(ranks < 0, distinct, ranks + 1)[places], words.bounds[1:], _END)
+        hashed = words.codes().view(np.int64) | _SIGN
+        ranks = self._ranks.get_indexer(hashed)
+        tokens = np.insert(np.where(ranks < 0, hashed, ranks + 1), words.bounds[1:], _END)
         owners, position = enumerate_runs(words.counts + 1)
         earlier = (np.where(position < back, _END, np.roll(tokens, back)) for back in range(order))
         return np.array(list(earlier)[::-1]), owners
@@ -104,8 +103,7 @@ def build_lexicon(frequent: DataFrame, cells: int) -> Lexicon:
 def _repeated_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in (batch["text"][rows] for rows in text_slices(batch["text"], GRAM_SLICE_BYTES)):
-            distinct, places = split_words(texts, NON_SPACE).vocabulary()
-            counts = np.bincount(places)
+            distinct, counts = np.unique(split_words(texts, NON_SPACE).codes(), return_counts=True)
             hashes = distinct.view(np.int64)[counts > 1] | _SIGN
             yield pa.record_batch(
                 {"word": np.append(hashes, _END), "n": np.append(counts[counts > 1], len(texts))}

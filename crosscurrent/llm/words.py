@@ -14,6 +14,8 @@ from crosscurrent.llm.batches import binary_array, bounds_of, text_bytes
 
 _SEED = 42
 _LOWER_CASE = bytes(range(256)).lower()
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 def _byte_class(pattern: bytes) -> bytes:
@@ -46,10 +48,22 @@ class Words:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the distinct words, and each word's place among them."""
-        encoded = self.values.dictionary_encode()
-        return hashes(encoded.dictionary), encoded.indices.to_numpy()
+    def codes(self) -> np.ndarray:
+        """An unsigned 64-bit hash of each whole word.
+
+        All words advance together, eight bytes a step; only the few long ones are hashed singly.
+        """
+        data, bounds = text_bytes(self.values)
+        eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+        lengths = np.diff(bounds)
+        codes, left = scramble(lengths), slice(None)
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            own = _FIRST_BYTES.take(lengths[left] - done, mode="clip")
+            letters = eight_from[bounds[:-1][left] + done] & own
+            codes[left] = scramble(scramble(codes[left] + letters))
+            left = np.flatnonzero(lengths > done + 8)
+        codes[left] = hashes(self.values.take(left))
+        return codes
 
 
 def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
