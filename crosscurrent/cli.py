@@ -49,9 +49,12 @@ _OPTIONS = {
 }
 
 
-def land(spark, data, out, start=intake.STUDY_START, end=intake.STUDY_END) -> None:
+def land(
+    spark, data, out, start=intake.STUDY_START, end=intake.STUDY_END, mode="errorifexists"
+) -> None:
     """Store the catalogued series' raw quotes of a period as CSV folders."""
-    intake.land_quotes(*read_tables(spark, data, "feed_quotes", "series_catalog"), out, start, end)
+    inputs = read_tables(spark, data, "feed_quotes", "series_catalog")
+    intake.land_quotes(*inputs, out, start, end, mode)
 
 
 def audit(spark, raw, out, mode="errorifexists") -> None:
