@@ -26,7 +26,7 @@ from crosscurrent.runtime import materialize
 _ROWS_PER_STRATUM = 20
 # Enough rows are drawn to fill the strata.
 _OVERDRAW = 2
-_CHANGES = "shard int, features binary, changes binary"
+_CHANGES = "features binary, changes binary"
 
 
 @dataclass(frozen=True)
@@ -131,9 +131,9 @@ class Ftrl:
         for _ in range(self.epochs):
             start = examples.sparkSession.sparkContext.broadcast(state)
             learned = dealt.mapInArrow(partial(self._run_epoch, objective, start), _CHANGES)
-            for _, features, changes in sorted(learned.collect()):
-                changes = np.frombuffer(changes, np.float32).reshape(-1, 2, outputs)
-                state[np.frombuffer(features, np.int32)] += changes / self.shards
+            for features, changes in zip(*learned.toArrow().columns):
+                changes = np.frombuffer(changes.as_buffer(), np.float32).reshape(-1, 2, outputs)
+                state[np.frombuffer(features.as_buffer(), np.int32)] += changes / self.shards
             start.destroy()
         weights = self.weights(state)
         used = np.flatnonzero(weights[:-1].any(axis=1))
@@ -159,18 +159,14 @@ class Ftrl:
     def _run_epoch(
         self, objective: Objective, start: Broadcast, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        for shard, examples in groupby(_examples(batches, objective), key=itemgetter(0)):
+        for _, examples in groupby(_examples(batches, objective), key=itemgetter(0)):
             state = start.value.copy()
             for _, label, features, values in examples:
                 state[features] = self.update(state.take(features, 0), values, label, objective)
             state -= start.value
             changed = np.flatnonzero(state.any(axis=(1, 2))).astype(np.int32)
             yield pa.record_batch(
-                {
-                    "shard": pa.array([shard], pa.int32()),
-                    "features": [changed.tobytes()],
-                    "changes": [state[changed].tobytes()],
-                }
+                {"features": [changed.tobytes()], "changes": [state[changed].tobytes()]}
             )
 
 
