@@ -6,40 +6,39 @@ built as text, and all studies are still written and read by a single job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosscurrent.columns import MEASURES
 from crosscurrent.functions import csv_text
+from crosscurrent.functions.statistics import min_max
 from crosscurrent.runtime import spread
 
 _DATE_HEADER = "Date"
 _LINE_END = "\r\n"
+_DAYS_PER_BLOCK = 64
 
 
-def write_wide_tables(members: DataFrame, root: str, mode: str = "errorifexists") -> None:
-    """Put the members of each study side by side, in ticker order.
+def write_wide_tables(
+    members: DataFrame,
+    root: str,
+    mode: str = "errorifexists",
+    compression: str = "none",
+    max_task_members: int = 100,
+) -> None:
+    """Put the members of each study side by side, in ticker order, each raw and then scaled.
 
-    ``members`` has ``study_id``, ``ticker``, ``first_date``, ``n_days``, the member's column
-    ``headers`` and its comma-separated ``cells`` for each day. A study's lines are put together
-    by many tasks; only the finished lines go to the one that writes its file.
+    ``members`` has a packed row per study and ``ticker``, with the measures, the ``bounds`` that
+    scale them and the column ``headers``. Text is several times the size of these numbers, so it
+    is made by the task that writes the file. Only a study beyond ``max_task_members`` has its
+    lines made by many tasks and shuffled.
     """
-    header = F.array_join(F.transform("headers", csv_text.quote), ",")
-    pieces = members.select(
-        "study_id",
-        "ticker",
-        "first_date",
-        "n_days",
-        F.posexplode(F.concat(F.array(header), "cells")).alias("line_no", "text"),
-    )
-    lines = pieces.groupBy("study_id", "line_no", "first_date", "n_days").agg(
-        F.sort_array(F.collect_list(F.struct("ticker", "text"))).alias("pieces")
-    )
-    day = F.date_add("first_date", F.col("line_no") - 1).cast("string")
-    first_cell = F.when(F.col("line_no") == 0, _DATE_HEADER).otherwise(day)
-    line = F.concat_ws(",", first_cell, "pieces.text").alias("line")
-    files = spread(lines.select("study_id", "line_no", line), "study_id")
+    is_large = F.col("n_members") > max_task_members
+    usual = _lines(spread(members.where(~is_large), "study_id"))
+    files = usual.union(spread(_lines(members.where(is_large)), "study_id"))
     writer = files.sortWithinPartitions("study_id", "line_no").drop("line_no").write.mode(mode)
-    writer.partitionBy("study_id").option("maxRecordsPerFile", 0).text(root, lineSep=_LINE_END)
+    writer = writer.option("maxRecordsPerFile", 0).option("zlib.compress.level", "BEST_SPEED")
+    writer.partitionBy("study_id").text(root, compression, lineSep=_LINE_END)
 
 
 def profile_wide_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +71,35 @@ def profile_wide_tables(spark: SparkSession, root: str) -> DataFrame:
 def read_wide_table(spark: SparkSession, root: str, study_id: int) -> DataFrame:
     """One study's table, with its own columns."""
     return spark.read.csv(f"{root}/study_id={study_id}", header=True, escape='"', inferSchema=True)
+
+
+def _lines(members: DataFrame) -> DataFrame:
+    """Each study's text as a ``line`` per ``line_no``; the header is line 0."""
+    start, keys = F.col("start"), ["study_id", "first_date", "n_days", "start"]
+    starts = F.sequence(F.lit(0), F.col("n_days") - 1, F.lit(_DAYS_PER_BLOCK))
+    headed = members.withColumn("header", F.array_join(F.transform("headers", csv_text.quote), ","))
+    slices = (F.slice(name, start + 1, _DAYS_PER_BLOCK).alias(name) for name in MEASURES)
+    blocks = (
+        headed.withColumn("start", F.explode(starts))
+        .select(*keys, "ticker", "header", "bounds", *slices)
+        .groupBy(keys)
+        .agg(F.collect_list(F.struct("ticker", "header", "bounds", *MEASURES)).alias("members"))
+        .withColumn("members", F.sort_array("members"))
+    )
+
+    def line(line_no: Column) -> Column:
+        day = F.date_add("first_date", line_no - 1).cast("string")
+        cells = F.transform("members", lambda member: _cells(member, line_no - 1 - start))
+        header = F.concat_ws(",", F.lit(_DATE_HEADER), "members.header")
+        text = F.when(line_no == 0, header).otherwise(F.concat_ws(",", day, cells))
+        return F.struct(line_no.alias("line_no"), text.alias("line"))
+
+    first = F.when(start == 0, 0).otherwise(start + 1)
+    line_nos = F.sequence(first, F.least(start + _DAYS_PER_BLOCK, "n_days"))
+    return blocks.select("study_id", F.inline_outer(F.transform(line_nos, line)))
+
+
+def _cells(member: Column, day: Column) -> Column:
+    raw, bounds = [member[name][day] for name in MEASURES], member["bounds"]
+    scaled = [min_max(value, bounds[at]["low"], bounds[at]["high"]) for at, value in enumerate(raw)]
+    return F.concat_ws(",", *(value.cast("string") for value in raw + scaled))
