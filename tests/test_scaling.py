@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosscurrent import runtime
+from crosscurrent.jobs.studies import describe_studies
 from crosscurrent.operators import currency, vendor_files
 from crosscurrent.operators.panels import members_only
 from crosscurrent.operators.skew import SaltedLookup, with_group_size, with_rank
 from crosscurrent.plans.index import named_queries
-from crosscurrent.plans.inputs import read_feed
+from crosscurrent.plans.inputs import read_bars, read_feed
 from crosscurrent.sources.raw_tree import read_raw_tree
+from crosscurrent.sources.tables import read_table
 from tests.observing import all_plans, physical_plan
 from tests.tables import frame, quote, raw_file, study
 
@@ -153,3 +156,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_descriptive_job_leaves_no_shuffled_series_on_disk(spark, simulated_dir, tmp_path):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk).rglob("shuffle_*.data")}
+
+    earlier, studies = shuffle_files(), read_table(spark, simulated_dir, "studies")
+    tables = describe_studies(read_bars(spark, simulated_dir), studies, str(tmp_path))
+    # Spark removes the files on another thread.
+    time.sleep(1)
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier) < 50_000
+    assert not tables["field_trends"].isEmpty()
