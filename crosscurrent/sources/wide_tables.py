@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crosscurrent.columns import MEASURES
 from crosscurrent.functions import csv_text
 from crosscurrent.functions.statistics import min_max
-from crosscurrent.runtime import spread
+from crosscurrent.runtime import batched_listing, spread
 
 _DATE_HEADER = "Date"
 _LINE_END = "\r\n"
@@ -43,7 +43,8 @@ def write_wide_tables(
 
 def profile_wide_tables(spark: SparkSession, root: str) -> DataFrame:
     """Per study and stored column: its row count and its first, last and mean value."""
-    lines = spark.read.text(root, lineSep=_LINE_END)
+    with batched_listing(spark):
+        lines = spark.read.text(root, lineSep=_LINE_END)
     study_id = F.col("study_id") if "study_id" in lines.columns else F.lit(None)
     lines = lines.withColumn("study_id", study_id.cast("long"))
     is_header = F.col("value").startswith(_DATE_HEADER)

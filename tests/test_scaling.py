@@ -18,6 +18,7 @@ from crosscurrent.operators.panels import members_only
 from crosscurrent.operators.skew import SaltedLookup, with_group_size, with_rank
 from crosscurrent.plans.index import named_queries
 from crosscurrent.plans.inputs import read_bars, read_feed
+from crosscurrent.sources import csv_trees
 from crosscurrent.sources.raw_tree import read_raw_tree
 from crosscurrent.sources.tables import read_table
 from tests.observing import all_plans, physical_plan
@@ -170,3 +171,24 @@ def test_the_descriptive_job_leaves_no_shuffled_series_on_disk(spark, simulated_
     time.sleep(1)
     assert sum(file.stat().st_size for file in shuffle_files() - earlier) < 50_000
     assert not tables["field_trends"].isEmpty()
+
+
+@pytest.fixture
+def many_folders(tmp_path) -> str:
+    for number in range(200):
+        folder = tmp_path / f"ticker={number}" / "source=a.csv"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text("Date,Open,High,Low,Close,Volume\n2024-01-05,1,2,3,4,5\n")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "read", [csv_trees.read_downloads, csv_trees.foreign_downloads, csv_trees.read_processed_tree]
+)
+def test_a_tree_is_not_listed_by_a_task_per_folder(spark, many_folders, read):
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    read(session, many_folders)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(stage).numTasks == runtime.task_count(session)
