@@ -11,21 +11,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosscurrent.runtime import bound_batches
+
 SLICE_ROWS = 1 << 12
 SLICE_BYTES = 1 << 19
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark send texts a few megabytes at a time, unless the session sets its own limit.
-
-    Its default of 10,000 documents is tens of megabytes, which each task holds several times over
-    outside the JVM's heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """Valid UTF-8 for any input: null is the empty text and a broken byte is U+FFFD."""

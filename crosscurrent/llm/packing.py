@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from crosscurrent.llm.batches import (
     binary_array,
-    bound_batches,
     bounds_of,
     enumerate_runs,
     share,
@@ -26,7 +25,7 @@ from crosscurrent.llm.batches import (
     text_slices,
 )
 from crosscurrent.llm.tokens import ENCODING_SLICE_BYTES, TextEncoder
-from crosscurrent.runtime import store, tasks_for
+from crosscurrent.runtime import bound_batches, store, tasks_for
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 

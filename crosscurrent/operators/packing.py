@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosscurrent.runtime import bound_batches
+
 
 def pack(
     series: DataFrame,
@@ -19,6 +21,7 @@ def pack(
     **aggregates: Column,
 ) -> DataFrame:
     """One row per series, which must have at most one row per day, with further ``aggregates``."""
+    bound_batches(series.sparkSession)
     grouped = series.groupBy(*keys).agg(
         F.min("trade_date").alias("first_date"),
         F.count("*").cast("int").alias("n_days"),

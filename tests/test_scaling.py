@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosscurrent import runtime
+from crosscurrent.functions.arrays import array_udf
 from crosscurrent.jobs.studies import describe_studies
 from crosscurrent.operators import currency, vendor_files
+from crosscurrent.operators.packing import pack
 from crosscurrent.operators.panels import members_only
 from crosscurrent.operators.skew import SaltedLookup, with_group_size, with_rank
 from crosscurrent.plans.index import named_queries
@@ -24,6 +26,8 @@ from crosscurrent.sources.tables import read_table
 from tests.observing import all_plans, physical_plan
 from tests.tables import frame, quote, raw_file, study
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def largest_task_share(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -192,3 +196,20 @@ def test_a_tree_is_not_listed_by_a_task_per_folder(spark, many_folders, read):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
     assert tracker.getStageInfo(stage).numTasks == runtime.task_count(session)
+
+
+@pytest.fixture
+def default_batches(spark):
+    with runtime.session_settings(spark, {BATCH_LIMIT: "1m"}):
+        spark.conf.unset(BATCH_LIMIT)
+        yield
+
+
+@pytest.mark.usefixtures("default_batches")
+def test_packed_series_reach_python_a_few_megabytes_at_a_time(spark):
+    batch_bytes = array_udf("bigint")(lambda values: values.base.nbytes)
+    days = spark.range(1_000_000, numPartitions=1).selectExpr(
+        "id div 4000 AS ticker", "date_from_unix_date(int(id % 4000)) AS trade_date", "id AS volume"
+    )
+    sizes = pack(days, ["volume"]).select(batch_bytes("volume").alias("size"))
+    assert 1 << 20 < sizes.agg(F.max("size")).first()[0] < 6 << 20
