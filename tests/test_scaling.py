@@ -213,3 +213,15 @@ def test_packed_series_reach_python_a_few_megabytes_at_a_time(spark):
     )
     sizes = pack(days, ["volume"]).select(batch_bytes("volume").alias("size"))
     assert 1 << 20 < sizes.agg(F.max("size")).first()[0] < 6 << 20
+
+
+@pytest.mark.usefixtures("default_batches")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "gbt_forecast_ahead",
+    ],
+)
+def test_model_queries_limit_their_batches(spark, simulated_dir, name):
+    named_queries()[name](spark, simulated_dir)
+    assert spark.conf.get(BATCH_LIMIT, None) == str(5 << 20)
