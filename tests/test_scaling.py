@@ -220,6 +220,7 @@ def test_packed_series_reach_python_a_few_megabytes_at_a_time(spark):
     "name",
     [
         "gbt_forecast_ahead",
+        "gbt_driver_forecast",
     ],
 )
 def test_model_queries_limit_their_batches(spark, simulated_dir, name):
