@@ -221,6 +221,7 @@ def test_packed_series_reach_python_a_few_megabytes_at_a_time(spark):
     [
         "gbt_forecast_ahead",
         "gbt_driver_forecast",
+        "predictive_study",
     ],
 )
 def test_model_queries_limit_their_batches(spark, simulated_dir, name):
