@@ -23,13 +23,15 @@ class SaltedLookup:
 
     def __init__(self, demand: DataFrame, key_columns: Sequence[str] = ("ticker",)):
         """``demand`` has a row for each expected request, naming keys in ``key_columns``."""
-        shares = min(tasks_for(demand) * _SHARES_PER_TASK, _MAX_SHARES)
-        asked = demand.select(F.explode(F.array(*key_columns)).alias("_key"))
-        uses = asked.groupBy("_key").count()
-        copies = F.ceil(F.col("count") * shares / asked.agg(F.count("*")).scalar())
-        popular = uses.select("_key", copies.cast("int").alias("_copies")).where("_copies > 1")
+        self._asked = demand.select(F.explode(F.array(*key_columns)).alias("_key"))
+
+    def _popular(self, tasks: int) -> DataFrame:
+        """The keys that need several copies in a join over so many ``tasks``, and how many."""
+        shares, uses = min(tasks * _SHARES_PER_TASK, _MAX_SHARES), self._asked.groupBy("_key")
+        copies = F.ceil(F.col("count") * shares / self._asked.agg(F.count("*")).scalar())
+        needed = uses.count().select("_key", copies.cast("int").alias("_copies"))
         # Fewer than `shares` keys can each exceed one share, whatever the size of the data.
-        self._popular = F.broadcast(popular)
+        return F.broadcast(needed.where("_copies > 1"))
 
     def join(
         self,
@@ -40,10 +42,10 @@ class SaltedLookup:
         how: str = "inner",
     ) -> DataFrame:
         """Join on the column ``key``; the hash of ``request_key`` picks a request's copy."""
-        popular, copies = self._popular.toDF(key, "_copies"), F.coalesce("_copies", F.lit(1))
+        tasks = max(tasks_for(requests), tasks_for(table))
+        popular, copies = self._popular(tasks).toDF(key, "_copies"), F.coalesce("_copies", F.lit(1))
         one = F.pmod(F.hash(*request_key), copies)
         every = F.explode(F.sequence(F.lit(0), copies - 1))
-        tasks = max(tasks_for(requests), tasks_for(table))
         left, right = (
             side.join(popular, key, "left")
             .withColumn("_copy", copy)

@@ -227,3 +227,12 @@ def test_packed_series_reach_python_a_few_megabytes_at_a_time(spark):
 def test_model_queries_limit_their_batches(spark, simulated_dir, name):
     named_queries()[name](spark, simulated_dir)
     assert spark.conf.get(BATCH_LIMIT, None) == str(5 << 20)
+
+
+def test_a_popular_series_gets_more_copies_as_the_table_of_series_grows(spark):
+    ticker = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("ticker")
+    requests = spark.range(12_000).select("id", ticker)
+    series = runtime.materialize(spark.range(12_000, numPartitions=100).toDF("ticker"))
+    joined = SaltedLookup(requests).join(requests, series, "ticker", ["id"])
+    assert joined.count() == 12_000
+    assert largest_task_share(joined) < 0.03
