@@ -236,3 +236,11 @@ def test_a_popular_series_gets_more_copies_as_the_table_of_series_grows(spark):
     joined = SaltedLookup(requests).join(requests, series, "ticker", ["id"])
     assert joined.count() == 12_000
     assert largest_task_share(joined) < 0.03
+
+
+def test_small_files_are_read_by_as_few_tasks_as_their_bytes_need(spark, many_folders):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    rows = csv_trees.read_processed_tree(session, many_folders)
+    tasks = rows.select(F.spark_partition_id()).collect()
+    assert len(tasks) == 200 and len(set(tasks)) == runtime.task_count(session)
