@@ -23,6 +23,8 @@ from crosscurrent.sources.upsert_table import Narrowing, UpsertTable
 
 VOLATILITY_DAYS = 30
 
+_MAX_BROADCAST_TICKERS = 500_000
+
 
 def merge_bars(table: UpsertTable, feed: DataFrame) -> None:
     """Store each bar of ``feed`` that is new, or newer than the stored version."""
@@ -81,7 +83,14 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The days that a refresh added, or revised in any measure, with their earlier close."""
+    """The days that a refresh added, or revised in any measure, with their earlier close.
+
+    ``after`` need only hold the rows that the refresh wrote. While their tickers are few enough to
+    broadcast, the days before each one's first such row are dropped as they are read.
+    """
+    starts = after.groupBy("ticker").agg(F.min("trade_date").alias("since"))
+    if starts.count() <= _MAX_BROADCAST_TICKERS:
+        before = before.join(F.broadcast(starts), "ticker").where("trade_date >= since")
     earlier = before.select(*BAR_KEY, F.struct(*MEASURES).alias("old"))
     compared = after.join(earlier, list(BAR_KEY), "left")
     return compared.where(~F.col("old").eqNullSafe(F.struct(*MEASURES))).select(
@@ -129,12 +138,12 @@ def _affected_days(table: UpsertTable, quotes: DataFrame) -> DataFrame:
     eves = quotes.groupBy("ticker").agg(F.date_sub(F.min("trade_date"), 1).alias("eve"))
     bounds = table.date_bounds(table.footprint(quotes)).join(eves, "ticker")
     day, anchor = F.col("trade_date"), F.col("anchor")
-    # Once cached, the anchors have a known size, by which Spark decides whether to broadcast them.
     anchors = bounds.withColumn("anchor", F.least("eve", "last_date")).cache()
     try:
         since = F.trunc(F.greatest(anchor, "first_date"), "year")
         years = F.explode(F.sequence(since, "last_date", F.expr("INTERVAL 1 YEAR")))
         starts = anchors.select("ticker", anchor)
+        starts = F.broadcast(starts) if anchors.count() <= _MAX_BROADCAST_TICKERS else starts
         days = table.read(
             lambda stored: stored.join(starts, "ticker").where(day >= anchor),
             table.footprint(anchors.withColumn("trade_date", years)),

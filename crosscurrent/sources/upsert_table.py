@@ -86,6 +86,17 @@ class UpsertTable:
         untouched = snapshot.join(reduce(DataFrame.unionByName, changes), self._keys, "left_anti")
         return self._latest(changes).unionByName(untouched)
 
+    def version(self) -> int:
+        """A number that grows with every commit; 0 before the first."""
+        return max((step.number for step in self._current_steps()), default=0)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were written after ``version``, by an upsert or by compaction."""
+        newer = [step for step in self._current_steps() if step.number > version]
+        if not newer or newer[0].kind == "snapshot":
+            return self.read().where(F.lit(bool(newer)))
+        return self._latest([self._scan(step) for step in newer])
+
     def date_bounds(self, within: Footprint) -> DataFrame:
         """The stored ``first_date`` and ``last_date`` of the tickers in a footprint's buckets."""
         scans = (
