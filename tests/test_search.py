@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from crosscurrent.operators import correlation
+from crosscurrent.operators import correlation, leader_search
 from crosscurrent.operators.leader_search import leading_drivers, search_cells
 from crosscurrent.operators.peer_search import nearest_series
 from crosscurrent.plans import comovement, comovement_sql, quotes, series, shared_sql
 from crosscurrent.plans.inputs import read_catalog, read_panels, read_returns
 from crosscurrent.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
+from tests.observing import physical_plan
 from tests.simulation import CLOSES, prices, returns_of
 from tests.tables import history, listing, write_tables
 
@@ -134,3 +136,13 @@ def test_sketched_percentiles_are_within_a_thousandth_in_rank(spark, samples, si
         lowest = max(math.floor((share - 0.001) * len(ordered)), 1)
         highest = math.ceil((share + 0.001) * len(ordered))
         assert ordered.iloc[lowest - 1] <= row.return_value <= ordered.iloc[highest - 1]
+
+
+def test_the_driver_search_has_tasks_in_proportion_to_its_cells(spark, samples, monkeypatch):
+    data = str(samples / "sf0.01")
+    inputs = read_returns(spark, data), read_catalog(spark, data)
+    n_rows = search_cells(*inputs, min_pairs=250, block_size=4).count()
+    monkeypatch.setattr(leader_search, "_ROWS_PER_TASK", n_rows // 10)
+    found = leading_drivers(*inputs, block_size=4)
+    assert int(re.search(r"driver_block#\w+, (\d+)\), REPARTITION", physical_plan(found))[1]) >= 10
+    assert_same_rows(found, run_sql(comovement_sql.TOP_LEADING_DRIVERS, data))
