@@ -18,7 +18,6 @@ from crosscurrent.functions.arrays import row_values
 from crosscurrent.functions.statistics import varies
 from crosscurrent.models import moments
 from crosscurrent.operators.packing import pack
-from crosscurrent.operators.skew import with_group_size
 from crosscurrent.operators.versions import top_per_key
 from crosscurrent.runtime import materialize, spread
 
@@ -27,6 +26,8 @@ _CANDIDATES = "year int, ticker string, peer string, correlation double"
 _MAX_DIRECTIONS = 64
 _LONGEST_YEAR = 366
 _HASH_SEED = 42
+_MAX_BROADCAST_BUCKETS = 500_000
+_ENTRIES_PER_TASK = 10_000
 # Every series is also dealt into a small random group, so that none is left without enough peers.
 _RANDOM_BUCKET, _RANDOM_GROUP_SIZE = -1, 24
 
@@ -35,14 +36,17 @@ def nearest_series(returns: DataFrame, count: int = 5, cell_size: int = 2048) ->
     """Each series' best-correlated peers per full year, from cells of up to ``cell_size``."""
     entries = materialize(_with_buckets(_full_years(returns), cell_size))
     entries = entries.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    sizes = materialize(entries.groupBy("year", "bucket").agg(F.count("*").alias("n_entries")))
+    n_buckets, n_entries = sizes.agg(F.count("*"), F.zeroifnull(F.sum("n_entries"))).first()
+    sizes = F.broadcast(sizes) if n_buckets <= _MAX_BROADCAST_BUCKETS else sizes
     # An overfull bucket is split at random. Its series move alike, so any share holds good peers.
     size, is_random = F.col("n_entries"), F.col("bucket") == _RANDOM_BUCKET
     random_groups = F.greatest(F.floor(size / (_RANDOM_GROUP_SIZE + count)), F.lit(1))
     shards = F.when(is_random, random_groups).otherwise(F.ceil(size / cell_size))
     shard = F.pmod(F.xxhash64("ticker", "bucket"), shards)
-    cells = with_group_size(entries, ["year", "bucket"], "n_entries").withColumn("shard", shard)
+    cells = entries.join(sizes, ["year", "bucket"]).withColumn("shard", shard)
     candidates = (
-        spread(cells, "year", "bucket", "shard")
+        spread(cells, "year", "bucket", "shard", min_tasks=n_entries // _ENTRIES_PER_TASK)
         .groupBy("year", "bucket", "shard")
         .applyInArrow(lambda cell: _search_cell(cell, count), _CANDIDATES)
         .groupBy("year", "ticker", "peer")

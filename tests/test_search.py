@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from crosscurrent.operators import correlation, leader_search
+from crosscurrent.operators import correlation, leader_search, peer_search
 from crosscurrent.operators.leader_search import leading_drivers, search_cells
 from crosscurrent.operators.peer_search import nearest_series
 from crosscurrent.plans import comovement, comovement_sql, quotes, series, shared_sql
@@ -146,3 +146,12 @@ def test_the_driver_search_has_tasks_in_proportion_to_its_cells(spark, samples,
     found = leading_drivers(*inputs, block_size=4)
     assert int(re.search(r"driver_block#\w+, (\d+)\), REPARTITION", physical_plan(found))[1]) >= 10
     assert_same_rows(found, run_sql(comovement_sql.TOP_LEADING_DRIVERS, data))
+
+
+def test_the_peer_search_has_tasks_in_proportion_to_its_entries(spark, samples, monkeypatch):
+    returns = read_returns(spark, str(samples / "sf0.01"))
+    expected = nearest_series(returns)
+    monkeypatch.setattr(peer_search, "_ENTRIES_PER_TASK", 40)
+    found = nearest_series(returns)
+    assert int(re.search(r"shard#\w+, (\d+)\), REPARTITION", physical_plan(found))[1]) >= 10
+    assert_same_rows(found, expected)
