@@ -222,6 +222,7 @@ def test_packed_series_reach_python_a_few_megabytes_at_a_time(spark):
         "gbt_forecast_ahead",
         "gbt_driver_forecast",
         "predictive_study",
+        "dcc_correlations",
     ],
 )
 def test_model_queries_limit_their_batches(spark, simulated_dir, name):
