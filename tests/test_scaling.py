@@ -245,3 +245,9 @@ def test_small_files_are_read_by_as_few_tasks_as_their_bytes_need(spark, many_fo
     rows = csv_trees.read_processed_tree(session, many_folders)
     tasks = rows.select(F.spark_partition_id()).collect()
     assert len(tasks) == 200 and len(set(tasks)) == runtime.task_count(session)
+
+
+def test_quotes_are_dealt_out_before_they_are_counted(spark, odd_dir):
+    plan = physical_plan(named_queries()["feed_quality_report"](spark, odd_dir))
+    (by_day,) = re.finditer(r"Exchange hashpartitioning\(ticker#\d+, trade_date", plan)
+    assert "Aggregate" not in plan[by_day.end() :]
