@@ -18,7 +18,7 @@ from crosscurrent.operators.cleaning import feed_bars
 from crosscurrent.operators.packing import cut, pack
 from crosscurrent.operators.series import filled_returns, with_returns
 from crosscurrent.operators.skew import SaltedLookup
-from crosscurrent.runtime import materialize, store
+from crosscurrent.runtime import materialize, spread, store
 
 
 def study_members(studies: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ class StudyPanels:
 
     @classmethod
     def from_feed(cls, feed: DataFrame, studies: DataFrame) -> StudyPanels:
-        return cls(studies, feed_bars(members_only(feed, studies)))
+        """Panels whose steps all have a number of tasks that follows the size of the feed."""
+        return cls(studies, spread(feed_bars(members_only(feed, studies)), "ticker"))
 
     @classmethod
     def materialized(cls, studies: DataFrame, bars: DataFrame) -> StudyPanels:

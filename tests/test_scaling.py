@@ -251,3 +251,11 @@ def test_quotes_are_dealt_out_before_they_are_counted(spark, odd_dir):
     plan = physical_plan(named_queries()["feed_quality_report"](spark, odd_dir))
     (by_day,) = re.finditer(r"Exchange hashpartitioning\(ticker#\d+, trade_date", plan)
     assert "Aggregate" not in plan[by_day.end() :]
+
+
+def test_the_tasks_of_a_panel_query_follow_the_feed(spark, samples, monkeypatch):
+    monkeypatch.setattr(runtime, "_BYTES_PER_TASK", 100_000)
+    data = str(samples / "sf0.01")
+    checks = named_queries()["garch_residual_checks"](spark, data)
+    counts = set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", physical_plan(checks)))
+    assert counts == {str(runtime.tasks_for(read_feed(spark, data)))}
