@@ -20,7 +20,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from crosscurrent.llm.cells import (
     BLOCKS,
     blocks_of,
     by_cell,
+    find_hashes,
     in_steps,
     pack,
     relay,
@@ -210,8 +210,8 @@ def _read_lexicon(spark: SparkSession, path: str, cells: int) -> Broadcast:
 
 def _look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The table's other columns for each key, and zeros for a key that it lacks."""
-    rows = pc.index_in(pa.array(row_hashes(keys)), pa.array(row_hashes(table[: len(keys)])))
-    return np.pad(table[len(keys) :], ((0, 0), (0, 1))).take(rows.fill_null(-1), axis=1)
+    rows = find_hashes(row_hashes(table[: len(keys)]), row_hashes(keys))
+    return np.pad(table[len(keys) :], ((0, 0), (0, 1))).take(rows, axis=1)
 
 
 def _fixed(values: np.ndarray, unit: float) -> np.ndarray:

@@ -90,5 +90,7 @@ def hashes(values: pa.Array) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers evenly over the unsigned range, one to one."""
-    mixed = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return mixed ^ (mixed >> np.uint64(32))
+    mixed = values.astype(np.uint64)
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    return mixed

@@ -123,3 +123,20 @@ def test_a_stored_trigram_model_backs_off_twice_and_sums_to_one(spark, tmp_path,
     scored = KatzModel(spark, str(tmp_path)).score(documents(spark, numbered(texts)))
     expected = [log_probability(model, text, 3) for text in texts]
     np.testing.assert_allclose([row.score for row in sorted(scored.collect())], expected, rtol=1e-9)
+
+
+@pytest.mark.parametrize("n_known", [0, 1, 5000])
+def test_hashes_are_found_even_if_they_share_a_slot(n_known):
+    hashes = np.random.default_rng(1).integers(0, 2**64, 8000, np.uint64)
+    hashes[::3] >>= np.uint64(20)
+    expected = [at if at < n_known else -1 for at in range(len(hashes))]
+    assert cells.find_hashes(hashes[:n_known], hashes).tolist() == expected
+
+
+@pytest.mark.parametrize("n_keys", [1, 2, 6, 8])
+def test_small_codes_and_hashes_are_tallied_in_one_order(n_keys):
+    values = [*range(0, 900, 2), -1, -(2**63), 2999, 3000, 3001, 2**63 - 1]
+    keys = np.tile(np.random.default_rng(2).choice(values, (n_keys, 1500)), 2)
+    counted = tally(np.vstack([keys, np.ones(3000, np.int64)]), n_keys)
+    expected = sorted(Counter(map(tuple, keys.T.tolist())).items())
+    assert counted.T.tolist() == [[*key, count] for key, count in expected]
