@@ -14,6 +14,7 @@ from crosscurrent.models.trees import Boosting
 from crosscurrent.operators.features import HORIZON, LAGS, SEED, split_examples
 from crosscurrent.operators.packing import unpack
 from crosscurrent.operators.panels import StudyPanels, study_members
+from crosscurrent.operators.pooled_boosting import PooledModel, boost_pooled
 from crosscurrent.operators.series_models import latest_share, score, train
 from crosscurrent.operators.wide_boosting import boost_in_blocks
 from crosscurrent.runtime import materialize, spread
@@ -24,10 +25,19 @@ CAUTIOUS_BOOSTING = Boosting(step_size=0.015, first_weight=0.03)
 _FORECAST_COLUMNS = ["study_id", "trade_date", "is_test", "actual_return", "prediction"]
 
 
-def fit_distributed(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
-    """One MLlib model of the ``features`` and ``label`` of the rows not marked ``is_test``."""
+def fit_distributed(
+    rows: DataFrame, boosting: Boosting, max_mllib_examples: int = 1_000_000
+) -> GBTRegressionModel | PooledModel:
+    """One model of the ``features`` and ``label`` of the rows not marked ``is_test``.
+
+    MLlib costs less per job and far more per example, so beyond ``max_mllib_examples`` its trees
+    are grown by ``boost_pooled``.
+    """
     if boosting.first_weight != 1:
         raise ValueError("MLlib always gives its first tree the weight 1.")
+    examples = rows.where(~F.col("is_test"))
+    if examples.count() > max_mllib_examples:
+        return boost_pooled(examples, boosting, SEED)
     regressor = GBTRegressor(
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
@@ -35,7 +45,7 @@ def fit_distributed(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
         stepSize=boosting.step_size,
         seed=SEED,
     )
-    return regressor.fit(rows.where(~F.col("is_test")))
+    return regressor.fit(examples)
 
 
 def pooled_predictions(bars: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
@@ -45,9 +55,9 @@ def pooled_predictions(bars: DataFrame, boosting: Boosting = Boosting()) -> Data
     rows = materialize(split_examples(bars).select(*BAR_KEY, "label", "is_test", features))
     if rows.where(~F.col("is_test")).isEmpty():
         return rows.drop("features").withColumn("prediction", F.lit(None).cast("double"))
-    prediction = F.when(F.col("is_test"), F.col("prediction")).alias("prediction")
-    scored = fit_distributed(rows, boosting).transform(rows)
-    return scored.select(*BAR_KEY, "label", "is_test", prediction)
+    scored = fit_distributed(rows, boosting).transform(rows.where("is_test"))
+    seen = rows.where(~F.col("is_test"))
+    return scored.unionByName(seen, allowMissingColumns=True).drop("features")
 
 
 def target_forecasts(

@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 from crosscurrent.jobs.studies import store_models
 from crosscurrent.models import trees
 from crosscurrent.models.trees import Boosting
-from crosscurrent.operators import features, joint_models, series_models, wide_boosting
+from crosscurrent.operators import (
+    features,
+    joint_models,
+    pooled_boosting,
+    series_models,
+    wide_boosting,
+)
 from crosscurrent.operators.cleaning import feed_bars
 from crosscurrent.operators.panels import StudyPanels
 from crosscurrent.plans.forecasts import gbt_model_ageing
 from crosscurrent.plans.inputs import read_bars, read_feed
+from crosscurrent.runtime import materialize
 from tests.comparing import assert_same_rows
 from tests.simulation import CLOSES, PANEL_RETURNS
 from tests.tables import frame, history, study, write_tables
@@ -61,6 +68,43 @@ def test_boosting_equals_mllib_where_both_can_choose_any_split(spark):
     np.testing.assert_allclose(predictions, [row.prediction for row in scored], atol=1e-9)
 
 
+@pytest.fixture(scope="module")
+def many_examples(spark):
+    """More rows than MLlib looks at to place its bins, with an odd number of features."""
+    inputs = F.array(F.rand(1), F.randn(2), F.rand(3), F.col("id") % 7, F.lit(0.5))
+    x, rows = F.col("x"), spark.range(30_000, numPartitions=5).withColumn("x", inputs)
+    columns = {
+        "features": array_to_vector(x),
+        "label": F.sin(6 * x[0]) + x[1] * x[2] + x[3] / 7 + F.randn(4) / 10,
+        "is_test": F.col("id") % 5 == 0,
+    }
+    return materialize(rows.withColumns(columns))
+
+
+def test_the_pooled_model_equals_mllib_on_unseen_rows_too(many_examples, monkeypatch):
+    monkeypatch.setattr(pooled_boosting, "_MIN_TASK_EXAMPLES", 1000)
+    boosting = Boosting(trees=12, depth=3)
+    models = [joint_models.fit_distributed(many_examples, boosting, size) for size in (0, 30_000)]
+    assert [isinstance(model, pooled_boosting.PooledModel) for model in models] == [True, False]
+    scored = (model.transform(many_examples).select("prediction").toArrow() for model in models)
+    np.testing.assert_allclose(*(rows["prediction"] for rows in scored), atol=1e-9)
+
+
+def test_pooled_training_holds_a_byte_per_feature_and_frees_it(spark, many_examples, monkeypatch):
+    context, grow, held = spark.sparkContext._jsc, pooled_boosting._grow, []
+    earlier = set(context.getPersistentRDDs())
+
+    def watched(blocks, *shape):
+        held.append(blocks.map(lambda block: sum(part.nbytes for part in block)).sum())
+        assert len(set(context.getPersistentRDDs()) - earlier) <= 2
+        return grow(blocks, *shape)
+
+    monkeypatch.setattr(pooled_boosting, "_grow", watched)
+    joint_models.fit_distributed(many_examples, Boosting(trees=11, depth=1), max_mllib_examples=0)
+    assert held == [24_000 * (5 + 8)] * 11
+    assert set(context.getPersistentRDDs()) <= earlier
+
+
 def test_the_split_is_even_and_ignores_the_layout(spark, samples):
     feed = read_feed(spark, str(samples / "sf0.01"))
     split, again = (
