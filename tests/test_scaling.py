@@ -259,3 +259,9 @@ def test_the_tasks_of_a_panel_query_follow_the_feed(spark, samples, monkeypatch)
     checks = named_queries()["garch_residual_checks"](spark, data)
     counts = set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", physical_plan(checks)))
     assert counts == {str(runtime.tasks_for(read_feed(spark, data)))}
+
+
+def test_a_filter_on_processed_prices_does_not_split_lines_again(spark, many_folders):
+    rows = csv_trees.read_processed_tree(spark, many_folders).where(currency.has_prices())
+    assert physical_plan(rows).count("split(line#") == 1
+    assert [row.close_px for row in rows.collect()] == [4] * 200
