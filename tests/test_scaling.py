@@ -265,3 +265,8 @@ def test_a_filter_on_processed_prices_does_not_split_lines_again(spark, many_fol
     rows = csv_trees.read_processed_tree(spark, many_folders).where(currency.has_prices())
     assert physical_plan(rows).count("split(line#") == 1
     assert [row.close_px for row in rows.collect()] == [4] * 200
+
+
+def test_a_forecast_is_made_by_the_python_process_that_trains_its_model(spark, simulated_dir):
+    plan = physical_plan(named_queries()["gbt_forecast_ahead"](spark, simulated_dir))
+    assert plan.count("ArrowEvalPython") == 1
