@@ -15,7 +15,7 @@ from crosscurrent.operators.features import HORIZON, LAGS, SEED, split_examples
 from crosscurrent.operators.packing import unpack
 from crosscurrent.operators.panels import StudyPanels, study_members
 from crosscurrent.operators.pooled_boosting import PooledModel, boost_pooled
-from crosscurrent.operators.series_models import latest_share, score, train
+from crosscurrent.operators.series_models import latest_share, train
 from crosscurrent.operators.wide_boosting import boost_in_blocks
 from crosscurrent.runtime import materialize, spread
 
@@ -87,8 +87,8 @@ def _forecast_in_tasks(returns: DataFrame, boosting: Boosting) -> DataFrame:
         .agg(_target_first("daily_return").alias("returns"))
     )
     rows = with_fields(baskets, _study_examples("returns")).where(F.size("label") > 1)
-    trained = train(rows.withColumn("is_test", latest_share(F.size("label"))), boosting)
-    return _dated(score(trained, "day"))
+    examples = rows.withColumn("is_test", latest_share(F.size("label")))
+    return _dated(train(examples, boosting, apply_to="inputs"))
 
 
 def _forecast_in_blocks(returns: DataFrame, boosting: Boosting) -> DataFrame:
@@ -111,11 +111,11 @@ def _forecast_in_blocks(returns: DataFrame, boosting: Boosting) -> DataFrame:
         .select("study_id", "block", "is_test", _block_inputs("returns", "day").alias("inputs"))
     )
     predicted = labels.join(boost_in_blocks(blocks, labels, "study_id", boosting), "study_id")
-    return _dated(unpack(predicted, ["day", "label", "is_test", "prediction"]))
+    return _dated(predicted)
 
 
-def _dated(examples: DataFrame) -> DataFrame:
-    return examples.withColumns(
+def _dated(predicted: DataFrame) -> DataFrame:
+    return unpack(predicted, ["day", "label", "is_test", "prediction"]).withColumns(
         {"trade_date": F.date_add("first_date", "day"), "actual_return": F.col("label")}
     )
 

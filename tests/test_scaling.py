@@ -270,3 +270,8 @@ def test_a_filter_on_processed_prices_does_not_split_lines_again(spark, many_fol
 def test_a_forecast_is_made_by_the_python_process_that_trains_its_model(spark, simulated_dir):
     plan = physical_plan(named_queries()["gbt_forecast_ahead"](spark, simulated_dir))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_a_study_needs_no_further_python_process_to_be_scored(spark, simulated_dir):
+    plan = physical_plan(named_queries()["gbt_driver_forecast"](spark, simulated_dir))
+    assert re.findall(r"ArrowEvalPython \[(\w+)", plan) == ["train_apply", "study_examples"]
