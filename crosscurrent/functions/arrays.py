@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_RESULT_BYTES = 1 << 20
+
 
 def array_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
     """Turn a function of one row's arrays into a column function.
@@ -23,11 +25,13 @@ def array_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
         @wraps(step)
         def column(*inputs: Column | str, **options) -> Column:
             spark_type = DataType.fromDDL(return_type)
-            arrow_type = to_arrow_type(spark_type)
+            arrow_type, n_inputs = to_arrow_type(spark_type), len(inputs)
 
-            def run(*batch: pa.Array) -> pa.Array:
-                results = [step(*row, **options) for row in zip(*map(row_values, batch))]
-                return pa.array(results, arrow_type, from_pandas=True)
+            def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+                for batch in batches:
+                    rows = zip(*map(row_values, batch if n_inputs > 1 else [batch]))
+                    for results in _in_pieces(step(*row, **options) for row in rows):
+                        yield pa.array(results, arrow_type, from_pandas=True)
 
             run.__name__ = step.__name__.lstrip("_")
             # The flag keeps the optimizer from copying a costly call into a pushed-down filter.
@@ -56,3 +60,22 @@ def row_values(column: pa.Array | pa.ChunkedArray) -> Sequence:
     else:
         return column.to_numpy(zero_copy_only=False)
     return [row if valid else None for row, valid in zip(rows, column.is_valid().to_pylist())]
+
+
+def _in_pieces(results: Iterable) -> Iterator[list]:
+    """A batch's results, a megabyte at a time. Models and paths can far outgrow their inputs."""
+    piece, size = [], 0
+    for result in results:
+        piece.append(result)
+        size += _size(result)
+        if size >= _RESULT_BYTES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
+def _size(value: object) -> int:
+    if isinstance(value, dict | list | tuple):
+        return sum(map(_size, value.values() if isinstance(value, dict) else value))
+    return getattr(value, "nbytes", 8)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import time
+import weakref
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,3 +277,19 @@ def test_a_forecast_is_made_by_the_python_process_that_trains_its_model(spark, s
 def test_a_study_needs_no_further_python_process_to_be_scored(spark, simulated_dir):
     plan = physical_plan(named_queries()["gbt_driver_forecast"](spark, simulated_dir))
     assert re.findall(r"ArrowEvalPython \[(\w+)", plan) == ["train_apply", "study_examples"]
+
+
+def test_results_far_larger_than_their_inputs_do_not_pile_up_in_python(spark):
+    made = []
+
+    @array_udf("number bigint, held bigint, model array<double>")
+    def fit(number):
+        model = np.zeros(4000)
+        made.append(weakref.ref(model))
+        held = sum(earlier() is not None for earlier in made) * model.nbytes
+        return {"number": number, "held": held, "model": model}
+
+    fits = spark.range(500, numPartitions=1).select("id", fit(F.col("id")).alias("fit"))
+    rows = fits.select("id", "fit.number", "fit.held").collect()
+    assert [(row.id, row.number) for row in rows] == [(number, number) for number in range(500)]
+    assert max(row.held for row in rows) < 3 << 20
