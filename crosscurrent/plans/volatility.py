@@ -54,7 +54,7 @@ def dcc_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dcc_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the fitted day-by-day correlation between each driver and its target."""
-    return dynamic_correlation.target_correlations(_study_models(spark, data_dir))
+    return dynamic_correlation.target_correlations(_study_models(spark, data_dir, paths=True))
 
 
 def dcc_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,6 @@ def _egarch_fits(spark: SparkSession, data_dir: str, **extras: bool) -> DataFram
     return volatility.fit_egarch(read_panels(spark, data_dir).returns(), **extras)
 
 
-def _study_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def _study_models(spark: SparkSession, data_dir: str, paths: bool = False) -> DataFrame:
     margins = volatility.fit_garch(read_panels(spark, data_dir).returns())
-    return dynamic_correlation.fit_studies(margins)
+    return dynamic_correlation.fit_studies(margins, paths=paths)

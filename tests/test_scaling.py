@@ -279,6 +279,19 @@ def test_a_study_needs_no_further_python_process_to_be_scored(spark, simulated_d
     assert re.findall(r"ArrowEvalPython \[(\w+)", plan) == ["train_apply", "study_examples"]
 
 
+def test_daily_correlations_come_from_the_python_process_that_fits_them(spark, simulated_dir):
+    plan = physical_plan(named_queries()["dcc_correlations"](spark, simulated_dir))
+    assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("name", ["dcc_fit", "dcc_correlations", "dcc_forecast"])
+def test_the_tasks_that_fit_correlations_follow_the_feed(spark, simulated_dir, monkeypatch, name):
+    feed = read_feed(spark, simulated_dir)
+    monkeypatch.setattr(runtime, "_BYTES_PER_TASK", runtime.input_bytes(feed) // 10)
+    rows = named_queries()[name](spark, simulated_dir)
+    assert rows.rdd.getNumPartitions() >= runtime.tasks_for(feed) > runtime.task_count(spark)
+
+
 def test_results_far_larger_than_their_inputs_do_not_pile_up_in_python(spark):
     made = []
 
